@@ -5,10 +5,9 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.awkward_tables import awkward_tables, write_tables
 from tollcast.session import build_session, literal_frame
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -31,6 +30,16 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a DataFrame from rows and a schema."""

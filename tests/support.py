@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tollcast.plans.statements import plain_sql
+from tollcast.plans.statements import plain_sql, with_fragments
 from tollcast.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 4)
@@ -51,7 +51,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
-        return database.sql(statement).to_arrow_table()
+        return database.sql(with_fragments(statement)).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str, tolerance: float = 1e-9) -> None:

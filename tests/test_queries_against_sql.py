@@ -10,3 +10,13 @@ from tollcast.plans.statements import queries_with_sql
 @pytest.mark.parametrize("query", queries_with_sql())
 def test_on_sample_tables(spark, data_dir, query):
     assert_matches_sql(QUERIES[query](spark, data_dir), query, data_dir)
+
+
+@pytest.mark.parametrize("query", queries_with_sql())
+def test_on_awkward_tables_along_the_large_scale_paths(spark, awkward_dir, as_if_huge, query):
+    assert_matches_sql(QUERIES[query](spark, awkward_dir), query, awkward_dir)
+
+
+@pytest.mark.parametrize("query", queries_with_sql())
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(QUERIES[query](spark, empty_dir), query, empty_dir)

@@ -10,13 +10,16 @@ lines AS (
                         / (sx * (1 + (1 - l1_share) * strength / sy)) END AS slope
     FROM grid, fits
 ),
+-- Means are taken in a fixed order, so that equal lines tie exactly.
 errors AS (
     SELECT strength, l1_share,
-           sqrt(avg((greatest(0, mean_deaths + slope * (year - mean_year)) - reported_deaths) ** 2)) AS rmse
+           sqrt(avg((greatest(0, mean_deaths + slope * (year - mean_year)) - reported_deaths) ** 2 ORDER BY obs_id))
+               AS rmse
     FROM lines JOIN reports ON fold = held_out GROUP BY strength, l1_share, held_out
 )
 SELECT strength, l1_share, cv_rmse, slope,
-       row_number() OVER (ORDER BY printf('%.12e', cv_rmse)::DOUBLE, strength, l1_share) = 1 AS is_best
+       row_number() OVER (ORDER BY cv_rmse, strength, l1_share) = 1 AS is_best
 FROM grid
-LEFT JOIN (SELECT strength, l1_share, avg(rmse) AS cv_rmse FROM errors GROUP BY ALL) USING (strength, l1_share)
+LEFT JOIN (SELECT strength, l1_share, avg(rmse ORDER BY rmse) AS cv_rmse FROM errors GROUP BY ALL)
+    USING (strength, l1_share)
 LEFT JOIN (SELECT strength, l1_share, slope FROM lines WHERE held_out = 5) USING (strength, l1_share)

@@ -10,8 +10,13 @@ def queries_with_sql() -> list[str]:
 
 
 def plain_sql(query: str) -> str:
-    """A query's statement over views named like the tables, with the shared `$fragments` filled in."""
-    fragments, text = _texts("sql/fragments"), _texts("sql")[query]
+    """A query's statement, over views named like the tables."""
+    return with_fragments(_texts("sql")[query])
+
+
+def with_fragments(text: str) -> str:
+    """Replace each `$name` by the shared piece of SQL in `sql/fragments/<name>.sql`."""
+    fragments = _texts("sql/fragments")
     while (filled := Template(text).safe_substitute(fragments)) != text:
         text = filled
     return text
