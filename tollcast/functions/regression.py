@@ -1,8 +1,8 @@
 """The elastic-net line of deaths over years, as plain aggregates.
 
-With a single feature the elastic net has a closed form in six sums, the *moments*. They are kept as exact
-integers, so they can be merged in any order: a fit takes one pass with map-side aggregation, millions of
-lines are fitted by one `groupBy`, and the result does not depend on partitioning or micro-batch cuts.
+With a single feature the elastic net has a closed form in the means, spreads and covariance of the rows.
+A fit is therefore one pass with map-side aggregation, and a single `groupBy` fits millions of lines.
+The line is the one that MLlib's `LinearRegression` converges to.
 """
 
 from dataclasses import dataclass
@@ -14,13 +14,13 @@ FALLBACK_FACTOR = 1.05
 
 LINE = "struct<mean_year double, mean_deaths double, slope double>"
 
-_EXACT = "decimal(38, 0)"
-_MOMENTS = ("n", "x", "y", "xx", "xy", "yy")
-
 
 @dataclass(frozen=True)
 class Penalty:
-    """Elastic-net settings with the meaning of MLlib's `regParam` and `elasticNetParam`."""
+    """Elastic-net settings with the meaning of MLlib's `regParam` and `elasticNetParam`.
+
+    Columns in place of numbers give each row its own penalty, as a grid search needs.
+    """
 
     strength: float | Column = 0.1
     l1_share: float | Column = 0.8
@@ -37,49 +37,40 @@ class Penalty:
 DEFAULT_PENALTY = Penalty()
 
 
-def exact_product(left: str, right: str) -> Column:
-    """The product of two 32-bit columns, in a type whose sum neither overflows nor loses digits."""
-    return (F.col(left).cast("bigint") * F.col(right)).cast(_EXACT)
-
-
 def moments(over: WindowSpec | None = None) -> Column:
-    """Aggregate: the moments of `year` (x) and `reported_deaths` (y), in a group or `over` a window."""
-    x, y = "year", "reported_deaths"
-    terms = (F.lit(1), x, y, exact_product(x, x), exact_product(x, y), exact_product(y, y))
-    sums = (F.sum(term) if over is None else F.sum(term).over(over) for term in terms)
-    return F.struct(*(total.alias(name) for name, total in zip(_MOMENTS, sums, strict=True)))
-
-
-def merged_moments(parts: Column) -> Column:
-    """Aggregate: the moments of all rows behind the non-null `parts`."""
-    return F.struct(*(F.sum(parts[name]).alias(name) for name in _MOMENTS))
+    """Aggregate: all that a fit needs to know about `year` and `reported_deaths`, in a group or `over` a window.
 
+    The struct has the number of `rows`, both means, both population standard deviations and the `covariance`.
+    """
 
-def row_count(sums: Column) -> Column:
-    """How many rows the moments cover."""
-    return F.coalesce(sums["n"], F.lit(0))
+    def applied(aggregate: Column) -> Column:
+        return aggregate if over is None else aggregate.over(over)
 
+    def spread(name: str) -> Column:
+        # Merging partial aggregates can leave a rounding error where constant values must give exactly 0.
+        varies = applied(F.min(name)) < applied(F.max(name))
+        return F.when(varies, applied(F.stddev_pop(name))).otherwise(0.0)
 
-def mean_deaths(sums: Column) -> Column:
-    """The mean count of the rows that the moments cover."""
-    return sums["y"] / sums["n"]
+    return F.struct(
+        applied(F.count("year")).alias("rows"),
+        applied(F.avg("year")).alias("mean_year"),
+        applied(F.avg("reported_deaths")).alias("mean_deaths"),
+        spread("year").alias("year_spread"),
+        spread("reported_deaths").alias("deaths_spread"),
+        applied(F.covar_pop("year", "reported_deaths")).alias("covariance"),
+    )
 
 
-def deaths_scatter(sums: Column) -> Column:
-    """The sum of squared distances of the counts from their mean; exactly 0 for constant counts."""
-    return _scaled_covariance(sums, "y", "y") / sums["n"]
-
-
-def trend_line(sums: Column, penalty: Penalty = DEFAULT_PENALTY) -> Column:
-    """The fitted line as a `LINE`, or null without rows. It is flat if the years or the counts are constant."""
-    n = sums["n"].cast("double")
-    covariance = _scaled_covariance(sums, "x", "y") / (n * n)
-    year_spread = F.sqrt(_scaled_covariance(sums, "x", "x")) / n
-    deaths_spread = F.sqrt(_scaled_covariance(sums, "y", "y")) / n
+def trend_line(summary: Column, penalty: Penalty = DEFAULT_PENALTY) -> Column:
+    """The `LINE` that fits the given `moments`, or null without rows. It is flat if years or counts are constant."""
+    covariance, year_spread, deaths_spread = summary["covariance"], summary["year_spread"], summary["deaths_spread"]
     shrunk = F.signum(covariance) * F.greatest(F.abs(covariance) / year_spread - penalty.l1, F.lit(0.0))
-    slope = F.when(covariance != 0, shrunk / (year_spread * (1 + penalty.l2 / deaths_spread))).otherwise(0.0)
-    line = F.struct((sums["x"] / n).alias("mean_year"), mean_deaths(sums).alias("mean_deaths"), slope.alias("slope"))
-    return F.when(n > 0, line)
+    sloped = F.least(year_spread, deaths_spread) > 0
+    slope = F.when(sloped, shrunk / (year_spread * (1 + penalty.l2 / deaths_spread))).otherwise(0.0)
+    line = F.struct(
+        summary["mean_year"].alias("mean_year"), summary["mean_deaths"].alias("mean_deaths"), slope.alias("slope")
+    )
+    return F.when(summary["rows"] > 0, line)
 
 
 def line_at(line: Column, year: Column) -> Column:
@@ -102,12 +93,12 @@ def fallback_prediction() -> Column:
     return F.col("reported_deaths") * FALLBACK_FACTOR
 
 
+def squared_distance(summary: Column, level: Column) -> Column:
+    """The summed squared distance from `level` of all the counts behind the given `moments`."""
+    return summary["rows"] * (summary["deaths_spread"] ** 2 + (summary["mean_deaths"] - level) ** 2)
+
+
 def r_squared(squared_error: Column, scatter: Column) -> Column:
     """The share of `scatter` explained. As in MLlib, constant counts give -Infinity, or NaN if hit exactly."""
     undefined = F.when(squared_error > 0, float("-inf")).when(squared_error == 0, float("nan"))
-    return F.when(scatter > 0, 1 - squared_error / scatter).when(scatter == 0, undefined)
-
-
-def _scaled_covariance(sums: Column, a: str, b: str) -> Column:
-    """n² times the population covariance. The subtraction is exact; only its result becomes a double."""
-    return (sums["n"] * sums[a + b] - sums[a].cast(_EXACT) * sums[b]).cast("double")
+    return F.when(scatter > 0, 1 - squared_error / scatter).otherwise(undefined)

@@ -1,11 +1,10 @@
 """Training jobs. Each saves what it learned under a path of the caller's, as the next version there."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollcast.functions.regression import DEFAULT_PENALTY, Penalty
 from tollcast.functions.splits import SEED, trains_at_random, trains_by_key
 from tollcast.models import clusters, evaluation, forecast, trend
 from tollcast.session import materialize
@@ -20,9 +19,19 @@ def write_random_split(observations: DataFrame, folder: str, seed: int = SEED) -
     return _saved(split.where(is_train), f"{folder}/train").union(_saved(split.where(~is_train), f"{folder}/test"))
 
 
-def save_trends(reports: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Train and test a trend line per group, save them with settings and metrics, and return them as loaded."""
-    return _saved(trend.train_and_test(reports, trains_by_key(), by), path)
+def train_global_trend(reports: DataFrame, path: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
+    """Train one line for all reports and save it with its settings and metrics.
+
+    The result is the evaluation of the line as loaded again, so it vouches for what later jobs will read.
+    """
+    cells = materialize(trend.split_cells(reports, trains_by_key()))
+    loaded = _saved(_with_settings(trend.fit_and_evaluate(cells, penalty=penalty), penalty), path)
+    return trend.evaluate(cells, loaded.select("line").scalar())
+
+
+def train_entity_trends(reports: DataFrame, path: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
+    """Train and test a line per entity, save them with their settings and metrics, and return them as loaded."""
+    return _saved(_with_settings(trend.train_and_test(reports, trains_by_key(), ["entity"], penalty), penalty), path)
 
 
 def tune_trend(reports: DataFrame, path: str) -> DataFrame:
@@ -49,6 +58,10 @@ def cluster_entities(counts: DataFrame, path: str) -> DataFrame:
     return clustering.members
 
 
+def _with_settings(models: DataFrame, penalty: Penalty) -> DataFrame:
+    return models.withColumns({"strength": F.lit(penalty.strength), "l1_share": F.lit(penalty.l1_share)})
+
+
 def _saved(rows: DataFrame, path: str) -> DataFrame:
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)

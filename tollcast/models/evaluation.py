@@ -27,25 +27,23 @@ def cross_validate(
 ) -> DataFrame:
     """For each penalty of the grid: its mean RMSE over the folds, its `line` through all rows, and `is_best`.
 
-    The reports are scanned once, into moments by fold and year. Every fit of the grid is made from those.
+    The reports are scanned once, into the cells of each held-out fold. Every fit of the grid is made from those.
     """
-    cells = reports.groupBy(key_bucket(folds).alias("fold"), "year").agg(regression.moments().alias("moments"))
-    # A cell without moments keeps the whole grid in the result when there are no reports.
-    cells = cells.unionByName(reports.sparkSession.sql("SELECT -1L AS fold"), allowMissingColumns=True)
     # Holding out the fold after the last one holds out nothing, which gives the fit to all rows.
-    trials = (
-        cells.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(folds))))
-        .withColumn("strength", F.explode(F.lit([float(value) for value in strengths])))
-        .withColumn("l1_share", F.explode(F.lit([float(value) for value in l1_shares])))
-        .withColumn("test_year", F.when(F.col("fold") == F.col("held_out"), F.col("year")))
+    held_out = F.explode(F.sequence(F.lit(0), F.lit(folds)))
+    # A row without values adds nothing to any fit, but keeps the grid in the result when there are no reports.
+    folded = reports.select(key_bucket(folds).alias("fold"), "year", "reported_deaths").union(
+        reports.sparkSession.sql("SELECT NULL, NULL, NULL")
     )
-    grid = ["strength", "l1_share"]
-    fits = trend.evaluate_cells(trials, [*grid, "held_out"], Penalty(F.col("strength"), F.col("l1_share")))
-    # Summed in sorted order, so that penalties with equal errors tie exactly.
-    errors = F.sort_array(F.collect_list("rmse"))
-    scores = fits.groupBy(grid).agg(
-        F.try_divide(F.aggregate(errors, F.lit(0.0), lambda total, rmse: total + rmse), F.size(errors)).alias("cv_rmse"),
-        F.max_by("line", "held_out").alias("line"),
+    cells = trend.split_cells(folded.withColumn("held_out", held_out), F.col("fold") != F.col("held_out"), ["held_out"])
+
+    grid = {"strength": strengths, "l1_share": l1_shares}
+    for name, values in grid.items():
+        cells = cells.withColumn(name, F.explode(F.lit([float(value) for value in values])))
+    scores = (
+        trend.fit_and_evaluate(cells, [*grid, "held_out"], Penalty(F.col("strength"), F.col("l1_share")))
+        .groupBy(*grid)
+        .agg(F.avg("rmse").alias("cv_rmse"), F.max_by("line", "held_out").alias("line"))
     )
     return scores.withColumn("is_best", F.row_number().over(Window.orderBy(F.asc_nulls_last("cv_rmse"), *grid)) == 1)
 
@@ -55,11 +53,12 @@ def rival_predictors(reports: DataFrame) -> DataFrame:
 
     Entities without training rows are predicted by the line for all.
     """
-    sums, year = F.col("moments"), F.col("year")
-    training = materialize(reports.where(trains_by_key()).groupBy("entity").agg(regression.moments().alias("moments")))
-    overall = training.agg(regression.merged_moments(sums).alias("moments")).select(regression.trend_line(sums))
-    lines = Lookup(training.select("entity", regression.trend_line(sums).alias("line")), ["entity"])
-    tested = lines.join(reports.where(~trains_by_key())).withColumn("overall", overall.scalar())
+    year = F.col("year")
+    # The roll-up's row without an entity holds the line for all.
+    training = reports.where(trains_by_key()).rollup("entity").agg(regression.moments().alias("moments"))
+    lines = materialize(training.select("entity", regression.trend_line(F.col("moments")).alias("line")))
+    overall = lines.where(F.isnull("entity")).select("line").scalar()
+    tested = Lookup(lines, ["entity"]).join(reports.where(~trains_by_key())).withColumn("overall", overall)
 
     for_all = regression.prediction(F.col("overall"), year)
     predictors = {
@@ -93,7 +92,7 @@ def backtest(counts: DataFrame, min_history: int = MIN_BACKTEST_HISTORY) -> Data
                 "last_count": F.lag("reported_deaths").over(years).cast("bigint"),
             }
         )
-        .where(history["n"] >= min_history)
+        .where(history["rows"] >= min_history)
         .withColumn("line", regression.trend_line(history))
     )
     return (

@@ -7,7 +7,7 @@ does not matter.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollcast.functions import regression
@@ -21,8 +21,7 @@ ENTITY_LINES = f"entity string, line {LINE}"
 def fit(reports: DataFrame, by: Sequence[str], *aggregates: Column, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
     """The `line` through all `row_count` reports of each group, plus any further `aggregates`. Takes streams too."""
     groups = reports.groupBy(*by).agg(regression.moments().alias("moments"), *aggregates)
-    sums = F.col("moments")
-    fitted = {"row_count": regression.row_count(sums), "line": regression.trend_line(sums, penalty)}
+    fitted = {"row_count": F.col("moments.rows"), "line": regression.trend_line(F.col("moments"), penalty)}
     return groups.withColumns(fitted).drop("moments")
 
 
@@ -32,59 +31,64 @@ def entity_lines(reports: DataFrame) -> DataFrame:
     return lines.where("has_trend").select("entity", "line")
 
 
-def train_and_test(
-    reports: DataFrame, is_train: Column, by: Sequence[str] = (), penalty: Penalty = DEFAULT_PENALTY
-) -> DataFrame:
-    """Fit each group's training rows and measure the predictions on its test rows, in a single scan.
+def split_cells(reports: DataFrame, is_train: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce each group to cells of `moments`: one per `test_year`, and one without it for the training rows.
 
-    Returns the keys, `line`, `strength`, `l1_share`, `train_rows`, `test_rows`, `rmse` and `r2`. The line is
-    null without training rows, and the metrics are null unless both parts have rows.
+    A prediction depends on the year alone, so a year's moments give its squared error exactly. Training and
+    testing thus share one scan, and a group is left with at most one small row per calendar year.
     """
     test_year = F.when(~is_train, F.col("year")).alias("test_year")
-    return evaluate_cells(reports.groupBy(*by, test_year).agg(regression.moments().alias("moments")), by, penalty)
+    return reports.groupBy(*by, test_year).agg(regression.moments().alias("moments"))
+
+
+def fit_and_evaluate(cells: DataFrame, by: Sequence[str] = (), penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
+    """Fit a line to each group's training cell and `evaluate` it on the group's test cells."""
+    training = F.first(F.when(F.isnull("test_year"), F.col("moments")), ignorenulls=True)
+    trained = cells.withColumn("training", training.over(Window.partitionBy(*by)))
+    return evaluate(trained, regression.trend_line(F.col("training"), penalty), by)
 
 
-def evaluate_cells(cells: DataFrame, by: Sequence[str], penalty: Penalty) -> DataFrame:
-    """`train_and_test` from `moments` that belong to a `test_year` or, where that is null, to the training part.
+def evaluate(cells: DataFrame, line: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of `split_cells`: its `line`, `train_rows`, `test_rows`, and the `rmse` and `r2` on the test rows.
 
-    A prediction depends on the year alone, so a year's moments give its squared error exactly. A group
-    therefore gathers one small cell per calendar year, not its rows.
+    The metrics are null without a line or without test rows.
     """
-    sums, test_year = F.col("moments"), F.col("test_year")
-    groups = cells.groupBy(*by).agg(
-        regression.merged_moments(F.when(test_year.isNull(), sums)).alias("train"),
-        regression.merged_moments(F.when(test_year.isNotNull(), sums)).alias("test"),
-        _year_cells(test_year, sums).alias("test_cells"),
-    )
-    train = F.col("train")
-    return (
-        groups.withColumn("line", regression.trend_line(train, penalty))
-        .withColumn("squared_error", _squared_error(F.col("line"), F.col("test_cells")))
-        .withColumns(
-            {
-                "strength": F.lit(penalty.strength).cast("double"),
-                "l1_share": F.lit(penalty.l1_share).cast("double"),
-                "train_rows": regression.row_count(train),
-                **_metrics(F.col("test"), F.col("squared_error")),
-            }
+    summary, tested = F.col("moments"), F.isnotnull("test_year")
+    test_rows, group = F.when(tested, summary["rows"]), Window.partitionBy(*by)
+    test_mean = F.sum(test_rows * summary["mean_deaths"]).over(group) / F.sum(test_rows).over(group)
+    predicted = regression.prediction(F.col("line"), F.col("test_year"))
+    groups = (
+        cells.withColumns({"line": line, "test_mean": F.when(tested, test_mean)})
+        .groupBy(*by)
+        .agg(
+            F.first("line").alias("line"),
+            F.coalesce(F.sum(F.when(~tested, summary["rows"])), F.lit(0)).alias("train_rows"),
+            F.coalesce(F.sum(test_rows), F.lit(0)).alias("test_rows"),
+            F.sum(regression.squared_distance(summary, predicted)).alias("squared_error"),
+            F.sum(regression.squared_distance(summary, F.col("test_mean"))).alias("scatter"),
         )
-        .drop("train", "test", "test_cells", "squared_error")
+    )
+    squared_error = F.col("squared_error")
+    return groups.select(
+        *by,
+        "line",
+        "train_rows",
+        "test_rows",
+        F.sqrt(F.try_divide(squared_error, "test_rows")).alias("rmse"),
+        regression.r_squared(squared_error, F.col("scatter")).alias("r2"),
     )
 
 
-def retest(model: DataFrame, reports: DataFrame, is_train: Column) -> DataFrame:
-    """A single saved model with its metrics measured afresh, on the test rows of `reports`."""
-    tested = reports.where(~is_train).withColumn("line", model.select("line").scalar())
-    miss = regression.prediction(F.col("line"), F.col("year")) - F.col("reported_deaths")
-    outcome = tested.agg(F.struct(regression.moments().alias("test"), F.sum(miss * miss).alias("squared_error")))
-    metrics = _metrics(F.col("outcome.test"), F.col("outcome.squared_error"))
-    return model.withColumn("outcome", outcome.scalar()).withColumns(metrics).drop("outcome")
+def train_and_test(
+    reports: DataFrame, is_train: Column, by: Sequence[str] = (), penalty: Penalty = DEFAULT_PENALTY
+) -> DataFrame:
+    """Fit each group's training rows and measure the predictions on its test rows. See `evaluate` for the result."""
+    return fit_and_evaluate(split_cells(reports, is_train, by), by, penalty)
 
 
 def describe(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Models in the familiar terms of `slope` and `intercept`, with their row counts and metrics."""
-    line = F.col("line")
-    intercept = regression.line_at(line, F.lit(0)).alias("intercept")
+    """Evaluated models in the familiar terms of `slope` and `intercept`, with their row counts and metrics."""
+    intercept = regression.line_at(F.col("line"), F.lit(0)).alias("intercept")
     return models.select(*by, "train_rows", "test_rows", "line.slope", intercept, "rmse", "r2")
 
 
@@ -107,27 +111,3 @@ def train_and_score(reports: DataFrame, is_train: Column, by: Sequence[str] = ()
     )
     matched = Lookup(materialize(models), by).join(reports) if by else reports.withColumn("model", models.scalar())
     return predict(matched.select(*reports.columns, "model.*"))
-
-
-def _year_cells(year: Column, sums: Column) -> Column:
-    """Aggregate: the moments of each non-null year, in year order so that errors always add up alike."""
-    return F.sort_array(F.collect_list(F.when(year.isNotNull(), F.struct(year.alias("year"), sums.alias("moments")))))
-
-
-def _squared_error(line: Column, cells: Column) -> Column:
-    """The summed squared error of the line's predictions for all rows behind `_year_cells`."""
-
-    def add(total: Column, cell: Column) -> Column:
-        sums = cell["moments"]
-        miss = regression.mean_deaths(sums) - regression.prediction(line, cell["year"])
-        return total + regression.deaths_scatter(sums) + sums["n"] * F.pow(miss, 2)
-
-    return F.aggregate(cells, F.lit(0.0), add)
-
-
-def _metrics(test: Column, squared_error: Column) -> dict[str, Column]:
-    return {
-        "test_rows": regression.row_count(test),
-        "rmse": F.sqrt(squared_error / test["n"]),
-        "r2": regression.r_squared(squared_error, regression.deaths_scatter(test)),
-    }

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.functions.reports import is_complete
-from tollcast.functions.splits import trains_by_key
 from tollcast.jobs import training
 from tollcast.models import evaluation, forecast, lagged, series, trend
 from tollcast.operators.reports import current_counts
@@ -19,13 +18,12 @@ def split_train_test_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one trend line for the whole history; its held-out metrics after loading it again."""
-    reports, path = _complete(spark, data_dir), run_folder(spark, "global-trend")
-    return trend.describe(trend.retest(training.save_trends(reports, path), reports, trains_by_key()))
+    return trend.describe(training.train_global_trend(_complete(spark, data_dir), run_folder(spark, "global-trend")))
 
 
 def fit_entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save one trend line per entity."""
-    models = training.save_trends(_complete(spark, data_dir), run_folder(spark, "entity-trends"), by=["entity"])
+    models = training.train_entity_trends(_complete(spark, data_dir), run_folder(spark, "entity-trends"))
     return trend.describe(models, ["entity"])
 
 
