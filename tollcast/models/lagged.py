@@ -1,12 +1,12 @@
 """The elastic net on three features: the year and the counts of the two years before."""
 
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollcast.functions.regression import DEFAULT_PENALTY, Penalty, exact_product
+from tollcast.functions.regression import DEFAULT_PENALTY, Penalty
 from tollcast.session import literal_frame
 
 FEATURES = ("year", "lag1", "lag2")
@@ -26,24 +26,16 @@ def lagged_examples(counts: DataFrame) -> DataFrame:
 def fit_lagged(examples: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
     """The intercept and the three coefficients, in original units; no rows without examples.
 
-    One aggregation reduces the examples to their exact 4 x 4 covariance matrix, which determines the optimum.
+    One aggregation reduces the examples to their means and 4 x 4 covariance matrix, which determine the optimum.
     """
-    pairs = list(combinations_with_replacement(range(len(_VARIABLES)), 2))
-    n, sums, products = examples.agg(
-        F.count("*"),
-        F.array(*(F.sum(name) for name in _VARIABLES)),
-        F.array(*(F.sum(exact_product(_VARIABLES[a], _VARIABLES[b])) for a, b in pairs)),
-    ).first()
-    if n == 0:
+    covariances = (F.array(*(F.covar_pop(row, column) for column in _VARIABLES)) for row in _VARIABLES)
+    count, means, covariance = examples.agg(F.count("*"), F.array(*map(F.avg, _VARIABLES)), F.array(*covariances)).first()
+    if count == 0:
         return literal_frame(examples.sparkSession, [], COEFFICIENTS)
 
-    covariance = np.empty((len(_VARIABLES), len(_VARIABLES)))
-    for (a, b), total in zip(pairs, products, strict=True):
-        covariance[a, b] = covariance[b, a] = (n * int(total) - sums[a] * sums[b]) / n**2
-    weights = _optimal_weights(covariance, penalty)
-    intercept = (sums[-1] - weights @ np.array(sums[:-1], dtype=float)) / n
-    terms = zip(("intercept", *FEATURES), (intercept, *weights), strict=True)
-    return literal_frame(examples.sparkSession, [(term, float(value), n) for term, value in terms], COEFFICIENTS)
+    weights = _optimal_weights(np.array(covariance), penalty)
+    terms = zip(("intercept", *FEATURES), (means[-1] - weights @ means[:-1], *weights), strict=True)
+    return literal_frame(examples.sparkSession, [(term, float(value), count) for term, value in terms], COEFFICIENTS)
 
 
 def _optimal_weights(covariance: np.ndarray, penalty: Penalty) -> np.ndarray:
