@@ -67,6 +67,5 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def as_if_huge(set_conf: Callable[[str, object], None]) -> None:
     """Sends small inputs down the paths meant for large ones: no broadcasts, salted keys and several slices."""
     set_conf("spark.tollcast.lookup.broadcastBytes", -1)
-    set_conf("spark.tollcast.lookup.rowsPerTask", 5)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -17,6 +17,11 @@ def text_lines(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\r?\n"), "")
 
 
+def file_lines(content: Column) -> Column:
+    """The non-empty lines of a whole file, which may start with a byte order mark."""
+    return text_lines(F.regexp_replace(content, r"\A\uFEFF", ""))
+
+
 def raw_cells(line: Column) -> Column:
     """The cells of a line, still in their quotes. Lines without quotes skip the pattern matcher."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)

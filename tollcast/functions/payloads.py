@@ -25,18 +25,24 @@ def encode_report(sent_at: Column) -> Column:
     return F.to_json(report, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).cast("binary")
 
 
-def parse_report(payload: Column) -> Column:
-    """Parse a payload for its report fields. `parsed_object` takes them out of the result."""
-    return _parse(_replace_bare_nan(_utf8_text(payload), "null"), _REPORT_OBJECT)
+def utf8_text(payload: Column) -> Column:
+    """The payload as text, or null if it is not valid UTF-8."""
+    return F.try_validate_utf8(payload.cast("string"))
+
+
+def parse_report(text: Column) -> Column:
+    """Parse a payload's text for its report fields. `parsed_object` takes them out of the result."""
+    return _parse(_replace_bare_nan(text, "null"), _REPORT_OBJECT)
 
 
-def parse_any_fields(payload: Column) -> Column:
-    """Parse a payload for whatever keys it has. `field_kinds` takes them out of the result.
+def mark_strings(text: Column) -> Column:
+    """Mark the start of every string, which keeps `"5"` apart from `5` once both are read as text."""
+    return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_STRING_MARK}$1')
 
-    Values come back as text, so strings are marked first to keep `"5"` apart from `5`.
-    """
-    marked = F.regexp_replace(_utf8_text(payload), f'"({_STRING_BODY}"?)', f'"{_STRING_MARK}$1')
-    return _parse(_replace_bare_nan(marked, '"nan"'), "map<string, string>")
+
+def parse_any_fields(marked_text: Column) -> Column:
+    """Parse the result of `mark_strings` for whatever keys it has. `field_kinds` takes them out of the result."""
+    return _parse(_replace_bare_nan(marked_text, '"nan"'), "map<string, string>")
 
 
 def parsed_object(parsed: Column) -> Column:
@@ -46,10 +52,14 @@ def parsed_object(parsed: Column) -> Column:
     return F.when(intact, F.get(items, 0))
 
 
-def whole_number(value: Column) -> Column:
-    """A variant as a 32-bit integer. `5.0` counts; strings keep their quotes in JSON text and so do not."""
-    number = F.to_json(value).try_cast("double")
-    return F.when(number % 1 == 0, number.try_cast("int"))
+def number(value: Column) -> Column:
+    """A variant as a double if it is a JSON number. Strings keep their quotes in JSON text and so give null."""
+    return F.to_json(value).try_cast("double")
+
+
+def whole(value: Column) -> Column:
+    """A double as a 32-bit integer, or null if it has a fraction or is too large."""
+    return F.when(value == F.rint(value), value.try_cast("int"))
 
 
 def field_kinds(parsed: Column) -> Column:
@@ -81,7 +91,7 @@ def _utf8_text(payload: Column) -> Column:
 
 def _replace_bare_nan(text: Column, replacement: str) -> Column:
     """Senders write a missing value as the bare token NaN, which is not JSON. Strings are left alone."""
-    return F.regexp_replace(text, _UP_TO_BARE_NAN, f"$1{replacement}")
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, f"$1{replacement}")).otherwise(text)
 
 
 def _parse(text: Column, object_type: str) -> Column:

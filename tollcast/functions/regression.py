@@ -61,6 +61,30 @@ def moments(over: WindowSpec | None = None) -> Column:
     )
 
 
+def merged_moments(parts: Column) -> Column:
+    """Aggregate: the `moments` of all rows behind `parts`, which are the moments of separate sets of rows."""
+    rows = F.sum(parts["rows"])
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(parts["rows"] * value), rows)
+
+    def between_parts(left: str, right: str) -> Column:
+        return mean(parts[left] * parts[right]) - mean(parts[left]) * mean(parts[right])
+
+    def spread(within: str, centre: str) -> Column:
+        apart = F.when(F.min(parts[centre]) < F.max(parts[centre]), between_parts(centre, centre))
+        return F.sqrt(mean(parts[within] ** 2) + F.greatest(apart, F.lit(0.0)))
+
+    return F.struct(
+        F.coalesce(rows, F.lit(0)).alias("rows"),
+        mean(parts["mean_year"]).alias("mean_year"),
+        mean(parts["mean_deaths"]).alias("mean_deaths"),
+        spread("year_spread", "mean_year").alias("year_spread"),
+        spread("deaths_spread", "mean_deaths").alias("deaths_spread"),
+        (mean(parts["covariance"]) + between_parts("mean_year", "mean_deaths")).alias("covariance"),
+    )
+
+
 def trend_line(summary: Column, penalty: Penalty = DEFAULT_PENALTY) -> Column:
     """The `LINE` that fits the given `moments`, or null without rows. It is flat if years or counts are constant."""
     covariance, year_spread, deaths_spread = summary["covariance"], summary["year_spread"], summary["deaths_spread"]

@@ -8,7 +8,7 @@ from tollcast.jobs.producer import PUBLISHED_FILES, publish_unsent
 from tollcast.operators.charts import yearly_trend
 from tollcast.operators.selections import EVERYTHING
 from tollcast.operators.tallies import tally
-from tollcast.schemas import REFUSED_MESSAGES
+from tollcast.schemas import REFUSED_MESSAGES_WITH_HEADERS
 from tollcast.sources.landing import LandingZone
 from tollcast.sources.results import ParquetResults
 from tollcast.sources.store import AppendTable
@@ -32,7 +32,7 @@ def run_chain(uploads: DataFrame, root: str) -> DataFrame:
     score_topic(
         topic.stream(),
         results,
-        AppendTable(spark, f"{root}/quarantine", f"{REFUSED_MESSAGES}, headers map<string, string>"),
+        AppendTable(spark, f"{root}/quarantine", REFUSED_MESSAGES_WITH_HEADERS),
         Progress(f"{root}/progress"),
         is_train=trains_by_key(),
         model_per=F.col("headers")["ingest_date"],

@@ -5,15 +5,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollcast.operators import charts, rankings
-from tollcast.operators.results import default_entities, spans_decades, with_zero_metrics
-from tollcast.operators.selections import Selection, match_selections
+from tollcast.operators import cards, charts, rankings
+from tollcast.operators.results import opening_selection, spans_decades, with_zero_metrics
+from tollcast.operators.selections import EVERYTHING, Selection, match_selections
 from tollcast.operators.tallies import roll_up, tally
 from tollcast.session import materialize
 from tollcast.sources.csv_export import CsvExports
 from tollcast.sources.store import SnapshotTable
 
 PANELS = "panel string, label string, value double"
+CARDS = (
+    "total_cases bigint, accuracy double, top_entity string, top_entity_cases bigint, entity_count bigint, "
+    "total_text string, accuracy_text string"
+)
+SUMMARY = (
+    "grain string, code string, decade bigint, reported_deaths bigint, predicted_deaths double, row_count bigint, "
+    "entity_count bigint"
+)
 
 
 def publish_panels(predictions: DataFrame, target: SnapshotTable, selection: Selection | None = None) -> None:
@@ -21,8 +29,8 @@ def publish_panels(predictions: DataFrame, target: SnapshotTable, selection: Sel
 
     The selected rows are scanned once, into a summary that all panels share.
     """
-    selection = selection or Selection(default_entities(predictions))
-    cells = materialize(roll_up(tally(selection.apply(with_zero_metrics(predictions))), "entity", "code", "year"))
+    selection = selection or opening_selection(predictions)
+    cells = materialize(roll_up(_tallies(predictions, selection), "entity", "code", "year"))
     standings = rankings.entity_standings(cells)
     headline = standings.agg(F.coalesce(F.sum("total_deaths"), F.lit(0)).alias("deaths"), F.count("*").alias("count"))
     panels = [
@@ -48,14 +56,27 @@ def publish_panels(predictions: DataFrame, target: SnapshotTable, selection: Sel
     target.replace(reduce(DataFrame.union, panels))
 
 
+def publish_cards(predictions: DataFrame, target: SnapshotTable, selection: Selection = EVERYTHING) -> None:
+    """Replace a `CARDS` table with the one row of headline cards for `selection`."""
+    target.replace(cards.with_display_text(cards.headline_cards(_tallies(predictions, selection))))
+
+
+def publish_summary(predictions: DataFrame, target: SnapshotTable, selection: Selection = EVERYTHING) -> None:
+    """Replace a `SUMMARY` table, from which the map and the decade chart can be drawn at every level."""
+    target.replace(charts.code_decade_cube(_tallies(predictions, selection)))
+
+
 def export_selections(predictions: DataFrame, selections: DataFrame, exports: CsvExports) -> None:
     """Replace the CSV downloads with the rows that each selection matches now."""
     exports.replace(match_selections(with_zero_metrics(predictions), selections))
 
 
+def _tallies(predictions: DataFrame, selection: Selection) -> DataFrame:
+    return tally(selection.apply(with_zero_metrics(predictions)))
+
+
 def _panels(figures: DataFrame, label: Column, **column_of_panel: str) -> DataFrame:
-    points = (
-        F.struct(F.lit(panel).alias("panel"), label.cast("string").alias("label"), F.col(name).cast("double").alias("value"))
-        for panel, name in column_of_panel.items()
-    )
-    return figures.select(F.inline(F.array(*points)))
+    def point(panel: str, column: str) -> Column:
+        return F.struct(F.lit(panel), label, column).cast(f"struct<{PANELS}>")
+
+    return figures.select(F.inline(F.array(*(point(*pair) for pair in column_of_panel.items()))))

@@ -13,20 +13,21 @@ from tollcast.models.trend import entity_lines
 from tollcast.operators.lookup import Lookup
 from tollcast.operators.ordering import latest
 from tollcast.operators.reports import SENDING_ORDER, current_predictions, current_reports
-from tollcast.schemas import METRIC_COLUMNS, REPORT_KEY, STORED_PREDICTIONS
+from tollcast.schemas import REPORT, REPORT_KEY, STORED_PREDICTIONS
 from tollcast.session import materialize, run_folder
 from tollcast.sources.folders import Folder
 from tollcast.sources.store import AppendTable, SnapshotTable
 
-_STORED_VALUES = (
-    "code string, reported_deaths int, predicted_deaths double, model_rmse double, model_r2 double, "
-    "created_at timestamp_ntz"
-)
 CURRENT_REPORTS = "entity string, year int, obs_id bigint, code string, reported_deaths int, sent_at timestamp_ntz"
-COMPACTED = f"entity string, year int, id bigint, {_STORED_VALUES}, removed bigint"
-MIGRATED = f"entity string, year int, outcome string, {_STORED_VALUES}"
+COMPACTED = f"{STORED_PREDICTIONS}, removed bigint"
 RESCORED = f"{STORED_PREDICTIONS}, rescored boolean"
 
+_BEFORE_MIGRATION = f"{REPORT}, predicted_deaths double, created_at timestamp_ntz"
+MIGRATED = f"{_BEFORE_MIGRATION}, model_rmse double, model_r2 double, outcome string"
+
+_CURRENT_COUNTS = "entity string, year int, reported_deaths int, sent_at timestamp_ntz, obs_id bigint"
+_WEEKLY_TOTALS = "week_start date, year int, total_deaths bigint, entity_count bigint, total_change bigint"
+
 
 def upsert_reports(delivery: DataFrame, table: SnapshotTable, quarantine: AppendTable, load: str) -> None:
     """Merge observations into a `CURRENT_REPORTS` table. The later send time wins, not the later delivery."""
@@ -39,11 +40,15 @@ def compact(predictions: DataFrame, target: SnapshotTable) -> None:
     target.replace(current_predictions(predictions))
 
 
-def start_migration(legacy: DataFrame, target: SnapshotTable) -> None:
-    """Fill an empty `MIGRATED` table with the newest legacy row of each key, widened by null metric columns."""
-    if not target.versions():
-        added = {"outcome": F.lit("kept"), **dict.fromkeys(METRIC_COLUMNS, F.lit(None).cast("double"))}
-        target.replace(current_predictions(legacy).withColumns(added))
+def start_migration(legacy: DataFrame, path: str) -> SnapshotTable:
+    """Store the newest legacy row of each key at `path`, unless that is done, and open it as a `MIGRATED` table.
+
+    Adding the metric columns rewrites nothing: Parquet reads a column that a file lacks as null.
+    """
+    narrow = SnapshotTable(legacy.sparkSession, path, _BEFORE_MIGRATION)
+    if not narrow.versions():
+        narrow.replace(current_predictions(legacy))
+    return SnapshotTable(legacy.sparkSession, path, MIGRATED)
 
 
 def merge_predictions(predictions: DataFrame, target: SnapshotTable) -> None:
@@ -51,12 +56,12 @@ def merge_predictions(predictions: DataFrame, target: SnapshotTable) -> None:
 
     `outcome` tells what became of the key since the migration started, so merging again does not change it.
     """
-    present = target.read().withColumn("incoming", F.lit(False))
+    present = target.read().fillna({"outcome": "kept"}).withColumn("incoming", F.lit(False))
     candidates = present.unionByName(predictions.withColumn("incoming", F.lit(True)), allowMissingColumns=True)
     had_legacy_row = F.bool_or(F.col("outcome") != "inserted").alias("had_legacy_row")
     winners = latest(candidates, REPORT_KEY, ["created_at", "incoming", "id"], had_legacy_row)
-    outcome = F.when(~F.col("incoming"), F.col("outcome")).when(F.col("had_legacy_row"), "updated").otherwise("inserted")
-    target.replace(winners.withColumn("outcome", outcome))
+    new_outcome = F.when(F.col("had_legacy_row"), "updated").otherwise("inserted")
+    target.replace(winners.withColumn("outcome", F.coalesce("outcome", new_outcome)))
 
 
 def rescore_fallbacks(predictions: DataFrame, target: SnapshotTable) -> None:
@@ -74,17 +79,14 @@ class WeeklyTotals:
     """Each year's total as it stood after every week of deliveries, in which revisions replace earlier counts."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reports = SnapshotTable(
-            spark, f"{folder}/reports", "entity string, year int, reported_deaths int, sent_at timestamp_ntz, obs_id bigint"
-        )
-        self.totals = AppendTable(
-            spark,
-            f"{folder}/totals",
-            "week_start date, year int, total_deaths bigint, entity_count bigint, total_change bigint",
-        )
+        self.reports = SnapshotTable(spark, f"{folder}/reports", _CURRENT_COUNTS)
+        self.totals = AppendTable(spark, f"{folder}/totals", _WEEKLY_TOTALS)
 
     def load_week(self, observations: DataFrame, monday: date) -> None:
-        """Apply one week's observations to the stored state. Weeks come in order; a loaded one is skipped."""
+        """Apply one week's observations to the stored state. Weeks come in order, and a loaded one is skipped.
+
+        Stragglers of a closed week can be passed along with any later one; they never replace newer reports.
+        """
         if self.totals.holds(monday.isoformat()):
             return
         version = monday.toordinal()

@@ -1,22 +1,25 @@
 """Training jobs. Each saves what it learned under a path of the caller's, as the next version there."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollcast.functions.regression import DEFAULT_PENALTY, Penalty
+from tollcast.functions.regression import DEFAULT_PENALTY, Penalty, fallback_prediction
 from tollcast.functions.splits import SEED, trains_at_random, trains_by_key
-from tollcast.models import clusters, evaluation, forecast, trend
+from tollcast.models import clusters, estimator, evaluation, forecast, trend
+from tollcast.schemas import METRIC_COLUMNS
 from tollcast.session import materialize
 from tollcast.sources.store import ModelShelf, SnapshotTable
 
 
 def write_random_split(observations: DataFrame, folder: str, seed: int = SEED) -> DataFrame:
     """Write each usable observation, once, to the table `train` or `test`, and return the rows of both."""
-    usable = observations.dropna(subset=["year", "reported_deaths"]).select("obs_id", "entity", "year", "reported_deaths")
-    split = usable.distinct().withColumn("is_train", trains_at_random("obs_id", seed=seed))
-    is_train = F.col("is_train")
-    return _saved(split.where(is_train), f"{folder}/train").union(_saved(split.where(~is_train), f"{folder}/test"))
+    usable = observations.dropna(subset=["year", "reported_deaths"])
+    split = usable.select("obs_id", "entity", "year", "reported_deaths").distinct()
+    is_train = trains_at_random("obs_id", seed=seed)
+    train = _saved(split.where(is_train), f"{folder}/train").withColumn("is_train", F.lit(True))
+    return train.union(_saved(split.where(~is_train), f"{folder}/test").withColumn("is_train", F.lit(False)))
 
 
 def train_global_trend(reports: DataFrame, path: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
@@ -34,6 +37,25 @@ def train_entity_trends(reports: DataFrame, path: str, penalty: Penalty = DEFAUL
     return _saved(_with_settings(trend.train_and_test(reports, trains_by_key(), ["entity"], penalty), penalty), path)
 
 
+def score_with_estimator(observations: DataFrame, path: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
+    """Train an MLlib model on a random 80% of complete observations, save it, and score them all with it.
+
+    Every row carries the model's RMSE and R² on the other 20%. If either part is empty, nothing is saved
+    and the rows get the fallback with null metrics.
+    """
+    split = observations.withColumn("is_train", trains_at_random("obs_id"))
+    is_train = F.col("is_train")
+    if split.where(is_train).isEmpty() or split.where(~is_train).isEmpty():
+        no_metrics = dict.fromkeys(METRIC_COLUMNS, F.lit(None).cast("double"))
+        return split.withColumns({"predicted_deaths": fallback_prediction(), **no_metrics})
+
+    model = estimator.trend_estimator(penalty).fit(split.where(is_train).select("year", "reported_deaths"))
+    ModelShelf(split.sparkSession, path, PipelineModel).save(model)
+    scored = model.transform(split)
+    metrics = estimator.prediction_metrics(scored.where(~is_train)).first()
+    return scored.withColumns({name: F.lit(metrics[name]) for name in METRIC_COLUMNS})
+
+
 def tune_trend(reports: DataFrame, path: str) -> DataFrame:
     """Cross-validate the penalty grid, save the winner as fitted to all reports, and return the grid."""
     grid = materialize(evaluation.cross_validate(reports))

@@ -27,15 +27,17 @@ def cross_validate(
 ) -> DataFrame:
     """For each penalty of the grid: its mean RMSE over the folds, its `line` through all rows, and `is_best`.
 
-    The reports are scanned once, into the cells of each held-out fold. Every fit of the grid is made from those.
+    The reports are scanned once, into moments by fold and year. Every fit of the grid is made from those.
     """
-    # Holding out the fold after the last one holds out nothing, which gives the fit to all rows.
-    held_out = F.explode(F.sequence(F.lit(0), F.lit(folds)))
-    # A row without values adds nothing to any fit, but keeps the grid in the result when there are no reports.
-    folded = reports.select(key_bucket(folds).alias("fold"), "year", "reported_deaths").union(
-        reports.sparkSession.sql("SELECT NULL, NULL, NULL")
+    parts = reports.groupBy(key_bucket(folds).alias("fold"), "year").agg(regression.moments().alias("moments"))
+    cells = (
+        # A part without rows adds nothing to any fit, but keeps the grid in the result when there are no reports.
+        parts.union(reports.sparkSession.sql("SELECT NULL, NULL, NULL"))
+        # Holding out the fold after the last one holds out nothing, which gives the fit to all rows.
+        .withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(folds))))
+        .groupBy("held_out", F.when(F.col("fold") == F.col("held_out"), F.col("year")).alias("test_year"))
+        .agg(regression.merged_moments(F.col("moments")).alias("moments"))
     )
-    cells = trend.split_cells(folded.withColumn("held_out", held_out), F.col("fold") != F.col("held_out"), ["held_out"])
 
     grid = {"strength": strengths, "l1_share": l1_shares}
     for name, values in grid.items():
@@ -53,12 +55,11 @@ def rival_predictors(reports: DataFrame) -> DataFrame:
 
     Entities without training rows are predicted by the line for all.
     """
-    year = F.col("year")
-    # The roll-up's row without an entity holds the line for all.
-    training = reports.where(trains_by_key()).rollup("entity").agg(regression.moments().alias("moments"))
-    lines = materialize(training.select("entity", regression.trend_line(F.col("moments")).alias("line")))
-    overall = lines.where(F.isnull("entity")).select("line").scalar()
-    tested = Lookup(lines, ["entity"]).join(reports.where(~trains_by_key())).withColumn("overall", overall)
+    summary, year = F.col("moments"), F.col("year")
+    training = materialize(reports.where(trains_by_key()).groupBy("entity").agg(regression.moments().alias("moments")))
+    overall = training.agg(regression.merged_moments(summary).alias("moments")).select(regression.trend_line(summary))
+    lines = Lookup(training.select("entity", regression.trend_line(summary).alias("line")), ["entity"])
+    tested = lines.join(reports.where(~trains_by_key())).withColumn("overall", overall.scalar())
 
     for_all = regression.prediction(F.col("overall"), year)
     predictors = {

@@ -28,12 +28,17 @@ def fit_lagged(examples: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataF
 
     One aggregation reduces the examples to their means and 4 x 4 covariance matrix, which determine the optimum.
     """
-    covariances = (F.array(*(F.covar_pop(row, column) for column in _VARIABLES)) for row in _VARIABLES)
-    count, means, covariance = examples.agg(F.count("*"), F.array(*map(F.avg, _VARIABLES)), F.array(*covariances)).first()
+    count, means, varies, covariance = examples.agg(
+        F.count("*"),
+        F.array(*map(F.avg, _VARIABLES)),
+        F.array(*(F.min(name) < F.max(name) for name in _VARIABLES)),
+        F.array(*(F.array(*(F.covar_pop(row, column) for column in _VARIABLES)) for row in _VARIABLES)),
+    ).first()
     if count == 0:
         return literal_frame(examples.sparkSession, [], COEFFICIENTS)
 
-    weights = _optimal_weights(np.array(covariance), penalty)
+    # Merging partial aggregates can leave a rounding error where a constant must give exactly 0.
+    weights = _optimal_weights(np.outer(varies, varies) * covariance, penalty)
     terms = zip(("intercept", *FEATURES), (means[-1] - weights @ means[:-1], *weights), strict=True)
     return literal_frame(examples.sparkSession, [(term, float(value), count) for term, value in terms], COEFFICIENTS)
 

@@ -23,7 +23,14 @@ def selection_cards(tallies: DataFrame, selections: DataFrame) -> DataFrame:
 
 def entity_cards(tallies: DataFrame) -> DataFrame:
     """The total and accuracy that each entity would show if it alone were selected."""
-    entities = roll_up(tallies, "entity", "year").groupBy("entity").agg(*measure_sums(), F.count("*").alias("year_count"))
+    # Distinct years are counted as bits, 64 to a row, so that no row per entity and year is shuffled.
+    year_bit = F.expr("shiftleft(1L, pmod(year, 64))")
+    entities = (
+        tallies.groupBy("entity", F.floor(F.col("year") / 64))
+        .agg(*measure_sums(), F.bit_or(year_bit).alias("year_bits"))
+        .groupBy("entity")
+        .agg(*measure_sums(), F.sum(F.bit_count("year_bits")).alias("year_count"))
+    )
     return entities.select(
         "entity",
         F.col("reported_deaths").alias("total_cases"),

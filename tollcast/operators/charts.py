@@ -13,10 +13,10 @@ MOVING_AVERAGE_POINTS = 5
 MIN_TREND_POINTS = 3
 
 
-def code_totals(tallies: DataFrame) -> DataFrame:
+def code_totals(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Deaths by area code. Entities without a code have no place on the map."""
-    totals = roll_up(tallies, "code").where(known_code().isNotNull())
-    return totals.select("code", F.col("reported_deaths").alias("total_deaths"))
+    totals = roll_up(tallies, *by, "code").where(known_code().isNotNull())
+    return totals.select(*by, "code", F.col("reported_deaths").alias("total_deaths"))
 
 
 def yearly_trend(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollcast.functions import csv_text
+from tollcast.functions.planning import evaluated_once
 from tollcast.operators.ordering import latest
 from tollcast.schemas import FIELD_OF_COLUMN
 
@@ -32,10 +33,31 @@ def winning_uploads(uploads: DataFrame) -> DataFrame:
     return latest(dated, FILE_KEY, ["uploaded_at", "upload_id"], replaced).drop("uploaded_at")
 
 
+def repeated_contents(uploads: DataFrame) -> DataFrame:
+    """CSV contents that land more than once, on other days or under other names, and so are counted again.
+
+    `surplus_records` is the number of messages that the repeats add. Only digests are shuffled, not contents.
+    """
+    records = F.size(csv_text.file_lines(F.col("content"))) - 1
+    digests = uploads.where(is_csv()).withColumns({"content_md5": F.md5("content"), "records": records})
+    first, files = F.min(F.struct(*FILE_KEY)), F.count("*")
+    return (
+        winning_uploads(digests.drop("content"))
+        .groupBy("content_md5")
+        .agg(
+            first["ingest_date"].alias("first_date"),
+            first["file_name"].alias("first_name"),
+            F.max("ingest_date").alias("last_date"),
+            files.alias("file_count"),
+            ((files - 1) * F.max("records")).alias("surplus_records"),
+        )
+        .where(F.col("surplus_records") > 0)
+    )
+
+
 def content_blocks(uploads: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Cut the `content` of uploads into line blocks, spread evenly over tasks. Empty files have none."""
-    text = F.regexp_replace("content", r"\A\uFEFF", "")
-    files = uploads.withColumn("all_lines", csv_text.text_lines(text)).drop("content")
+    files = uploads.withColumn("all_lines", csv_text.file_lines(F.col("content"))).drop("content")
     lines = F.col("all_lines")
 
     def block(before: Column) -> Column:
@@ -67,15 +89,12 @@ def csv_reports(blocks: DataFrame) -> DataFrame:
         .withColumn("cells", csv_text.raw_cells(F.col("line")))
         .withColumns({name: csv_text.unquoted(F.get("cells", F.col("places")[name])) for name in FIELD_OF_COLUMN})
     )
-    return records.select(
-        *file_columns,
-        (F.col("records_before") + F.col("index") + 1).alias("record_no"),
-        F.nullif("entity", F.lit("")).alias("entity"),
-        F.nullif("code", F.lit("")).alias("code"),
-        csv_text.whole_number(F.col("year")).alias("year"),
-        csv_text.whole_number(F.col("reported_deaths")).alias("reported_deaths"),
-        "line",
+    report = F.struct(
+        *(F.nullif(name, F.lit("")).alias(name) for name in ("entity", "code")),
+        *(csv_text.whole_number(F.col(name)).alias(name) for name in ("year", "reported_deaths")),
     )
+    record_no = (F.col("records_before") + F.col("index") + 1).alias("record_no")
+    return records.withColumn("report", evaluated_once(report)).select(*file_columns, record_no, "report.*", "line")
 
 
 def inferred_columns(blocks: DataFrame, file_key: Sequence[str] = FILE_KEY) -> DataFrame:

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from tollcast.session import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tollcast.lookup.broadcastBytes"
-ROWS_PER_TASK_SETTING = "spark.tollcast.lookup.rowsPerTask"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_DEFAULT_ROWS_PER_TASK = 1_000_000
 
-# Bounds the broadcast list of hot keys. Any further key holds under 0.01% of the rows and joins unsplit.
-_MAX_HOT_KEYS = 10_000
+# A key is hot once it would fill more than a quarter of an evenly filled shuffle partition.
+_SHARES_PER_PARTITION = 4
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold more than a fair share of the rows, with the number of `ways` to split each.
+
+    There are four shares per shuffle partition, and hence fewer hot keys than that however many rows there
+    are. The result is therefore always small enough to broadcast.
+    """
+    shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.ceil(shares * F.col("count") / rows.groupBy().count().scalar()).alias("ways")
+    return materialize(rows.groupBy(*keys).count().select(*keys, ways).where(F.col("ways") > 1))
 
 
 class Lookup:
@@ -26,32 +35,24 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        settings = table.sparkSession.conf
         self._table = table
         self._keys = list(keys)
-        self._rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
         size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        self._fits_broadcast = size <= int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        self._fits_broadcast = size <= limit
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` with the table's columns, by a left or an inner join."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
 
-        hot_keys = F.broadcast(self._hot_keys(rows))
+        hot = F.broadcast(hot_keys(rows, self._keys))
         ways = F.coalesce("ways", F.lit(1))
         # Salting by input partition also separates exact copies, and gives a retried task the same salts.
         salted = (
             rows.withColumn("salt", F.spark_partition_id())
-            .join(hot_keys, self._keys, "left")
+            .join(hot, self._keys, "left")
             .withColumn("salt", F.col("salt") % ways)
         )
-        copies = self._table.join(hot_keys, self._keys, "left").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), ways - 1))
-        )
+        copies = self._table.join(hot, self._keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         return salted.drop("ways").join(copies.drop("ways"), [*self._keys, "salt"], how).drop("salt")
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        ways = F.ceil(F.count("*") / self._rows_per_task).alias("ways")
-        hot = rows.groupBy(self._keys).agg(ways).where(F.col("ways") > 1)
-        return materialize(hot.orderBy(F.desc("ways")).limit(_MAX_HOT_KEYS))

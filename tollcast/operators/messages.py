@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollcast.functions import payloads
+from tollcast.functions.planning import evaluated_once
 from tollcast.functions.reports import first_broken, result_table_rules
-from tollcast.schemas import CODE_FIELD, DEATHS_FIELD, ENTITY_FIELD, MESSAGE_FIELDS, STAMP_FIELD, YEAR_FIELD
+from tollcast.schemas import CODE_FIELD, ENTITY_FIELD, FIELD_OF_COLUMN, MESSAGE_FIELDS, STAMP_FIELD
 
 
 def encode(reports: DataFrame, sent_at: Column, trace: Sequence[str]) -> DataFrame:
@@ -22,21 +23,23 @@ def decode(messages: DataFrame) -> DataFrame:
     A malformed message has only nulls. In any other, a number that is quoted, fractional or too large
     nulls its own field alone.
     """
-    parsed = _evaluated_once(messages, "parsed", payloads.parse_report(F.col("payload")))
-    report = F.col("parsed")
+    report = F.col("report")
+    numbers = ("year", "reported_deaths")
     return (
-        parsed.withColumn("parsed", payloads.parsed_object(report))
+        messages.withColumn("report", payloads.utf8_text(F.col("payload")))
+        .withColumn("report", evaluated_once(payloads.parse_report(report)))
+        .withColumn("report", payloads.parsed_object(report))
         .withColumns(
             {
                 "malformed": report.isNull(),
                 "entity": report[ENTITY_FIELD],
                 "code": report[CODE_FIELD],
-                "year": payloads.whole_number(report[YEAR_FIELD]),
-                "reported_deaths": payloads.whole_number(report[DEATHS_FIELD]),
+                **{name: payloads.number(report[FIELD_OF_COLUMN[name]]) for name in numbers},
                 "stamp": report[STAMP_FIELD],
             }
         )
-        .drop("parsed")
+        .withColumns({name: payloads.whole(F.col(name)) for name in numbers})
+        .drop("report")
     )
 
 
@@ -58,16 +61,12 @@ def validate(messages: DataFrame, code_required: bool = False) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Count the messages of each day by top-level key and kind of value, known to the schema or not."""
-    dated = messages.select(F.col("appended_at").cast("date").alias("appended_date"), "payload")
+    body = F.col("body")
     return (
-        _evaluated_once(dated, "parsed", payloads.parse_any_fields(F.col("payload")))
-        .select("appended_date", F.inline(payloads.field_kinds(F.col("parsed"))))
+        messages.withColumn("body", payloads.mark_strings(payloads.utf8_text(F.col("payload"))))
+        .withColumn("body", evaluated_once(payloads.parse_any_fields(body)))
+        .select(F.col("appended_at").cast("date").alias("appended_date"), F.inline(payloads.field_kinds(body)))
         .groupBy("appended_date", "field_name", "kind")
         .agg(F.count("*").alias("message_count"))
         .withColumn("in_schema", F.col("field_name").isin(*MESSAGE_FIELDS))
     )
-
-
-def _evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters are not pushed down with their own copy of it."""
-    return rows.withColumn(name, F.explode(F.array(costly)))

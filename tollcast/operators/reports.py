@@ -1,11 +1,15 @@
 """Which of several reports on the same entity and year is the current one, and how it changed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollcast.functions.reports import is_complete
+from tollcast.operators.lookup import hot_keys
 from tollcast.operators.ordering import SLICE, latest, range_slices
 from tollcast.schemas import REPORT_KEY
+from tollcast.session import materialize
 
 SENDING_ORDER = ("sent_at", "obs_id")
 WRITING_ORDER = ("created_at", "id")
@@ -29,58 +33,61 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
 def revision_history(observations: DataFrame) -> DataFrame:
     """One row per version of each entity and year's count, with its period of validity and `report_count`.
 
-    A version is a run of equal counts in sending order. One key may have been re-sent without limit, so
-    runs are found within range slices and then joined across the cuts.
+    A version is a run of equal counts in sending order. Ordinary keys take a single shuffle. The reports of
+    a key that was re-sent too often for one task are cut into range slices, and their runs joined afterwards.
     """
-    reports = (
-        observations.where(is_complete() & F.isnotnull("sent_at"))
-        .select(*REPORT_KEY, *SENDING_ORDER, "reported_deaths")
-        .distinct()
-    )
-    sliced = range_slices(reports, [*REPORT_KEY, *SENDING_ORDER])
-    runs = _runs_within_slices(sliced).join(_seams(sliced), [SLICE, *REPORT_KEY], "left")
-    version_no = F.col("run_no") + F.coalesce("versions_before", F.lit(0))
-    return runs.groupBy(*REPORT_KEY, version_no.alias("version_no"), "reported_deaths").agg(
-        F.min("valid_from").alias("valid_from"),
-        F.max_by(F.coalesce("valid_to", "next_slice_from"), SLICE).alias("valid_to"),
-        F.sum("report_count").alias("report_count"),
-    )
-
-
-def _runs_within_slices(sliced: DataFrame) -> DataFrame:
-    piece = Window.partitionBy(SLICE, *REPORT_KEY)
-    sent = piece.orderBy(*SENDING_ORDER)
-    changed = ~F.col("reported_deaths").eqNullSafe(F.lag("reported_deaths").over(sent))
-    return (
-        sliced.withColumn("changed", changed)
-        .withColumn("run_no", F.count_if("changed").over(sent))
-        .groupBy(SLICE, *REPORT_KEY, "run_no", "reported_deaths")
-        .agg(F.min("sent_at").alias("valid_from"), F.count("*").alias("report_count"))
-        .withColumn("valid_to", F.lead("valid_from").over(piece.orderBy("run_no")))
+    key = list(REPORT_KEY)
+    reports = observations.where(is_complete() & F.isnotnull("sent_at")).select(*key, *SENDING_ORDER, "reported_deaths")
+    hot = hot_keys(reports, key)
+    ordinary = _versions(reports.join(F.broadcast(hot), key, "left_anti").repartition(*key).distinct(), key)
+    if hot.isEmpty():
+        return ordinary
+    sliced = range_slices(reports.join(F.broadcast(hot), key, "left_semi").distinct(), [*key, *SENDING_ORDER])
+    return ordinary.unionByName(_joined_across_slices(materialize(_versions(sliced, [SLICE, *key]))))
+
+
+def _versions(reports: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep the first report of each version. The next one kept tells when it ended and how many reports it had."""
+    sent = Window.partitionBy(*by).orderBy(*SENDING_ORDER)
+    places = {
+        "starts_version": ~F.col("reported_deaths").eqNullSafe(F.lag("reported_deaths").over(sent)),
+        "place": F.row_number().over(sent),
+        "last_place": F.count("*").over(sent.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    starts = reports.withColumns(places).where("starts_version")
+    return starts.select(
+        *by,
+        F.row_number().over(sent).cast("bigint").alias("version_no"),
+        "reported_deaths",
+        F.col("sent_at").alias("valid_from"),
+        F.lead("sent_at").over(sent).alias("valid_to"),
+        (F.coalesce(F.lead("place").over(sent), F.col("last_place") + 1) - F.col("place")).alias("report_count"),
     )
 
 
-def _seams(sliced: DataFrame) -> DataFrame:
-    """For keys that span slices: how to shift each slice's run numbers, and when the next slice begins."""
-    pieces = (
-        _runs_within_slices(sliced)
-        .groupBy(SLICE, *REPORT_KEY)
-        .agg(
-            F.count("*").alias("runs"),
-            F.min("valid_from").alias("first_sent"),
-            F.min_by("reported_deaths", "run_no").alias("first_count"),
-            F.max_by("reported_deaths", "run_no").alias("last_count"),
-        )
+def _joined_across_slices(versions: DataFrame) -> DataFrame:
+    """Renumber the versions found within slices, and merge those that a cut has divided."""
+    pieces = versions.groupBy(SLICE, *REPORT_KEY).agg(
+        F.count("*").alias("versions"),
+        F.min("valid_from").alias("first_sent"),
+        F.min_by("reported_deaths", "version_no").alias("first_count"),
+        F.max_by("reported_deaths", "version_no").alias("last_count"),
     )
     along = Window.partitionBy(*REPORT_KEY).orderBy(SLICE)
     continues = F.col("first_count").eqNullSafe(F.lag("last_count").over(along))
+    seams = pieces.withColumn("new_versions", F.col("versions") - continues.cast("int")).select(
+        SLICE,
+        *REPORT_KEY,
+        (F.sum("new_versions").over(along) - F.col("versions")).alias("versions_before"),
+        F.lead("first_sent").over(along).alias("next_slice_from"),
+    )
     return (
-        pieces.withColumn("new_versions", F.col("runs") - continues.cast("int"))
-        .select(
-            SLICE,
-            *REPORT_KEY,
-            (F.sum("new_versions").over(along) - F.col("runs")).alias("versions_before"),
-            F.lead("first_sent").over(along).alias("next_slice_from"),
+        # There is one seam per hot key and one per cut, so at most five per shuffle partition.
+        versions.join(F.broadcast(seams), [SLICE, *REPORT_KEY])
+        .groupBy(*REPORT_KEY, (F.col("version_no") + F.col("versions_before")).alias("version_no"), "reported_deaths")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_slice_from"), SLICE).alias("valid_to"),
+            F.sum("report_count").alias("report_count"),
         )
-        .where((F.col("versions_before") != 0) | F.isnotnull("next_slice_from"))
     )

@@ -43,6 +43,12 @@ def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.read()
 
 
+def dashboard_default_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data table of the dashboard as it opens: the rows of the first five entities, by entity and year."""
+    stored = _stored(spark, data_dir)
+    return results.listed_rows(stored, results.opening_selection(stored))
+
+
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline cards over all entities and years, as numbers and as displayed text."""
     return cards.with_display_text(cards.headline_cards(_tallies(spark, data_dir)))
@@ -95,10 +101,9 @@ def trend_bars_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one summary table that serves the map and the decade chart at every level."""
-    summary = charts.code_decade_cube(_tallies(spark, data_dir))
-    table = SnapshotTable(spark, run_folder(spark, "code-decade"), summary.schema)
-    table.replace(summary)
-    return table.read()
+    summary = SnapshotTable(spark, run_folder(spark, "code-decade"), dashboard.SUMMARY)
+    dashboard.publish_summary(_stored(spark, data_dir), summary)
+    return summary.read()
 
 
 def dashboard_selection_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +128,11 @@ def selection_decades(spark: SparkSession, data_dir: str) -> DataFrame:
     return decades.where(results.spans_decades(_stored(spark, data_dir)))
 
 
+def selection_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map of every saved selection: its reported deaths by area code."""
+    return charts.code_totals(_selected_tallies(spark, data_dir), _PER_SELECTION)
+
+
 def export_selections_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows of every saved selection as a CSV download; the files as read back."""
     exports = CsvExports(spark, run_folder(spark, "exports"))

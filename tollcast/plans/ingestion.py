@@ -42,6 +42,11 @@ def infer_landed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.inferred_columns(csv_files.content_blocks(files))
 
 
+def repeated_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV contents that land more than once, with the number of records by which they inflate the totals."""
+    return csv_files.repeated_contents(read_table(spark, data_dir, "uploads"))
+
+
 def replay_observations_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each observation again under its original stamp; the messages as read back."""
     topic = FolderTopic(spark, run_folder(spark, "topic"))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollcast.jobs import maintenance
-from tollcast.schemas import REFUSED_OBSERVATIONS
+from tollcast.schemas import METRIC_COLUMNS, REFUSED_OBSERVATIONS, REPORT_KEY
 from tollcast.session import run_folder
 from tollcast.sources.store import AppendTable, SnapshotTable
 from tollcast.sources.tables import read_table
 from tollcast.streaming.replay import deliveries
 
+_STORED_VALUES = ("code", "reported_deaths", "predicted_deaths", *METRIC_COLUMNS, "created_at")
+
 
 def upsert_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the observations, in two deliveries, into a table with one current report per entity and year."""
@@ -24,15 +26,14 @@ def compact_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the result table without repeats, so that totals count each report once."""
     table = SnapshotTable(spark, run_folder(spark, "compacted"), maintenance.COMPACTED)
     maintenance.compact(read_table(spark, data_dir, "stored_predictions"), table)
-    return table.read()
+    return table.read().select(*REPORT_KEY, "id", *_STORED_VALUES, "removed")
 
 
 def merge_legacy_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the older result table metric columns and merge the newer table into it by entity and year."""
-    table = SnapshotTable(spark, run_folder(spark, "migrated"), maintenance.MIGRATED)
-    maintenance.start_migration(read_table(spark, data_dir, "legacy_predictions"), table)
+    table = maintenance.start_migration(read_table(spark, data_dir, "legacy_predictions"), run_folder(spark, "merged"))
     maintenance.merge_predictions(read_table(spark, data_dir, "stored_predictions"), table)
-    return table.read()
+    return table.read().select(*REPORT_KEY, "outcome", *_STORED_VALUES)
 
 
 def rescore_fallback_rows(spark: SparkSession, data_dir: str) -> DataFrame:

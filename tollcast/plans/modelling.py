@@ -27,6 +27,12 @@ def fit_entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.describe(models, ["entity"])
 
 
+def score_with_mllib_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the trend as a standard MLlib model; every observation scored by it, with its test metrics."""
+    scored = training.score_with_estimator(_complete(spark, data_dir), run_folder(spark, "mllib-trend"))
+    return scored.drop("batch_id", "sent_at")
+
+
 def tune_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a grid of penalties and save the best model; one row per penalty."""
     grid = training.tune_trend(_complete(spark, data_dir), run_folder(spark, "tuned-trend"))

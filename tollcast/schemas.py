@@ -36,4 +36,5 @@ LEGACY_PREDICTIONS = f"id bigint, {REPORT}, predicted_deaths double, created_at
 SELECTIONS = "selection_id bigint, entities array<string>, year_from int, year_to int, min_deaths int"
 
 REFUSED_MESSAGES = f"{TOPIC_MESSAGES}, reason string"
+REFUSED_MESSAGES_WITH_HEADERS = f"{REFUSED_MESSAGES}, headers map<string, string>"
 REFUSED_OBSERVATIONS = f"{OBSERVATIONS}, reason string"

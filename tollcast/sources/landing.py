@@ -6,7 +6,7 @@ the file names, and its readers silently skip names that start with `_` or `.`.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from functools import partial
 
@@ -15,22 +15,40 @@ from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollcast.functions.clock import utc_now
 from tollcast.functions.csv_text import text_lines
 from tollcast.operators.csv_files import FILE_KEY, is_csv, winning_uploads
 from tollcast.session import literal_frame, materialize
 from tollcast.sources.folders import Folder
 
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 2 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 _OPEN_COST_BYTES = 64 * 1024
 _READ_AHEAD_BYTES = 8 * 1024
 
-_FILES = "ingest_date date, file_name string, size_bytes bigint"
-_RECEIPTS = "ingest_date date, file_name string, upload_id bigint, size_bytes bigint, content_md5 string, replaced bigint"
-_TEXTS = "ingest_date date, file_name string, start bigint, header string, text binary"
+_FILE = "ingest_date date, file_name string"
+_LISTING = f"{_FILE}, size_bytes bigint"
+_RECEIPTS = f"{_FILE}, upload_id bigint, size_bytes bigint, content_md5 string, replaced bigint"
+_TEXTS = f"{_FILE}, start bigint, header string, text binary, records_before bigint"
+
+
+def read_uploads(spark: SparkSession, paths: Sequence[str], day: date | None = None) -> DataFrame:
+    """The files at `paths` as uploads of the given day, or of this moment. Their bytes are kept as they are.
+
+    Of files with the same name, the one modified last counts as uploaded last.
+    """
+    uploaded_at = utc_now() if day is None else F.lit(day).cast("timestamp_ntz")
+    return spark.read.load(list(paths), "binaryFile").select(
+        F.unix_micros("modificationTime").alias("upload_id"),
+        uploaded_at.alias("uploaded_at"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").cast("string"),
+    )
 
 
 class LandingZone:
+    """The day folders under `root`. Files are read in byte ranges of `block_bytes`."""
+
     def __init__(self, spark: SparkSession, root: str, block_bytes: int = BLOCK_BYTES):
         self._spark = spark
         self._root = Folder(spark, root)
@@ -48,13 +66,14 @@ class LandingZone:
         return materialize(files.mapInPandas(partial(_write_files, self._root.uri), _RECEIPTS))
 
     def days(self) -> list[date]:
+        """The days that have a folder, in order."""
         return [date.fromisoformat(name) for name in self._root.names() if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
 
     def files(self, days: Iterable[date] | None = None) -> DataFrame:
         """List the files of the given days, or of all days. Each folder is listed by a task."""
         wanted = self.days() if days is None else sorted(set(days) & set(self.days()))
         folders = literal_frame(self._spark, [(day,) for day in wanted], "ingest_date date")
-        return materialize(folders.mapInPandas(partial(_list_files, self._root.uri), _FILES))
+        return materialize(folders.mapInPandas(partial(_list_files, self._root.uri), _LISTING))
 
     def csv_blocks(self, files: DataFrame, numbered: bool = True) -> DataFrame:
         """Read the CSV files among `files`, a listing or receipts, as the line blocks of `operators.csv_files`.
@@ -83,7 +102,7 @@ class LandingZone:
 
     def _read(self, ranges: DataFrame, tasks: int) -> DataFrame:
         read = partial(_read_ranges, self._root.uri, self._block_bytes)
-        texts = ranges.repartition(tasks, *FILE_KEY, "start").mapInPandas(read, f"{_TEXTS}, records_before bigint")
+        texts = ranges.repartition(tasks, *FILE_KEY, "start").mapInPandas(read, _TEXTS)
         return texts.withColumn("lines", text_lines(F.col("text").cast("string"))).drop("text")
 
 

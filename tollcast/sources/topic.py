@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.functions.clock import utc, utc_now
+from tollcast.session import settings_under
 from tollcast.sources.store import AppendTable
 
+SETTINGS_PREFIX = "spark.tollcast.topic."
+
 _OFFSET_BITS = 47
 
 
@@ -109,10 +112,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or the folder at any other path."""
+    """The topic at `kafka://host:port[,host:port]/name`, or the folder at any other path.
+
+    Options for the Kafka connector are taken from the session's `spark.tollcast.topic.*` settings.
+    """
     if location.startswith("kafka://"):
         servers, _, name = location.removeprefix("kafka://").partition("/")
         if not (servers and name):
             raise ValueError(f"Expected kafka://host:port/name, not {location}.")
-        return KafkaTopic(spark, servers, name)
+        return KafkaTopic(spark, servers, name, settings_under(spark, SETTINGS_PREFIX))
     return FolderTopic(spark, location)

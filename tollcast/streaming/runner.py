@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tollcast.session import default_settings
+from tollcast.session import default_settings, is_single_process
 from tollcast.sources.folders import Folder
 
 # Applied where the session has no choice of its own.
@@ -26,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A stream keeps its first number of partitions for life, while a cluster may start small and grow.
+_MIN_STATE_PARTITIONS_ON_CLUSTER = 200
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -77,8 +80,9 @@ def for_each_update(
             rows.write.format("noop").mode("append").save()
 
     spark = aggregates.sparkSession
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | state_partitions):
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_process(spark) else max(cores, _MIN_STATE_PARTITIONS_ON_CLUSTER)
+    with default_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return for_each_batch(aggregates, progress, write_or_drain, mode)
 
 
