@@ -1,4 +1,11 @@
-"""Expressions that write and read the JSON payload of a message."""
+"""Expressions that write and read the JSON payload of a message.
+
+`from_json` ignores whatever follows the first value, so it cannot tell a whole message from one with a torn
+tail. A payload is therefore parsed inside an *envelope*, as the first of two items, and counts as a JSON
+object only if the parser arrives at the second.
+"""
+
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,13 +16,16 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_BARE_NAN = rf'\G((?:"{_STRING_BODY}"|[^"N]++)*+)NaN'
 _STRING_MARK = "'"
 
+# Random, so that no payload can pass for complete by bringing its own second item.
+_END_MARK = secrets.token_hex(8)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# Numbers are read as variants: a value of the wrong kind then spoils its own field, not the message.
 _REPORT_OBJECT = (
-    f"struct<`{ENTITY_FIELD}` string, `{CODE_FIELD}` string, `{YEAR_FIELD}` variant, "
-    f"`{DEATHS_FIELD}` variant, `{STAMP_FIELD}` string>"
+    f"struct<`{ENTITY_FIELD}` string, `{CODE_FIELD}` string, `{YEAR_FIELD}` double, "
+    f"`{DEATHS_FIELD}` double, `{STAMP_FIELD}` string>"
 )
+_ANY_OBJECT = "map<string, string>"
 
 
 def encode_report(sent_at: Column) -> Column:
@@ -30,46 +40,53 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_report(text: Column) -> Column:
-    """Parse a payload's text for its report fields. `parsed_object` takes them out of the result."""
-    return _parse(_replace_bare_nan(text, "null"), _REPORT_OBJECT)
-
-
 def mark_strings(text: Column) -> Column:
     """Mark the start of every string, which keeps `"5"` apart from `5` once both are read as text."""
     return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_STRING_MARK}$1')
 
 
-def parse_any_fields(marked_text: Column) -> Column:
-    """Parse the result of `mark_strings` for whatever keys it has. `field_kinds` takes them out of the result."""
-    return _parse(_replace_bare_nan(marked_text, '"nan"'), "map<string, string>")
+def envelope(text: Column, nan_as: str = "null") -> Column:
+    """The text in its envelope. The bare token NaN, which senders write for a missing value, becomes JSON."""
+    standard = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, f"$1{nan_as}")).otherwise(text)
+    return F.concat(F.lit('{"items":['), standard, F.lit(f',{{"{STAMP_FIELD}":"{_END_MARK}"}}]}}'))
+
+
+def parse_report(enveloped: Column) -> Column:
+    """Parse an envelope for the report fields."""
+    return _parse(enveloped, _REPORT_OBJECT)
+
 
+def parse_any_fields(enveloped: Column) -> Column:
+    """Parse an envelope for whatever keys the payload has, with their values as text."""
+    return _parse(enveloped, _ANY_OBJECT)
 
-def parsed_object(parsed: Column) -> Column:
-    """The object in a parsed payload, or null unless the payload is exactly one complete UTF-8 JSON object."""
-    items = parsed["items"]
-    intact = parsed["error"].isNull() & (F.size(items) == 2) & (F.get(items, 1)[STAMP_FIELD] == "end")
-    return F.when(intact, F.get(items, 0))
 
+def is_intact(parsed: Column) -> Column:
+    """Whether the payload is exactly one complete JSON object whose values have the kinds that were asked for."""
+    return parsed["error"].isNull() & (F.get(parsed["items"], 1)[STAMP_FIELD] == _END_MARK)
 
-def number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number. Strings keep their quotes in JSON text and so give null."""
-    return F.to_json(value).try_cast("double")
 
+def fields(parsed: Column) -> Column:
+    """As much of the payload's object as could be parsed."""
+    return F.get(parsed["items"], 0)
 
-def whole(value: Column) -> Column:
+
+def whole_number(value: Column) -> Column:
     """A double as a 32-bit integer, or null if it has a fraction or is too large."""
     return F.when(value == F.rint(value), value.try_cast("int"))
 
 
 def field_kinds(parsed: Column) -> Column:
-    """The distinct (`field_name`, `kind`) pairs at the top level of a payload parsed by `parse_any_fields`."""
+    """The distinct (`field_name`, `kind`) pairs that `parse_any_fields` found; null for a malformed payload.
+
+    The text must have gone through `mark_strings`, and into an envelope with NaN as the string "nan".
+    """
 
     def describe(entry: Column) -> Column:
         name = F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1))
         return F.struct(name.alias("field_name"), _kind(entry["value"]).alias("kind"))
 
-    return F.array_distinct(F.transform(F.map_entries(parsed_object(parsed)), describe))
+    return F.when(is_intact(parsed), F.array_distinct(F.transform(F.map_entries(fields(parsed)), describe)))
 
 
 def _kind(value: Column) -> Column:
@@ -85,16 +102,5 @@ def _kind(value: Column) -> Column:
     )
 
 
-def _utf8_text(payload: Column) -> Column:
-    return F.try_validate_utf8(payload.cast("string"))
-
-
-def _replace_bare_nan(text: Column, replacement: str) -> Column:
-    """Senders write a missing value as the bare token NaN, which is not JSON. Strings are left alone."""
-    return F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, f"$1{replacement}")).otherwise(text)
-
-
-def _parse(text: Column, object_type: str) -> Column:
-    """`from_json` ignores what follows the first value, so the text is parsed in front of an end marker."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{STAMP_FIELD}":"end"}}]}}'))
-    return F.from_json(wrapped, f"items array<{object_type}>, error string", _STRICT_JSON)
+def _parse(enveloped: Column, object_type: str) -> Column:
+    return F.from_json(enveloped, f"items array<{object_type}>, error string", _STRICT_JSON)

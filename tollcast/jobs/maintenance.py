@@ -67,12 +67,13 @@ def merge_predictions(predictions: DataFrame, target: SnapshotTable) -> None:
 def rescore_fallbacks(predictions: DataFrame, target: SnapshotTable) -> None:
     """Write a `RESCORED` copy in which fallback rows follow their entity's trend, where it has one.
 
-    `predictions` may be the target's own rows: lines depend on reported counts only, so nothing changes twice.
+    `predictions` may be the target's own rows. Those that are marked as rescored stay as they are.
     """
-    rescored = F.isnull("model_rmse") & F.isnotnull("line")
-    predicted = F.when(rescored, prediction(F.col("line"), F.col("year"))).otherwise(F.col("predicted_deaths"))
+    done = F.col("rescored") if "rescored" in predictions.columns else F.lit(False)
+    due = ~done & F.isnull("model_rmse") & F.isnotnull("line")
+    predicted = F.when(due, prediction(F.col("line"), F.col("year"))).otherwise(F.col("predicted_deaths"))
     matched = Lookup(materialize(entity_lines(predictions)), ["entity"]).join(predictions)
-    target.replace(matched.withColumns({"predicted_deaths": predicted, "rescored": rescored}))
+    target.replace(matched.withColumns({"predicted_deaths": predicted, "rescored": done | due}))
 
 
 class WeeklyTotals:

@@ -1,6 +1,6 @@
 """Training jobs. Each saves what it learned under a path of the caller's, as the next version there."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +37,11 @@ def train_entity_trends(reports: DataFrame, path: str, penalty: Penalty = DEFAUL
     return _saved(_with_settings(trend.train_and_test(reports, trains_by_key(), ["entity"], penalty), penalty), path)
 
 
-def score_with_estimator(observations: DataFrame, path: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
+def score_with_estimator(observations: DataFrame, path: str, learner: Pipeline | None = None) -> DataFrame:
     """Train an MLlib model on a random 80% of complete observations, save it, and score them all with it.
 
-    Every row carries the model's RMSE and R² on the other 20%. If either part is empty, nothing is saved
-    and the rows get the fallback with null metrics.
+    The `learner`, by default the trend's, must add `predicted_deaths`. Every row carries the RMSE and R² on
+    the other 20%. If either part is empty, nothing is saved and the rows get the fallback with null metrics.
     """
     split = observations.withColumn("is_train", trains_at_random("obs_id"))
     is_train = F.col("is_train")
@@ -49,7 +49,7 @@ def score_with_estimator(observations: DataFrame, path: str, penalty: Penalty =
         no_metrics = dict.fromkeys(METRIC_COLUMNS, F.lit(None).cast("double"))
         return split.withColumns({"predicted_deaths": fallback_prediction(), **no_metrics})
 
-    model = estimator.trend_estimator(penalty).fit(split.where(is_train).select("year", "reported_deaths"))
+    model = (learner or estimator.trend_estimator()).fit(split.where(is_train))
     ModelShelf(split.sparkSession, path, PipelineModel).save(model)
     scored = model.transform(split)
     metrics = estimator.prediction_metrics(scored.where(~is_train)).first()

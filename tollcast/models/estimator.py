@@ -1,6 +1,6 @@
 """The trend model as an MLlib estimator, for tools that load, serve or tune a `PipelineModel`.
 
-It learns the same line as `models.trend`, but only one at a time and in several passes.
+It approaches the line that `models.trend` computes exactly, but only one at a time and in several passes.
 """
 
 from pyspark.ml import Pipeline
@@ -18,13 +18,13 @@ MAX_SOLVER_STEPS = 10
 _NON_NEGATIVE = "SELECT * EXCEPT (features, prediction), greatest(prediction, 0) AS predicted_deaths FROM __THIS__"
 
 
-def trend_estimator(penalty: Penalty = DEFAULT_PENALTY) -> Pipeline:
-    """An estimator whose model adds non-negative `predicted_deaths` to any rows with a `year`."""
+def trend_estimator(penalty: Penalty = DEFAULT_PENALTY, max_steps: int = MAX_SOLVER_STEPS) -> Pipeline:
+    """An estimator whose model adds non-negative `predicted_deaths` to any rows with a `year`.
+
+    The solver usually needs two steps. With extreme outliers it can stop at `max_steps` short of the optimum.
+    """
     line = LinearRegression(
-        labelCol="reported_deaths",
-        regParam=penalty.strength,
-        elasticNetParam=penalty.l1_share,
-        maxIter=MAX_SOLVER_STEPS,
+        labelCol="reported_deaths", regParam=penalty.strength, elasticNetParam=penalty.l1_share, maxIter=max_steps
     )
     features = VectorAssembler(inputCols=["year"], outputCol=line.getFeaturesCol())
     return Pipeline(stages=[features, line, SQLTransformer(statement=_NON_NEGATIVE)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollcast.functions import payloads
 from tollcast.functions.planning import evaluated_once
 from tollcast.functions.reports import first_broken, result_table_rules
-from tollcast.schemas import CODE_FIELD, ENTITY_FIELD, FIELD_OF_COLUMN, MESSAGE_FIELDS, STAMP_FIELD
+from tollcast.schemas import CODE_FIELD, DEATHS_FIELD, ENTITY_FIELD, MESSAGE_FIELDS, STAMP_FIELD, YEAR_FIELD
 
 
 def encode(reports: DataFrame, sent_at: Column, trace: Sequence[str]) -> DataFrame:
@@ -23,23 +23,27 @@ def decode(messages: DataFrame) -> DataFrame:
     A malformed message has only nulls. In any other, a number that is quoted, fractional or too large
     nulls its own field alone.
     """
-    report = F.col("report")
-    numbers = ("year", "reported_deaths")
+    steps = ("_text", "_typed", "_untyped", "_report")
+    text, typed, untyped, report = map(F.col, steps)
+    is_object = payloads.is_intact(typed) | payloads.is_intact(untyped)
     return (
-        messages.withColumn("report", payloads.utf8_text(F.col("payload")))
-        .withColumn("report", evaluated_once(payloads.parse_report(report)))
-        .withColumn("report", payloads.parsed_object(report))
+        messages.withColumn("_text", payloads.utf8_text(F.col("payload")))
+        .withColumn("_text", payloads.envelope(text))
+        .withColumn("_typed", payloads.parse_report(text))
+        # A value of the wrong kind fails just like broken syntax. Parsing without types tells the two apart.
+        .withColumn("_untyped", F.when(~payloads.is_intact(typed), payloads.parse_any_fields(text)))
+        .withColumn("_report", evaluated_once(F.when(is_object, payloads.fields(typed))))
         .withColumns(
             {
                 "malformed": report.isNull(),
                 "entity": report[ENTITY_FIELD],
                 "code": report[CODE_FIELD],
-                **{name: payloads.number(report[FIELD_OF_COLUMN[name]]) for name in numbers},
+                "year": payloads.whole_number(report[YEAR_FIELD]),
+                "reported_deaths": payloads.whole_number(report[DEATHS_FIELD]),
                 "stamp": report[STAMP_FIELD],
             }
         )
-        .withColumns({name: payloads.whole(F.col(name)) for name in numbers})
-        .drop("report")
+        .drop(*steps)
     )
 
 
@@ -64,7 +68,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     body = F.col("body")
     return (
         messages.withColumn("body", payloads.mark_strings(payloads.utf8_text(F.col("payload"))))
-        .withColumn("body", evaluated_once(payloads.parse_any_fields(body)))
+        .withColumn("body", payloads.parse_any_fields(payloads.envelope(body, nan_as='"nan"')))
         .select(F.col("appended_at").cast("date").alias("appended_date"), F.inline(payloads.field_kinds(body)))
         .groupBy("appended_date", "field_name", "kind")
         .agg(F.count("*").alias("message_count"))

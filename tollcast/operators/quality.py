@@ -94,7 +94,10 @@ def missing_years(observations: DataFrame) -> DataFrame:
     following = F.get("years", F.col("index") + 1)
     length = following.cast("bigint") - F.col("year") - 1
     return reported.where(length > 0).select(
-        "entity", (F.col("year") + 1).alias("gap_start"), (following - 1).alias("gap_end"), length.alias("missing_years")
+        "entity",
+        (F.col("year") + 1).alias("gap_start"),
+        (following - 1).alias("gap_end"),
+        length.alias("missing_years"),
     )
 
 

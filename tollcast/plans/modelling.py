@@ -1,7 +1,6 @@
 """Queries that train, compare and apply models on the observations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tollcast.functions.reports import is_complete
 from tollcast.jobs import training

@@ -54,8 +54,8 @@ def score_topic(
         with cached(rows):
             reports = _accept(rows, quarantine, batch)
             if not reports.isEmpty():
-                traced = reports.withColumns({"source_id": F.col("message_id"), "batch_id": F.lit(batch.number)} | groups)
-                score_into(results, traced, is_train, list(groups), batch.load)
+                origin = {"source_id": F.col("message_id"), "batch_id": F.lit(batch.number)}
+                score_into(results, reports.withColumns(origin | groups), is_train, list(groups), batch.load)
 
     return for_each_batch(_checked(messages, code_required=not has_metrics(results)), progress, score)
 
