@@ -112,7 +112,9 @@ def _messages(draw: random.Random) -> list[tuple]:
         entity, code, year, deaths = _with_gaps(draw, _report(draw))
         payloads.append(payload(entity, year, deaths, code, draw.choice(stamps)))
     moments = [at(), at(60), at(120.000001), at(150), at(3599.999999), at(3600), SKIPPED_HOUR]
-    return [(number, draw.choice([0, 0, 1, 5]), number, draw.choice(moments), body) for number, body in enumerate(payloads)]
+    return [
+        (number, draw.choice([0, 0, 1, 5]), number, draw.choice(moments), body) for number, body in enumerate(payloads)
+    ]
 
 
 def _uploads(draw: random.Random) -> list[tuple]:

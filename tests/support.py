@@ -63,8 +63,8 @@ def assert_matches_sql(result: DataFrame, query: str, data_dir: str, tolerance:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [(math.isnan(value), float(f"{value:.6g}") if value == value else 0) for value in row if isinstance(value, float)]
-    return exact, inexact
+    rounded = [float(f"{value:.6g}") for value in row if isinstance(value, float)]
+    return exact, [(True, 0.0) if math.isnan(value) else (False, value) for value in rounded]
 
 
 def _same(a, b, tolerance: float) -> bool:

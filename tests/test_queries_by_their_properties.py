@@ -10,9 +10,13 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, run_sql, tuples
+from tollcast.functions.reports import is_complete
+from tollcast.jobs.training import score_with_estimator
+from tollcast.models.estimator import MAX_SOLVER_STEPS, trend_estimator
 from tollcast.plans.catalogue import QUERIES
 from tollcast.plans.statements import queries_with_sql
 from tollcast.schemas import FIELD_OF_COLUMN, MESSAGE_FIELDS
+from tollcast.sources.tables import read_table
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
@@ -56,6 +60,16 @@ def brute_force_line(rows: list[dict]):
     return lambda year: max(0.0, y.mean() + slope * (year - x.mean()))
 
 
+def assert_scored_by_own_training_rows(rows: list[dict], key: str, tolerance: float = 1e-9) -> None:
+    parts = grouped(rows, "is_train")
+    assert abs(len(parts[True]) / len(rows) - 0.8) <= 2.5 / math.sqrt(len(rows))
+    line = brute_force_line(parts[True])
+    errors = np.array([line(row["year"]) - row["reported_deaths"] for row in parts[False]])
+    mean_square, variance = np.mean(errors**2), np.var([row["reported_deaths"] for row in parts[False]])
+    expected = [(row[key], line(row["year"]), mean_square**0.5, 1 - mean_square / variance) for row in rows]
+    assert_same_rows(pick(rows, f"{key} predicted_deaths model_rmse model_r2"), expected, tolerance)
+
+
 def test_every_query_is_tested():
     tested_here = {name.removeprefix("test_") for name in globals()}
     assert set(QUERIES) - set(queries_with_sql()) - tested_here == set()
@@ -86,7 +100,8 @@ def test_replay_observations_to_topic(result, tables):
 def test_fallback_append_to_legacy(result, tables):
     columns = "entity code year reported_deaths predicted_deaths"
     parts = grouped(result, "appended")
-    assert_same_rows(pick(parts[False], f"{columns} created_at"), run_sql("SELECT * EXCLUDE (id) FROM legacy_predictions", tables))
+    earlier = run_sql("SELECT * EXCLUDE (id) FROM legacy_predictions", tables)
+    assert_same_rows(pick(parts[False], f"{columns} created_at"), earlier)
     appended = run_sql(
         "SELECT entity, code, year, reported_deaths, 1.05::DOUBLE * reported_deaths FROM observations "
         "WHERE $is_storable AND code IS NOT NULL",
@@ -113,13 +128,24 @@ def test_stream_score_and_store(result, tables):
     valid = run_sql("SELECT * FROM ($decoded_messages) WHERE $is_storable", tables).to_pylist()
     assert_same_rows(pick(result, columns), pick(valid, columns))
     for batch in grouped(result, "batch_id").values():
-        parts = grouped(batch, "is_train")
-        assert abs(len(parts[True]) / len(batch) - 0.8) <= 2.5 / math.sqrt(len(batch))
-        line = brute_force_line(parts[True])
-        errors = np.array([line(row["year"]) - row["reported_deaths"] for row in parts[False]])
-        mean_square, variance = np.mean(errors**2), np.var([row["reported_deaths"] for row in parts[False]])
-        expected = [(row["message_id"], line(row["year"]), mean_square**0.5, 1 - mean_square / variance) for row in batch]
-        assert_same_rows(pick(batch, "message_id predicted_deaths model_rmse model_r2"), expected)
+        assert_scored_by_own_training_rows(batch, "message_id")
+
+
+def test_score_with_mllib_model(result, tables):
+    complete = run_sql("SELECT * EXCLUDE (batch_id, sent_at) FROM observations WHERE $is_complete", tables)
+    assert_same_rows(pick(result, "obs_id entity code year reported_deaths"), complete)
+    if result:
+        predicted, reported = np.array(pick(grouped(result, "is_train")[False], "predicted_deaths reported_deaths")).T
+        mean_square = np.mean((predicted - reported) ** 2)
+        expected = (mean_square**0.5, 1 - mean_square / reported.var())
+        assert_same_rows(set(pick(result, "model_rmse model_r2")), [expected])
+
+
+@pytest.mark.parametrize(("folder", "max_steps"), [("data_dir", MAX_SOLVER_STEPS), ("awkward_dir", 1000)])
+def test_mllib_converges_to_the_exact_line(spark, request, tmp_path, folder, max_steps):
+    observations = read_table(spark, request.getfixturevalue(folder), "observations").where(is_complete())
+    scored = score_with_estimator(observations, str(tmp_path), trend_estimator(max_steps=max_steps))
+    assert_scored_by_own_training_rows(scored.toArrow().to_pylist(), "obs_id", tolerance=1e-6)
 
 
 def test_stream_retrain_on_drift(result, tables):
@@ -243,7 +269,8 @@ def test_approx_error_quantiles(result, tables):
 
 
 def test_approx_frequent_entities(result, tables):
-    counts = dict(tuples(run_sql("SELECT entity, count(*) FROM observations WHERE entity IS NOT NULL GROUP BY 1", tables)))
+    statement = "SELECT entity, count(*) FROM observations WHERE entity IS NOT NULL GROUP BY entity"
+    counts = dict(tuples(run_sql(statement, tables)))
     total, listed = sum(counts.values()), dict(pick(result, "entity row_estimate"))
     assert {entity for entity, count in counts.items() if count >= 0.01 * total} <= set(listed)
     assert all(counts[entity] >= 0.005 * total for entity in listed)
