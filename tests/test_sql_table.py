@@ -7,8 +7,9 @@ from pyspark.sql.readwriter import DataFrameWriter
 from tests.support import assert_same_rows, at, payload
 from tollcast.jobs.scoring import score_batches
 from tollcast.schemas import OBSERVATIONS, REFUSED_MESSAGES, REFUSED_OBSERVATIONS, SCORED_REPORT
+from tollcast.sources.database import Database, embedded_database, session_database
 from tollcast.sources.results import has_metrics, open_results, read_predictions
-from tollcast.sources.sql_table import SqlTable, embedded_database, session_database
+from tollcast.sources.sql_table import SqlTable
 from tollcast.sources.store import AppendTable
 from tollcast.sources.topic import FolderTopic
 from tollcast.streaming.consumer import score_topic
@@ -18,13 +19,13 @@ ROW = ("Aland", "ALA", 2000, 5, 5.25, 1.5, 0.25)
 
 
 @pytest.fixture(scope="module")
-def url(spark, tmp_path_factory) -> str:
+def database(spark, tmp_path_factory) -> Database:
     return embedded_database(spark, str(tmp_path_factory.mktemp("database")))
 
 
 @pytest.fixture
-def table(spark, url, request) -> SqlTable:
-    created = SqlTable(spark, url, request.function.__name__)
+def table(database, request) -> SqlTable:
+    created = SqlTable(database, request.function.__name__)
     created.create()
     return created
 
@@ -63,15 +64,15 @@ def test_a_refused_load_stores_nothing_and_can_be_repeated(frame, table):
     assert table.append(frame([ROW], SCORED_REPORT), "load")
 
 
-def test_a_table_without_metric_columns_gets_the_fallback(spark, frame, url, tmp_path):
-    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
-    connection.createStatement().execute(
-        'CREATE TABLE older (id INTEGER GENERATED ALWAYS AS IDENTITY, entity VARCHAR(100) NOT NULL, "YEAR" INTEGER, '
-        "code VARCHAR(10) NOT NULL, reported_deaths INTEGER, predicted_deaths DOUBLE, "
-        "created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP)"
-    )
-    connection.close()
-    older, quarantine = open_results(spark, url, "older"), AppendTable(spark, str(tmp_path), REFUSED_OBSERVATIONS)
+def test_a_table_without_metric_columns_gets_the_fallback(spark, frame, database, tmp_path):
+    with database.transaction() as sql:
+        sql.execute(
+            'CREATE TABLE older (id INTEGER GENERATED ALWAYS AS IDENTITY, entity VARCHAR(100), "YEAR" INTEGER, '
+            "code VARCHAR(10) NOT NULL, reported_deaths INTEGER, predicted_deaths DOUBLE, "
+            "created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP)"
+        )
+    older = open_results(spark, database.url, "older")
+    quarantine = AppendTable(spark, str(tmp_path), REFUSED_OBSERVATIONS)
     observations = [(1, 0, "Aland", "ALA", 2000, 100, at()), (2, 0, "Aland", None, 2001, 100, at())]
 
     score_batches(frame(observations, OBSERVATIONS), older, quarantine, "load")
@@ -91,13 +92,21 @@ def test_the_consumer_streams_into_the_database(spark, frame, table, tmp_path):
     assert_same_rows(stored, [(year, 7.0, 0.0) for year in range(1900, 2000)])
 
 
-def test_connection_settings_come_from_the_session(spark, set_conf):
-    # The address and the user are made up for the test.
-    set_conf("spark.tollcast.jdbc.url", "jdbc:postgresql://db.example/reports")
-    set_conf("spark.tollcast.jdbc.user", "analyst")
-    assert session_database(spark) == ("jdbc:postgresql://db.example/reports", {"user": "analyst"})
+def test_connection_settings_come_from_the_session(spark, database, table, set_conf):
+    assert session_database(spark) is None
+    set_conf("spark.tollcast.jdbc.url", database.url)
+    set_conf("spark.tollcast.jdbc.driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    configured = session_database(spark)
+    assert configured.properties == {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    assert SqlTable(configured, table.name).read().isEmpty()
 
 
-def test_a_table_name_cannot_carry_sql(spark, url):
+def test_a_cluster_is_never_given_the_embedded_database(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="that all executors can reach"):
+        embedded_database(spark, str(tmp_path))
+
+
+def test_a_table_name_cannot_carry_sql(database):
     with pytest.raises(ValueError, match="not a plain SQL table name"):
-        SqlTable(spark, url, "predictions; DROP TABLE predictions")
+        SqlTable(database, "predictions; DROP TABLE predictions")

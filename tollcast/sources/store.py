@@ -127,12 +127,14 @@ class KeyedTable(_FolderTable):
         return wrote
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        names = self._writes_in_use()
-        if len(names) <= 1:
-            return self._scan(names)
-        writes = (self._scan([name]).withColumn("write_no", F.lit(number)) for number, name in enumerate(names))
-        return latest(reduce(DataFrame.union, writes), self.keys, ["write_no"]).select(self.columns)
+        """The current row of every key. While the later writes are small, the large first one is not shuffled."""
+        first, *later = [self._scan([name]) for name in self._writes_in_use()] or [self._scan([])]
+        if not later:
+            return first
+        numbered = (rows.withColumn("write_no", F.lit(number)) for number, rows in enumerate(later))
+        changed = latest(reduce(DataFrame.union, numbered), self.keys, ["write_no"]).select(self.columns)
+        same_key = [first[key].eqNullSafe(changed[key]) for key in self.keys]
+        return first.join(changed, same_key, "left_anti").union(changed)
 
     def _writes_in_use(self) -> list[str]:
         folded = self._numbers("folded=")[-1:]

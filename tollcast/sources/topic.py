@@ -17,6 +17,7 @@ from tollcast.sources.store import AppendTable
 SETTINGS_PREFIX = "spark.tollcast.topic."
 
 _OFFSET_BITS = 47
+_MICRO_BATCH_MESSAGES_PER_CORE = 2_000_000
 
 
 class Topic(Protocol):
@@ -73,11 +74,13 @@ class KafkaTopic:
         self._spark = spark
         shared = {"kafka.bootstrap.servers": servers, "includeHeaders": "true", **(options or {})}
         self.writer_options = {"topic": name, **shared}
+        cores = spark.sparkContext.defaultParallelism
         self.reader_options = {
             "subscribe": name,
             "startingOffsets": "earliest",
             # Splits a busy partition's offsets over several tasks.
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _MICRO_BATCH_MESSAGES_PER_CORE),
             **shared,
         }
 

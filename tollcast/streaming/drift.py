@@ -1,8 +1,8 @@
 """Scoring with a standing model that is replaced when its error on new reports drifts upward."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ _SCORED = (
 )
 _CHECKS = (
     "micro_batch bigint, checked_rows bigint, checked_rmse double, allowed_rmse double, retrained boolean, "
-    f"standing struct<version int, baseline_rmse double, line {LINE}>"
+    "standing struct<version int, baseline_rmse double, mean_year double, mean_deaths double, slope double>"
 )
 
 
@@ -33,11 +33,25 @@ class DriftPolicy:
     min_rows: int = 100
 
 
+@dataclass(frozen=True)
+class StandingModel:
+    """A trend line in use. Its baseline is the lowest RMSE that it has shown, at first on its own test rows."""
+
+    version: int
+    baseline_rmse: float
+    mean_year: float
+    mean_deaths: float
+    slope: float
+
+    @property
+    def line(self) -> Column:
+        return F.struct(F.lit(self.mean_year), F.lit(self.mean_deaths), F.lit(self.slope))
+
+
 class DriftingScorer:
     """Scores observations into `scored`, and logs each check, with the model that stands after it, in `checks`.
 
-    Rows are always scored before they are learned from, so their error is a true out-of-sample error. A
-    model's baseline is the lowest RMSE that it has shown, starting with that on its own test rows. When a
+    Rows are always scored before they are learned from, so their error is a true out-of-sample error. When a
     check exceeds what the policy allows, a new model is trained on the rows just checked and scores from the
     next micro-batch on. Until the first model stands, rows get the fallback prediction.
     """
@@ -48,39 +62,43 @@ class DriftingScorer:
         self._policy = policy or DriftPolicy()
 
     def start(self, observations: DataFrame, progress: Progress) -> StreamingQuery:
+        """Score the complete rows of a stream of observations, resuming with the model that stood last."""
         return for_each_batch(observations.where(is_complete()), progress, self._score)
 
     def _score(self, rows: DataFrame, batch: MicroBatch) -> None:
-        last_check = self._last_check_before(batch)
-        model = last_check.standing if last_check else None
-        marks = {"micro_batch": F.lit(batch.number), "model_version": F.lit(model and model.version).cast("int")}
-        self.scored.append(trend.predict(rows.withColumns({**marks, "line": _line_of(model)})), batch.load)
-
-        unchecked = range(last_check.micro_batch + 1 if last_check else 0, batch.number + 1)
-        recent = self.scored.read([replace(batch, number=number).load for number in unchecked])
-        row_count, rmse = recent.agg(F.count("*"), root_mean_square(absolute_error())).first()
+        first_unchecked, model = self._state_before(batch)
+        version, line = (F.lit(model.version), model.line) if model else (F.lit(None), F.lit(None))
+        marks = {"micro_batch": F.lit(batch.number), "model_version": version.cast("int"), "line": line.cast(LINE)}
+        self.scored.append(trend.predict(rows.withColumns(marks)), batch.load)
+
+        unchecked = [replace(batch, number=number).load for number in range(first_unchecked, batch.number + 1)]
+        self._check(self.scored.read(unchecked), model, batch)
+
+    def _check(self, recent: DataFrame, model: StandingModel | None, batch: MicroBatch) -> None:
+        model_error = F.when(~F.col("is_fallback"), absolute_error())
+        row_count, rmse = recent.agg(F.count("*"), root_mean_square(model_error)).first()
         if row_count < self._policy.min_rows:
             return
 
-        allowed = model and self._policy.tolerance * model.baseline_rmse
-        successor = _trained_on(recent, model) if model is None or rmse > allowed else None
+        allowed = self._policy.tolerance * model.baseline_rmse if model else None
+        successor = _successor(model, recent) if model is None or rmse > allowed else None
         if successor or model:
-            standing = successor or {**model.asDict(recursive=True), "baseline_rmse": min(model.baseline_rmse, rmse)}
-            check = (batch.number, row_count, model and rmse, allowed, successor is not None, standing)
-            self.checks.append(literal_frame(rows.sparkSession, [check], self.checks.schema), batch.load)
+            standing = successor or replace(model, baseline_rmse=min(model.baseline_rmse, rmse))
+            check = (batch.number, row_count, rmse, allowed, successor is not None, asdict(standing))
+            self.checks.append(literal_frame(recent.sparkSession, [check], self.checks.schema), batch.load)
 
-    def _last_check_before(self, batch: MicroBatch) -> Row | None:
-        earlier = [load for load in self.checks.loads() if replace(batch, number=0).load <= load < batch.load]
-        return self.checks.read(earlier[-1:]).first()
+    def _state_before(self, batch: MicroBatch) -> tuple[int, StandingModel | None]:
+        """The first micro-batch that no check has covered, and the model. A replay ignores its own earlier check."""
+        earlier = [load for load in self.checks.loads() if load.startswith(batch.stream_id) and load < batch.load]
+        if not earlier:
+            return 0, None
+        check = self.checks.read(earlier[-1:]).first()
+        return check.micro_batch + 1, StandingModel(**check.standing.asDict())
 
 
-def _trained_on(reports: DataFrame, predecessor: Row | None) -> dict | None:
+def _successor(model: StandingModel | None, reports: DataFrame) -> StandingModel | None:
+    """The next version, trained on `reports`; None if they lack training or test rows."""
     fitted = trend.train_and_test(reports, trains_by_key()).first()
     if fitted.rmse is None:
         return None
-    version = predecessor.version + 1 if predecessor else 1
-    return {"version": version, "baseline_rmse": fitted.rmse, "line": fitted.line.asDict()}
-
-
-def _line_of(model: Row | None) -> Column:
-    return (F.struct(*map(F.lit, model.line)) if model else F.lit(None)).cast(LINE)
+    return StandingModel(model.version + 1 if model else 1, fitted.rmse, **fitted.line.asDict())
