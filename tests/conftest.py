@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import AS_IF_HUGE
 from tollcast.session import build_session, literal_frame
 
 
@@ -65,7 +66,5 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(set_conf: Callable[[str, object], None]) -> None:
-    """Sends small inputs down the paths meant for large ones: no broadcasts, salted keys and several slices."""
-    set_conf("spark.tollcast.lookup.broadcastBytes", -1)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for key, value in AS_IF_HUGE.items():
+        set_conf(key, value)

@@ -16,6 +16,13 @@ from tollcast.sources.tables import TABLE_SCHEMAS
 START = datetime(2024, 3, 4)
 HEADER = "Entity,Code,Year,Reported cholera deaths"
 
+# Sends small inputs down the paths meant for large ones: no broadcasts, salted keys and several slices.
+AS_IF_HUGE = {
+    "spark.tollcast.lookup.broadcastBytes": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(seconds: float = 0, days: int = 0) -> datetime:
     """A moment counted from Monday, 4 March 2024."""

@@ -30,8 +30,10 @@ def test_each_stage_feeds_the_next(spark, run, read, tmp_path):
     run("consume --topic @topic --results @results --quarantine @quarantine --progress @progress")
     assert_same_rows(read("quarantine").select("reason", "headers.file_name"), [("bad_year", "deaths.csv")])
 
-    run("watch --topic @topic --output @health --progress @watched")
+    run("watch health --topic @topic --output @health --progress @watched")
     assert_same_rows(read("health").select("message_count", "malformed_count", "late_count"), [(121, 0, 0)])
+    run("follow board --results @results --output @board --progress @followed")
+    assert_same_rows(read("board").select("entity", "total_deaths"), [(name, 200) for name in "ABCDEF"])
 
     run("report --results @results --output @opening")
     assert_same_rows(read("opening/cards"), [(1000, 100.0, "A", 200, 5, "1,000", "100.0%", 0)])

@@ -1,22 +1,37 @@
 """Every query that has an SQL statement returns what the statement returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql
 from tollcast.plans.catalogue import QUERIES
 from tollcast.plans.statements import queries_with_sql
 
+SETTINGS_OF_TABLES = {"data_dir": {}, "awkward_dir": AS_IF_HUGE, "empty_dir": {}}
 
-@pytest.mark.parametrize("query", queries_with_sql())
-def test_on_sample_tables(spark, data_dir, query):
-    assert_matches_sql(QUERIES[query](spark, data_dir), query, data_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the selected comparisons side by side, because a small query alone leaves most cores idle."""
 
-@pytest.mark.parametrize("query", queries_with_sql())
-def test_on_awkward_tables_along_the_large_scale_paths(spark, awkward_dir, as_if_huge, query):
-    assert_matches_sql(QUERIES[query](spark, awkward_dir), query, awkward_dir)
+    def compare(query: str, folder: str, settings: dict[str, str]) -> None:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(QUERIES[query](session, folder), query, folder)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (query, tables): pool.submit(compare, query, request.getfixturevalue(tables), SETTINGS_OF_TABLES[tables])
+        for query, tables in ((test["query"], test["tables"]) for test in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", queries_with_sql())
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(QUERIES[query](spark, empty_dir), query, empty_dir)
+@pytest.mark.parametrize("tables", SETTINGS_OF_TABLES)
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -14,12 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, payload, run_sql, tuples
 from tollcast.models import trend
-from tollcast.schemas import OBSERVATIONS, REFUSED_MESSAGES, REPORT, REPORT_COLUMNS, REPORT_KEY, TOPIC_MESSAGES
+from tollcast.schemas import OBSERVATIONS, REFUSED_MESSAGES, REPORT, REPORT_COLUMNS, TOPIC_MESSAGES
 from tollcast.sources.results import ParquetResults
-from tollcast.sources.store import AppendTable, KeyedTable, SnapshotTable
+from tollcast.sources.store import AppendTable, SnapshotTable
 from tollcast.sources.tables import TABLE_SCHEMAS, read_table
 from tollcast.sources.topic import FolderTopic
-from tollcast.streaming import consumer, monitoring, producer, views
+from tollcast.streaming import consumer, live, monitoring, producer, views
 from tollcast.streaming.drift import DriftingScorer, DriftPolicy
 from tollcast.streaming.runner import Progress
 
@@ -76,46 +76,20 @@ def path(tmp_path: Path) -> Callable[[str], str]:
 
 
 @pytest.mark.parametrize(
-    ("query", "source", "job", "kind", "layout"),
+    ("query", "source", "table"),
     [
-        ("stream_drop_resends", "observations", views.drop_resends, AppendTable, [REPORT]),
-        ("stream_yearly_trend", "stored_predictions", views.keep_yearly_totals, SnapshotTable, [views.YEARLY_TOTALS]),
-        ("stream_top_entities", "stored_predictions", views.keep_board, SnapshotTable, [views.BOARD]),
-        (
-            "stream_cumulative_trends",
-            "observations",
-            views.keep_entity_lines,
-            KeyedTable,
-            [views.RUNNING_LINES, ["entity"]],
-        ),
-        (
-            "stream_latest_observations",
-            "topic_messages",
-            views.keep_newest_reports,
-            KeyedTable,
-            [views.NEWEST_REPORTS, REPORT_KEY],
-        ),
-        (
-            "stream_ingest_health",
-            "topic_messages",
-            monitoring.keep_hourly_health,
-            KeyedTable,
-            [monitoring.HOURLY_HEALTH, ["hour_start"]],
-        ),
-        (
-            "stream_producer_runs",
-            "topic_messages",
-            monitoring.keep_producer_runs,
-            SnapshotTable,
-            [monitoring.PRODUCER_RUNS],
-        ),
+        ("stream_drop_resends", "observations", live.DISTINCT_REPORTS),
+        ("stream_cumulative_trends", "observations", live.RUNNING_LINES),
+        ("stream_yearly_trend", "stored_predictions", live.YEARLY_TOTALS),
+        ("stream_top_entities", "stored_predictions", live.BOARD),
+        ("stream_latest_observations", "topic_messages", live.NEWEST_REPORTS),
+        ("stream_ingest_health", "topic_messages", live.HOURLY_HEALTH),
+        ("stream_producer_runs", "topic_messages", live.PRODUCER_RUNS),
     ],
 )
-def test_a_live_table_ends_up_as_if_computed_at_once(
-    spark, path, deliver_table, awkward_dir, query, source, job, kind, layout
-):
-    deliver_table(source, lambda rows, progress: job(rows, kind(spark, path("table"), *layout), progress))
-    assert_matches_sql(kind(spark, path("table"), *layout).read(), query, awkward_dir)
+def test_a_live_table_ends_up_as_if_computed_at_once(spark, path, deliver_table, awkward_dir, query, source, table):
+    deliver_table(source, lambda rows, progress: table.start(rows, path("table"), progress))
+    assert_matches_sql(table.read(spark, path("table")), query, awkward_dir)
 
 
 def test_each_file_is_published_once(spark, path, deliver_table, awkward_dir):

@@ -16,20 +16,25 @@ from tollcast.plans.catalogue import QUERIES
 from tollcast.session import build_session, literal_frame
 from tollcast.sources.csv_export import CsvExports
 from tollcast.sources.landing import LandingZone, read_uploads
-from tollcast.sources.results import ResultTable, open_results, read_predictions
-from tollcast.sources.store import AppendTable, KeyedTable, SnapshotTable
+from tollcast.sources.results import ParquetResults, ResultTable, open_results, read_predictions
+from tollcast.sources.store import AppendTable, SnapshotTable
 from tollcast.sources.topic import open_topic
-from tollcast.streaming import consumer, monitoring
+from tollcast.streaming import consumer, live
 from tollcast.streaming.runner import Progress
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _SHOWN_ROWS = 100
 
+_TOPIC_VIEWS = {"health": live.HOURLY_HEALTH, "runs": live.PRODUCER_RUNS, "newest": live.NEWEST_REPORTS}
+_RESULT_VIEWS = {"totals": live.YEARLY_TOTALS, "board": live.BOARD}
+
 _OPTIONS = {
     "files": {"nargs": "+", "help": "files, folders or patterns"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a query that `tollcast list` shows"},
     "data_dir": {"help": "the folder that holds the input tables as <table>.parquet"},
+    "topic_view": {"choices": _TOPIC_VIEWS, "help": "hourly health, the producer's runs, or the newest reports"},
+    "result_view": {"choices": _RESULT_VIEWS, "help": "the yearly totals, or the ten worst-hit entities"},
     "--landing": {"required": True, "help": "the root of the landing zone"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder that stands in for a topic"},
     "--results": {"required": True, "help": "the result table: a Parquet folder or a jdbc: URL"},
@@ -73,11 +78,13 @@ def consume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a table of the topic's hourly volume and of its unreadable and late messages."""
-    table = KeyedTable(spark, options.output, monitoring.HOURLY_HEALTH, ["hour_start"])
-    messages, progress = open_topic(spark, options.topic).stream(), Progress(options.progress, options.interval)
-    monitoring.keep_hourly_health(messages, table, progress).awaitTermination()
-    _show(table.read().orderBy("hour_start", ascending=False))
+    """Keep a live table current from the topic."""
+    _keep_current(_TOPIC_VIEWS[options.topic_view], open_topic(spark, options.topic).stream(), options)
+
+
+def follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a live table current as scored rows are appended to a Parquet result table."""
+    _keep_current(_RESULT_VIEWS[options.result_view], ParquetResults(spark, options.results).stream(), options)
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,7 +147,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     land: ("files", "--landing", "--day"),
     publish: ("--landing", "--topic", "--days", "--load"),
     consume: ("--topic", *_RESULTS, "--quarantine", *_STREAM),
-    watch: ("--topic", "--output", *_STREAM),
+    watch: ("topic_view", "--topic", "--output", *_STREAM),
+    follow: ("result_view", "--results", "--output", *_STREAM),
     backfill: ("--observations", *_RESULTS, "--quarantine", "--load"),
     report: (*_RESULTS, "--output", *_FILTER),
     export: (*_RESULTS, "--output", *_FILTER),
@@ -180,6 +188,11 @@ def _results(spark: SparkSession, options: argparse.Namespace) -> ResultTable:
     return open_results(spark, options.results, options.table)
 
 
+def _keep_current(table: live.LiveTable, stream: DataFrame, options: argparse.Namespace) -> None:
+    table.start(stream, options.output, Progress(options.progress, options.interval)).awaitTermination()
+    _show(table.read(stream.sparkSession, options.output))
+
+
 def _load(options: argparse.Namespace) -> str:
     return options.load or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 

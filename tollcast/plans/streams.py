@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tollcast.models import trend
 from tollcast.operators.lookup import Lookup
-from tollcast.schemas import REFUSED_MESSAGES, REPORT, REPORT_COLUMNS, REPORT_KEY
+from tollcast.schemas import REFUSED_MESSAGES, REPORT_COLUMNS
 from tollcast.session import run_folder
 from tollcast.sources.results import ParquetResults
-from tollcast.sources.store import AppendTable, KeyedTable, SnapshotTable
+from tollcast.sources.store import AppendTable, SnapshotTable
 from tollcast.sources.tables import read_table, stream_table
 from tollcast.sources.topic import FolderTopic
-from tollcast.streaming import consumer, monitoring, producer, views
+from tollcast.streaming import consumer, live, producer
 from tollcast.streaming.drift import DriftingScorer
 from tollcast.streaming.replay import recovery_drill, replay
 from tollcast.streaming.runner import Progress
@@ -75,58 +75,43 @@ def stream_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct report once, however often and however late it was re-sent."""
-    folder, progress = _workplace(spark, "distinct-reports")
-    table = AppendTable(spark, f"{folder}/table", REPORT)
-    views.drop_resends(_observations(spark, data_dir), table, progress).awaitTermination()
-    return table.read()
+    return _once_drained(live.DISTINCT_REPORTS, _observations(spark, data_dir))
 
 
 def stream_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest report on each entity and year, kept current straight from the topic."""
-    folder, progress = _workplace(spark, "newest-reports")
-    table = KeyedTable(spark, f"{folder}/table", views.NEWEST_REPORTS, REPORT_KEY)
-    views.keep_newest_reports(_topic(spark, data_dir), table, progress).awaitTermination()
-    return table.read()
+    return _once_drained(live.NEWEST_REPORTS, _topic(spark, data_dir))
 
 
 def stream_cumulative_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's trend line, updated with every micro-batch so that it learns from all rows seen."""
-    folder, progress = _workplace(spark, "running-lines")
-    table = KeyedTable(spark, f"{folder}/table", views.RUNNING_LINES, ["entity"])
-    views.keep_entity_lines(_observations(spark, data_dir), table, progress).awaitTermination()
-    return table.read()
+    return _once_drained(live.RUNNING_LINES, _observations(spark, data_dir))
 
 
 def stream_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's yearly totals, kept current as scored rows are appended."""
-    folder, progress = _workplace(spark, "yearly-totals")
-    table = SnapshotTable(spark, f"{folder}/table", views.YEARLY_TOTALS)
-    views.keep_yearly_totals(stream_table(spark, data_dir, "stored_predictions"), table, progress).awaitTermination()
-    return table.read()
+    return _once_drained(live.YEARLY_TOTALS, stream_table(spark, data_dir, "stored_predictions"))
 
 
 def stream_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of the ten worst-hit entities, with their shares and prediction accuracy."""
-    folder, progress = _workplace(spark, "board")
-    table = SnapshotTable(spark, f"{folder}/table", views.BOARD)
-    views.keep_board(stream_table(spark, data_dir, "stored_predictions"), table, progress).awaitTermination()
-    return table.read()
+    return _once_drained(live.BOARD, stream_table(spark, data_dir, "stored_predictions"))
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic hour by hour: volume, and unreadable, unstamped, late and early messages."""
-    folder, progress = _workplace(spark, "hourly-health")
-    table = KeyedTable(spark, f"{folder}/table", monitoring.HOURLY_HEALTH, ["hour_start"])
-    monitoring.keep_hourly_health(_topic(spark, data_dir), table, progress).awaitTermination()
-    return table.read()
+    return _once_drained(live.HOURLY_HEALTH, _topic(spark, data_dir))
 
 
 def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the producer ran and how much it sent, as told by the pauses on each partition."""
-    folder, progress = _workplace(spark, "producer-runs")
-    table = SnapshotTable(spark, f"{folder}/table", monitoring.PRODUCER_RUNS)
-    monitoring.keep_producer_runs(_topic(spark, data_dir), table, progress).awaitTermination()
-    return table.read()
+    return _once_drained(live.PRODUCER_RUNS, _topic(spark, data_dir))
+
+
+def _once_drained(table: live.LiveTable, stream: DataFrame) -> DataFrame:
+    folder, progress = _workplace(stream.sparkSession, "live-table")
+    table.start(stream, f"{folder}/table", progress).awaitTermination()
+    return table.read(stream.sparkSession, f"{folder}/table")
 
 
 def _workplace(spark: SparkSession, purpose: str) -> tuple[str, Progress]:

@@ -33,10 +33,12 @@ class CsvExports(SnapshotTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, EXPORTED_ROWS)
 
+    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
+        # The `id` is not exported. Sorting by it spreads one much-repeated report over several tasks.
+        return super().replace(rows.orderBy("selection_id", "entity", "year", "id"), version)
+
     def _write(self, rows: DataFrame, path: str) -> None:
-        # The last two sort columns let range partitioning split one much-repeated report over several tasks.
-        ordered = rows.orderBy("selection_id", "entity", "year", "created_at", "predicted_deaths")
-        ordered.write.partitionBy("selection_id").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+        rows.write.partitionBy("selection_id").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         # With a null marker that no cell holds, an empty cell reads as null and a quoted empty cell as "".

@@ -35,7 +35,8 @@ _TEXTS = f"{_FILE}, start bigint, header string, text binary, records_before big
 def read_uploads(spark: SparkSession, paths: Sequence[str], day: date | None = None) -> DataFrame:
     """The files at `paths` as uploads of the given day, or of this moment. Their bytes are kept as they are.
 
-    Of files with the same name, the one modified last counts as uploaded last.
+    Of files with the same name, the one modified last counts as uploaded last. Spark passes over empty files
+    and those whose names start with `_` or `.`.
     """
     uploaded_at = utc_now() if day is None else F.lit(day).cast("timestamp_ntz")
     return spark.read.load(list(paths), "binaryFile").select(
