@@ -31,6 +31,7 @@ def largest_share(rows) -> float:
 
 def test_a_key_is_hot_by_its_share_of_the_rows(skewed):
     assert_same_rows(hot_keys(skewed, ["key"]), [(0, 6)])
+    assert_same_rows(hot_keys(skewed.groupBy("key").count(), ["key"], weight="count"), [(0, 6)])
     assert hot_keys(skewed, ["id"]).isEmpty()
     assert hot_keys(skewed.where("id < 0"), ["key"]).isEmpty()
 

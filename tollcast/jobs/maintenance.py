@@ -69,11 +69,13 @@ def rescore_fallbacks(predictions: DataFrame, target: SnapshotTable) -> None:
 
     `predictions` may be the target's own rows. Those that are marked as rescored stay as they are.
     """
-    done = F.col("rescored") if "rescored" in predictions.columns else F.lit(False)
-    due = ~done & F.isnull("model_rmse") & F.isnotnull("line")
-    predicted = F.when(due, prediction(F.col("line"), F.col("year"))).otherwise(F.col("predicted_deaths"))
-    matched = Lookup(materialize(entity_lines(predictions)), ["entity"]).join(predictions)
-    target.replace(matched.withColumns({"predicted_deaths": predicted, "rescored": done | due}))
+    marked = predictions if "rescored" in predictions.columns else predictions.withColumn("rescored", F.lit(False))
+    is_due = F.isnull("model_rmse") & ~F.col("rescored")
+    # Only the fallback rows are joined, so the others are copied without a shuffle however many lines there are.
+    due = Lookup(materialize(entity_lines(predictions)), ["entity"]).join(marked.where(is_due))
+    predicted = F.coalesce(prediction(F.col("line"), F.col("year")), "predicted_deaths")
+    updated = due.withColumns({"predicted_deaths": predicted, "rescored": F.isnotnull("line")})
+    target.replace(marked.where(~is_due).unionByName(updated.drop("line")))
 
 
 class WeeklyTotals:

@@ -104,10 +104,14 @@ def train_and_score(reports: DataFrame, is_train: Column, by: Sequence[str] = ()
 
     A group that lacks training or test rows cannot be modelled; it gets the fallback and null metrics.
     """
-    models = (
-        train_and_test(reports, is_train, by)
-        .where((F.col("train_rows") > 0) & (F.col("test_rows") > 0))
-        .select(*by, F.struct("line", F.col("rmse").alias("model_rmse"), F.col("r2").alias("model_r2")).alias("model"))
+    model = F.struct("line", F.col("rmse").alias("model_rmse"), F.col("r2").alias("model_r2"))
+    models = train_and_test(reports, is_train, by).select(
+        *by,
+        F.when(F.isnotnull("rmse"), model).alias("model"),
+        (F.col("train_rows") + F.col("test_rows")).alias("group_rows"),
     )
-    matched = Lookup(materialize(models), by).join(reports) if by else reports.withColumn("model", models.scalar())
+    if by:
+        matched = Lookup(materialize(models), by, counted_in="group_rows").join(reports)
+    else:
+        matched = reports.withColumn("model", models.select("model").scalar())
     return predict(matched.select(*reports.columns, "model.*"))

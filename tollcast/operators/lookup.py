@@ -15,15 +15,16 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _SHARES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than a fair share of the rows, with the number of `ways` to split each.
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The keys that hold more than a fair share of the rows, or of their `weight`, and the `ways` to split each.
 
     There are four shares per shuffle partition, and hence fewer hot keys than that however many rows there
     are. The result is therefore always small enough to broadcast.
     """
     shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.ceil(shares * F.col("count") / rows.groupBy().count().scalar()).alias("ways")
-    return materialize(rows.groupBy(*keys).count().select(*keys, ways).where(F.col("ways") > 1))
+    sizes = rows.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("size"))
+    ways = F.ceil(shares * F.col("size") / sizes.agg(F.sum("size")).scalar())
+    return materialize(sizes.select(*keys, ways.alias("ways")).where(F.col("ways") > 1))
 
 
 class Lookup:
@@ -32,11 +33,15 @@ class Lookup:
     While it is small it is broadcast, and the rows are not shuffled at all. Beyond that it is joined by
     shuffle, with each hot key salted over as many tasks as its rows need. The table is read once here and
     once per join, so pass a stored or materialized one.
+
+    Finding the hot keys takes a pass over the rows. A table that was aggregated from those very rows saves
+    that pass by naming its column of row counts in `counted_in`.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], counted_in: str | None = None):
         self._table = table
         self._keys = list(keys)
+        self._counted_in = counted_in
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
         size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         self._fits_broadcast = size <= limit
@@ -46,7 +51,7 @@ class Lookup:
         if self._fits_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
 
-        hot = F.broadcast(hot_keys(rows, self._keys))
+        hot = F.broadcast(hot_keys(self._table if self._counted_in else rows, self._keys, self._counted_in))
         ways = F.coalesce("ways", F.lit(1))
         # Salting by input partition also separates exact copies, and gives a retried task the same salts.
         salted = (
