@@ -69,9 +69,10 @@ def assert_matches_sql(result: DataFrame, query: str, data_dir: str, tolerance:
 
 
 def _sort_key(row: tuple) -> tuple:
+    """Floats are compared rounded first, so that rounding errors do not decide which rows are paired."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    rounded = [float(f"{value:.6g}") for value in row if isinstance(value, float)]
-    return exact, [(True, 0.0) if math.isnan(value) else (False, value) for value in rounded]
+    floats = [(True, 0.0) if math.isnan(value) else (False, value) for value in row if isinstance(value, float)]
+    return exact, [(is_nan, float(f"{value:.6g}")) for is_nan, value in floats], floats
 
 
 def _same(a, b, tolerance: float) -> bool:

@@ -4,7 +4,7 @@ import json
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
@@ -42,7 +42,7 @@ def grouped(rows: list[dict], key: str) -> dict:
 
 
 def is_recent(moment: datetime) -> bool:
-    return timedelta(0) <= datetime.now(UTC).replace(tzinfo=None) - moment < timedelta(minutes=30)
+    return timedelta(0) <= datetime.now(timezone.utc).replace(tzinfo=None) - moment < timedelta(minutes=30)
 
 
 def current_series(tables: str) -> dict[str, dict[int, int]]:
@@ -156,8 +156,8 @@ def test_stream_retrain_on_drift(result, tables):
     for _, batch in sorted(grouped(result, "micro_batch").items()):
         check = batch[0]
         assert {row["model_version"] for row in batch} == {version}
-        if check["checked_rmse"] is not None:
-            assert check["retrained"] == (check["checked_rmse"] > check["allowed_rmse"])
+        if check["checked_mae"] is not None:
+            assert check["retrained"] == (check["checked_mae"] > check["allowed_mae"])
         if check["retrained"]:
             version = (version or 0) + 1
     assert version or not result

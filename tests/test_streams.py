@@ -147,15 +147,17 @@ def test_a_late_message_joins_two_producer_runs(spark, path, deliver):
     assert_same_rows(table.read(), [(0, at(0), at(120), 3, 0, 2)])
 
 
-def test_the_standing_model_is_replaced_only_when_its_error_drifts(spark, path, deliver):
-    levels, noise = [100, 100, 500, 500], random.Random(1)
-    deliveries = [
-        [
-            (1000 * batch + area, batch, f"Area {area}", None, 1950 + area % 60, level + noise.randint(-9, 9), at())
-            for area in range(300)
-        ]
-        for batch, level in enumerate(levels)
+def noisy_reports(batch: int, level: int) -> list[tuple]:
+    noise = random.Random(batch)
+    return [
+        (1000 * batch + area, batch, f"Area {area}", None, 1950 + area % 60, level + noise.randint(-9, 9), at())
+        for area in range(300)
     ]
+
+
+def test_the_standing_model_is_replaced_for_a_lasting_shift_but_not_for_one_outbreak(spark, path, deliver):
+    deliveries = [noisy_reports(batch, level) for batch, level in enumerate([100, 100, 500, 500])]
+    deliveries[1][0] = (1000, 1, "Outbreak", None, 2000, 400, at())
     scorer = DriftingScorer(spark, path("drift"), DriftPolicy(tolerance=1.5))
     deliver(deliveries, OBSERVATIONS, scorer.start)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollcast import schemas
 from tollcast.jobs import daily_run, dashboard, maintenance, producer, scoring
-from tollcast.operators.results import opening_selection
+from tollcast.operators.results import opening_selection, with_zero_metrics
 from tollcast.operators.selections import Selection
 from tollcast.plans.catalogue import QUERIES
 from tollcast.session import build_session, literal_frame
@@ -84,7 +84,10 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a live table current as scored rows are appended to a Parquet result table."""
-    _keep_current(_RESULT_VIEWS[options.result_view], ParquetResults(spark, options.results).stream(), options)
+    if options.results.startswith("jdbc:"):
+        raise SystemExit("Only a Parquet result table can be followed; use `report` for a database.")
+    predictions = with_zero_metrics(ParquetResults(spark, options.results).stream())
+    _keep_current(_RESULT_VIEWS[options.result_view], predictions, options)
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -69,7 +69,7 @@ def stream_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "drift")
     scorer = DriftingScorer(spark, folder)
     replay(read_table(spark, data_dir, "observations"), _DRIFT_CHECKS, folder, scorer.start)
-    checks = scorer.checks.read().select("micro_batch", "checked_rmse", "allowed_rmse", "retrained")
+    checks = scorer.checks.read().select("micro_batch", "checked_mae", "allowed_mae", "retrained")
     return Lookup(checks, ["micro_batch"]).join(scorer.scored.read()).fillna({"retrained": False})
 
 

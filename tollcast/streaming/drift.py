@@ -1,4 +1,7 @@
-"""Scoring with a standing model that is replaced when its error on new reports drifts upward."""
+"""Scoring with a standing model that is replaced when its error on new reports drifts upward.
+
+The error that is watched is the mean absolute error (MAE). The RMSE would raise the alarm for a single outbreak.
+"""
 
 from dataclasses import asdict, dataclass, replace
 
@@ -6,10 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tollcast.functions.accuracy import absolute_error, root_mean_square
-from tollcast.functions.regression import LINE
+from tollcast.functions.accuracy import absolute_error
+from tollcast.functions.regression import LINE, prediction
 from tollcast.functions.reports import is_complete
-from tollcast.functions.splits import trains_by_key
 from tollcast.models import trend
 from tollcast.session import literal_frame
 from tollcast.sources.store import AppendTable
@@ -20,8 +22,8 @@ _SCORED = (
     "predicted_deaths double, is_fallback boolean"
 )
 _CHECKS = (
-    "micro_batch bigint, checked_rows bigint, checked_rmse double, allowed_rmse double, retrained boolean, "
-    "standing struct<version int, baseline_rmse double, mean_year double, mean_deaths double, slope double>"
+    "micro_batch bigint, checked_rows bigint, checked_mae double, allowed_mae double, retrained boolean, "
+    "standing struct<version int, baseline_mae double, mean_year double, mean_deaths double, slope double>"
 )
 
 
@@ -35,17 +37,17 @@ class DriftPolicy:
 
 @dataclass(frozen=True)
 class StandingModel:
-    """A trend line in use. Its baseline is the lowest RMSE that it has shown, at first on its own test rows."""
+    """A trend line in use. Its baseline is the lowest MAE that it has shown, at first on its training rows."""
 
     version: int
-    baseline_rmse: float
+    baseline_mae: float
     mean_year: float
     mean_deaths: float
     slope: float
 
     @property
     def line(self) -> Column:
-        return F.struct(F.lit(self.mean_year), F.lit(self.mean_deaths), F.lit(self.slope))
+        return _literal_line(self.mean_year, self.mean_deaths, self.slope)
 
 
 class DriftingScorer:
@@ -76,16 +78,18 @@ class DriftingScorer:
 
     def _check(self, recent: DataFrame, model: StandingModel | None, batch: MicroBatch) -> None:
         model_error = F.when(~F.col("is_fallback"), absolute_error())
-        row_count, rmse = recent.agg(F.count("*"), root_mean_square(model_error)).first()
-        if row_count < self._policy.min_rows:
+        row_count, mae = recent.agg(F.count("*"), F.avg(model_error)).first()
+        if row_count < max(self._policy.min_rows, 1):
             return
 
-        allowed = self._policy.tolerance * model.baseline_rmse if model else None
-        successor = _successor(model, recent) if model is None or rmse > allowed else None
-        if successor or model:
-            standing = successor or replace(model, baseline_rmse=min(model.baseline_rmse, rmse))
-            check = (batch.number, row_count, rmse, allowed, successor is not None, asdict(standing))
-            self.checks.append(literal_frame(recent.sparkSession, [check], self.checks.schema), batch.load)
+        allowed = self._policy.tolerance * model.baseline_mae if model else None
+        retrain = model is None or mae > allowed
+        if retrain:
+            standing = _trained_on(recent, version=model.version + 1 if model else 1)
+        else:
+            standing = replace(model, baseline_mae=min(model.baseline_mae, mae))
+        check = (batch.number, row_count, mae, allowed, retrain, asdict(standing))
+        self.checks.append(literal_frame(recent.sparkSession, [check], self.checks.schema), batch.load)
 
     def _state_before(self, batch: MicroBatch) -> tuple[int, StandingModel | None]:
         """The first micro-batch that no check has covered, and the model. A replay ignores its own earlier check."""
@@ -96,9 +100,12 @@ class DriftingScorer:
         return check.micro_batch + 1, StandingModel(**check.standing.asDict())
 
 
-def _successor(model: StandingModel | None, reports: DataFrame) -> StandingModel | None:
-    """The next version, trained on `reports`; None if they lack training or test rows."""
-    fitted = trend.train_and_test(reports, trains_by_key()).first()
-    if fitted.rmse is None:
-        return None
-    return StandingModel(model.version + 1 if model else 1, fitted.rmse, **fitted.line.asDict())
+def _trained_on(reports: DataFrame, version: int) -> StandingModel:
+    """No rows are held out: a line is too simple to overfit, and every later check tests it on new rows."""
+    line = trend.fit(reports, by=()).first().line
+    miss = prediction(_literal_line(*line), F.col("year")) - F.col("reported_deaths")
+    return StandingModel(version, reports.agg(F.avg(F.abs(miss))).first()[0], *line)
+
+
+def _literal_line(mean_year: float, mean_deaths: float, slope: float) -> Column:
+    return F.struct(F.lit(mean_year), F.lit(mean_deaths), F.lit(slope)).cast(LINE)

@@ -47,7 +47,7 @@ def keep_newest_reports(messages: DataFrame, table: KeyedTable, progress: Progre
 
 
 def keep_entity_lines(observations: DataFrame, table: KeyedTable, progress: Progress) -> StreamingQuery:
-    """Keep a `RUNNING_LINES` table: each entity's trend through all its rows so far, from six sums of state."""
+    """Keep a `RUNNING_LINES` table: each entity's trend through all its rows so far, from running moments."""
     lines = trend.fit(observations.where(is_complete()), ["entity"]).select("entity", "row_count", "line.*")
     return for_each_update(lines, progress, lambda rows, batch: table.upsert(rows, batch.number))
 
