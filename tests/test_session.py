@@ -10,7 +10,8 @@ from tollcast.session import SHARED_FOLDER_SETTING, default_settings, materializ
 def test_intermediate_results_are_files_in_the_shared_folder(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     before = set(shared.glob("*/rdd-*/part-*"))
-    assert materialize(spark.range(10, numPartitions=2)).count() == 10
+    rows = materialize(spark.range(10, numPartitions=2))
+    assert rows.count() == 10
     assert len(set(shared.glob("*/rdd-*/part-*")) - before) == 2
 
 

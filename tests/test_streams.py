@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, payload, run_sql, tuples
 from tollcast.models import trend
-from tollcast.schemas import OBSERVATIONS, REFUSED_MESSAGES, REPORT, REPORT_COLUMNS, TOPIC_MESSAGES
+from tollcast.schemas import OBSERVATIONS, REFUSED_MESSAGES, REFUSED_OBSERVATIONS, REPORT, TOPIC_MESSAGES
 from tollcast.sources.results import ParquetResults
 from tollcast.sources.store import AppendTable, SnapshotTable
 from tollcast.sources.tables import TABLE_SCHEMAS, read_table
@@ -26,6 +26,14 @@ from tollcast.streaming.runner import Progress
 Start = Callable[[DataFrame, Progress], StreamingQuery]
 
 
+def noisy_reports(batch: int, level: int) -> list[tuple]:
+    noise = random.Random(batch)
+    return [
+        (1000 * batch + area, batch, f"Area {area}", None, 1950 + area % 60, level + noise.randint(-9, 9), at())
+        for area in range(300)
+    ]
+
+
 @pytest.fixture
 def crashes(monkeypatch) -> None:
     """Fails every micro-batch once: after all its writes, and before Spark records that it is done."""
@@ -139,6 +147,15 @@ def test_the_consumer_carries_no_model_over_and_falls_back_on_a_lone_message(spa
     assert_same_rows(quarantine.read(), [(50, 0, 50, at(), b"cut off {", "malformed")])
 
 
+def test_a_small_micro_batch_is_not_scattered_over_many_files(spark, frame, path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 200)
+    inbox, results = AppendTable(spark, path("inbox"), OBSERVATIONS), ParquetResults(spark, path("results"))
+    quarantine = AppendTable(spark, path("refused"), REFUSED_OBSERVATIONS)
+    inbox.append(frame(noisy_reports(batch=0, level=100) * 2, OBSERVATIONS), "load")
+    consumer.score_observations(inbox.stream(), results, quarantine, Progress(path("progress"))).awaitTermination()
+    assert (results.read().count(), len(results.read().inputFiles())) == (300, 1)
+
+
 def test_a_late_message_joins_two_producer_runs(spark, path, deliver):
     table = SnapshotTable(spark, path("runs"), monitoring.PRODUCER_RUNS)
     deliveries = [[(0, 0, 0, at(0), None), (1, 0, 1, at(120), None)], [(2, 0, 2, at(60), None)]]
@@ -147,14 +164,6 @@ def test_a_late_message_joins_two_producer_runs(spark, path, deliver):
     assert_same_rows(table.read(), [(0, at(0), at(120), 3, 0, 2)])
 
 
-def noisy_reports(batch: int, level: int) -> list[tuple]:
-    noise = random.Random(batch)
-    return [
-        (1000 * batch + area, batch, f"Area {area}", None, 1950 + area % 60, level + noise.randint(-9, 9), at())
-        for area in range(300)
-    ]
-
-
 def test_the_standing_model_is_replaced_for_a_lasting_shift_but_not_for_one_outbreak(spark, path, deliver):
     deliveries = [noisy_reports(batch, level) for batch, level in enumerate([100, 100, 500, 500])]
     deliveries[1][0] = (1000, 1, "Outbreak", None, 2000, 400, at())
@@ -188,4 +197,4 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, frame, path):
         assert stream.isActive
     finally:
         stream.stop()
-    assert_same_rows(reports.read().select(*REPORT_COLUMNS), [("Aland", None, 2000, 5), ("Aland", None, 2000, 6)])
+    assert_same_rows(reports.read(), [("Aland", None, 2000, 5), ("Aland", None, 2000, 6)])

@@ -16,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Lets Spark drop its own checkpoints once they are out of use, so that they do not pile up behind a stream.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Capturing a Python call site for every column operation takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every stream runs in a copy of the session. These two let the copies reuse code that is compiled already.

@@ -89,8 +89,11 @@ def for_each_update(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several passes. A lost part is computed again from the source."""
+    # Otherwise a small shuffled batch keeps all its partitions, and every write of it makes as many tiny files.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
