@@ -65,8 +65,10 @@ def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select("doc_id", "text", *needed, F.struct("*").alias("_document"))
 
 
-def own_columns(results: DataFrame) -> DataFrame:
-    """The rows that `set_aside` has kept, exactly as they came."""
+def own_columns(results: DataFrame, text: Column | None = None) -> DataFrame:
+    """The rows that `set_aside` has kept, exactly as they came but for a new `text`, if given."""
+    if text is not None:
+        results = results.withColumn("_document", F.col("_document").withField("text", text))
     return results.select("_document.*")
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.functions.planning import evaluated_once
-from tollcast.llm import bpe, corpus, decontamination, quality_rules, sharding, simhash
+from tollcast.llm import bpe, corpus, decontamination, quality_classifier, quality_rules, sharding, simhash, toxicity
+from tollcast.llm.line_dedup import dedup_lines
 from tollcast.llm.scratch import stored
-from tollcast.llm.tables import read_benchmark, read_documents
+from tollcast.llm.substring_dedup import dedup_substrings
+from tollcast.llm.tables import read_benchmark, read_documents, read_labels
 from tollcast.llm.token_counts import TokenCountCache
 from tollcast.llm.tokenizer_files import tokenizer_file
 from tollcast.session import run_folder
@@ -25,19 +27,21 @@ CONTEXT_TOKENS = 512
 SHARDS = 8
 
 CONTAMINATION_SQL = r"""
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, is_item, id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), ahead AS (
+    SELECT row_no, is_item, id, start,
+           list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT row_no, is_item, id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
 ), item_windows AS (
-    SELECT id AS item_id, least(len(words), 10) AS length,
-           unnest([array_to_string(words[i + 1 : i + 10], ' ') FOR i IN range(greatest(len(words) - 9, 1))]) AS ngram
-    FROM texts WHERE is_item AND len(words) > 0
+    SELECT id AS item_id, len(words) AS length, words AS ngram FROM ahead WHERE is_item AND (start = 0 OR length = 10)
 ), windows AS (
-    SELECT row_no, length, unnest(range(len(words) - length + 1)) AS start,
-           unnest([array_to_string(words[i + 1 : i + length], ' ') FOR i IN range(len(words) - length + 1)]) AS ngram
-    FROM texts JOIN (SELECT DISTINCT length FROM item_windows) ON length <= len(words) WHERE NOT is_item
+    SELECT row_no, length, start, words[1 : length] AS ngram
+    FROM ahead JOIN (SELECT DISTINCT length FROM item_windows) ON length <= len(words) WHERE NOT is_item
 ), hits AS (
     SELECT row_no, count(DISTINCT word_no) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items
@@ -51,6 +55,17 @@ FROM texts LEFT JOIN hits ON hits.row_no = texts.row_no WHERE NOT is_item
 """
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier document holds."""
+    return dedup_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it lies within the limits of its language and source."""
     measured = stored(quality_rules.measure(read_documents(spark, data_dir)).drop("text"), "measures")
@@ -59,6 +74,14 @@ def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a byte-level network, which is trained without a fifth of the labels."""
+    docs, held_out = read_documents(spark, data_dir), _fold(5) == 0
+    network = quality_classifier.train_quality_network(docs, read_labels(spark, data_dir).where(~held_out))
+    scored = quality_classifier.score_quality(docs, network)
+    return _predictions(scored, held_out, "quality_score", quality_classifier.THRESHOLD)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     marked = decontamination.find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
@@ -86,6 +109,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that have a Jaccard similarity of 0.8 or more with an earlier line."""
+    cleaned = dedup_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "removed_lines", "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity once its spelling is restored, by a model trained without a third of the labels."""
+    docs, held_out = read_documents(spark, data_dir), _fold(3) == 1
+    model = toxicity.train_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out, "toxicity", toxicity.THRESHOLD)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and its group of near copies at up to two differing bits."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
@@ -114,6 +150,20 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _predictions(scored: DataFrame, held_out: Column, score: str, threshold: float) -> DataFrame:
+    """A document without an id is in no fold, and so not held out."""
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.col(score).alias("score"),
+        (F.col(score) >= threshold).cast("int").alias("predicted"),
+    )
+
+
 def _ids_digest(token_ids: Column) -> Column:
     """The SHA-256 of the ids as little-endian 32-bit integers."""
 
