@@ -32,6 +32,7 @@ def test_only_one_complete_json_object_is_well_formed(messages):
     broken += [b'{"Entity": "A"', b'{"Entity": "A",}', b"{'Entity': 'A'}", b'{Entity: "A"}', b'{"Entity": "\xff"}']
     broken += [b'{"Year": 007}', b'{"Year": Infinity}', b'{"Year": -NaN}', b'{"Note": [1, }', b'{"Entity": "a\nb"}']
     broken += [b'{"Entity": "\\x"}', b'{"Note": "\\x"}', b'{"Year": tru}', b'{"Entity": "A"},{"timestamp":"end"}]}']
+    broken += [b'{1234567890123456789: 1}', b'{"Year": 01234567890123456789}', b'{"Year": 1234567890123456789.}']
     whole = [b"{}", b" {}\r\n", b'{"Note": [NaN, {"deep": null}]}', b'{"error": "x", "items": []}']
     whole += [b'{"Year": {"a": 1, "a": 2}}', b'{"Year": 1e999}', b'{"Year": 1' + b"0" * 50 + b"}"]
     decoded = decode(messages(broken + whole)).select("payload", "malformed", *REPORT_COLUMNS, "stamp")
@@ -41,6 +42,8 @@ def test_only_one_complete_json_object_is_well_formed(messages):
 def test_a_bad_number_spoils_only_its_own_field(messages):
     counts = {"5": 5, "5.0": 5, "5.000": 5, "5e1": 50, "-0": 0, "2147483647": 2**31 - 1, "-2147483648.0": -(2**31)}
     counts |= dict.fromkeys(['"5"', "5.5", "2147483648", "NaN", "null", "true", "[5]", '{"n": 5}', '"NaN"'])
+    counts |= dict.fromkeys(["1990.0000000000000001", "1e-400", "-1E+400", "7" * 1200, '"5.0000000000000000"'])
+    counts |= {"5." + "0" * 1200: 5, "0e999": 0, "-5" + "0" * 30 + "e-30": -5, "2147483647.000000": 2**31 - 1}
     bodies = {payload(deaths="?").replace(b'"?"', text.encode()): value for text, value in counts.items()}
     decoded = decode(messages(bodies)).select("payload", "malformed", *REPORT_COLUMNS)
     assert_same_rows(decoded, [(body, False, "Aland", "ALA", 2000, value) for body, value in bodies.items()])
@@ -52,6 +55,8 @@ def test_text_fields_are_matched_exactly_and_left_as_they_are(messages):
         b'{"Entity": "NaN \\" NaN", "Code": NaN}': 'NaN " NaN',
         b'{"Entity": "first", "Entity": "last"}': "last",
         b'{"Entity": 12}': "12",
+        b'{"Entity": 1234567890123456789012}': "1234567890123456789012",
+        b'{"Entity": "1234567890123456789, 1e999]"}': "1234567890123456789, 1e999]",
         b'{"Entity": ""}': "",
         b'{"Entity": NaN}': None,
         b'{"entity": "lower case"}': None,
@@ -76,7 +81,7 @@ def test_a_message_is_refused_for_the_first_reason_that_applies(messages):
 def test_the_census_tells_every_kind_of_value_apart(messages):
     kinds = {'"5"': "string", '"nan"': "string", '"{"': "string", "-5": "integer", "1" + "0" * 30: "integer"}
     kinds |= {"5.0": "decimal", "5e0": "decimal", "NaN": "nan", "null": "null", "true": "boolean"}
-    kinds |= {'{"inner": 1}': "object", "[]": "array"}
+    kinds |= {'{"inner": 1}': "object", "[]": "array", "7" * 1200: "integer", "0." + "7" * 1200: "decimal"}
     body = ", ".join(f'"key {number}": {value}' for number, value in enumerate(kinds))
     census = field_census(messages([f"{{{body}}}".encode()] * 2 + [b"{}", b'{"cut": 1']))
     expected = [(f"key {number}", kind, 2) for number, kind in enumerate(kinds.values())]

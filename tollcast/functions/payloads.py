@@ -16,6 +16,11 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_BARE_NAN = rf'\G((?:"{_STRING_BODY}"|[^"N]++)*+)NaN'
 _STRING_MARK = "'"
 
+# An *extreme* number has more digits, or a larger exponent, than a double is sure to hold.
+_EXTREME_DIGITS = r"\d(?:[.\d]{14}|[eE][-+]?\d{3})"
+_EXTREME = rf"(?=[-.\d]*?{_EXTREME_DIGITS})-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*[,\]}}])"
+_UP_TO_BARE_EXTREME = rf'\G((?:"{_STRING_BODY}"|[^-"\d]++|(?!{_EXTREME})[-\d][-+.\deE]*+)*+)({_EXTREME})'
+
 # Random, so that no payload can pass for complete by bringing its own second item.
 _END_MARK = secrets.token_hex(8)
 
@@ -45,9 +50,19 @@ def mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_STRING_MARK}$1')
 
 
+def may_hold_extreme(text: Column) -> Column:
+    """A quick test that nearly all payloads fail."""
+    return text.rlike(_EXTREME_DIGITS)
+
+
 def envelope(text: Column, nan_as: str = "null") -> Column:
-    """The text in its envelope. The bare token NaN, which senders write for a missing value, becomes JSON."""
-    standard = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, f"$1{nan_as}")).otherwise(text)
+    """The text in its envelope.
+
+    The bare token NaN, which senders write for a missing value, becomes JSON. Extreme numbers are put in quotes,
+    so that the parser neither rounds nor refuses them.
+    """
+    text = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, f"$1{nan_as}")).otherwise(text)
+    standard = F.when(may_hold_extreme(text), F.regexp_replace(text, _UP_TO_BARE_EXTREME, '$1"$2"')).otherwise(text)
     return F.concat(F.lit('{"items":['), standard, F.lit(f',{{"{STAMP_FIELD}":"{_END_MARK}"}}]}}'))
 
 
@@ -76,6 +91,14 @@ def whole_number(value: Column) -> Column:
     return F.when(value == F.rint(value), value.try_cast("int"))
 
 
+def written_whole_number(parsed: Column, field: str) -> Column:
+    """`whole_number` judged by the digits as written, for a text that went through `mark_strings`."""
+    written = F.try_element_at(fields(parsed), F.lit(_STRING_MARK + field))
+    digits, value = F.btrim(F.regexp_replace(written, "[-.]|[eE].*", ""), F.lit("0")), written.try_cast("double")
+    # A 32-bit integer has at most ten digits, and a double rounds none of so few away unless it underflows.
+    return F.when((F.length(digits) <= 10) & ((digits == "") | (value != 0)), whole_number(value))
+
+
 def field_kinds(parsed: Column) -> Column:
     """The distinct (`field_name`, `kind`) pairs that `parse_any_fields` found; null for a malformed payload.
 

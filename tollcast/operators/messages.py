@@ -23,11 +23,17 @@ def decode(messages: DataFrame) -> DataFrame:
     A malformed message has only nulls. In any other, a number that is quoted, fractional or too large
     nulls its own field alone.
     """
-    steps = ("_text", "_typed", "_untyped", "_report")
-    text, typed, untyped, report = map(F.col, steps)
+    steps = ("_text", "_typed", "_untyped", "_written", "_report")
+    text, typed, untyped, written, report = map(F.col, steps)
+    as_written = payloads.parse_any_fields(payloads.envelope(payloads.mark_strings(text)))
+
+    def number(field: str) -> Column:
+        return F.coalesce(payloads.whole_number(report[field]), payloads.written_whole_number(written, field))
+
     is_object = payloads.is_intact(typed) | payloads.is_intact(untyped)
     return (
         messages.withColumn("_text", payloads.utf8_text(F.col("payload")))
+        .withColumn("_written", evaluated_once(F.when(payloads.may_hold_extreme(text), as_written)))
         .withColumn("_text", payloads.envelope(text))
         .withColumn("_typed", payloads.parse_report(text))
         # A value of the wrong kind fails just like broken syntax. Parsing without types tells the two apart.
@@ -38,8 +44,8 @@ def decode(messages: DataFrame) -> DataFrame:
                 "malformed": report.isNull(),
                 "entity": report[ENTITY_FIELD],
                 "code": report[CODE_FIELD],
-                "year": payloads.whole_number(report[YEAR_FIELD]),
-                "reported_deaths": payloads.whole_number(report[DEATHS_FIELD]),
+                "year": number(YEAR_FIELD),
+                "reported_deaths": number(DEATHS_FIELD),
                 "stamp": report[STAMP_FIELD],
             }
         )
