@@ -64,6 +64,31 @@ def test_a_refused_load_stores_nothing_and_can_be_repeated(frame, table):
     assert table.append(frame([ROW], SCORED_REPORT), "load")
 
 
+def test_a_crash_between_ranges_neither_loses_nor_repeats_rows(frame, database, table, monkeypatch):
+    rows = frame([(*ROW[:2], year, *ROW[3:]) for year in range(30)], SCORED_REPORT)
+    in_ranges, move = SqlTable(database, table.name, rows_per_move=4), SqlTable._move
+
+    def move_only_the_first(self: SqlTable, key_range: str, targets: dict) -> str:
+        return move(self, key_range, targets) if key_range.endswith(" 0 3") else 1 / 0
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(SqlTable, "_move", move_only_the_first)
+        in_ranges.append(rows, "load")
+    assert (table.read().count(), table.holds("load")) == (4, False)
+    assert table.append(rows, "load") and table.holds("load")
+    assert_same_rows(table.read().drop("id", "created_at"), rows)
+
+
+def test_null_codes_are_quarantined_whenever_the_table_refuses_them(spark, frame, database, table, tmp_path):
+    with database.transaction() as sql:
+        sql.execute(f'ALTER TABLE {table.name} ALTER COLUMN "code" NOT NULL')
+    quarantine = AppendTable(spark, str(tmp_path), REFUSED_OBSERVATIONS)
+    observations = [(1, 0, "Aland", "ALA", 2000, 100, at()), (2, 0, "Region", None, 2001, 100, at())]
+    score_batches(frame(observations, OBSERVATIONS), table, quarantine, "load")
+    assert has_metrics(table) and table.read().count() == 1
+    assert_same_rows(quarantine.read().select("obs_id", "reason"), [(2, "code_null")])
+
+
 def test_a_table_without_metric_columns_gets_the_fallback(spark, frame, database, tmp_path):
     with database.transaction() as sql:
         sql.execute(
@@ -96,7 +121,9 @@ def test_connection_settings_come_from_the_session(spark, database, table, set_c
     assert session_database(spark) is None
     set_conf("spark.tollcast.jdbc.url", database.url)
     set_conf("spark.tollcast.jdbc.driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    set_conf("spark.tollcast.jdbc.numPartitions", 3)
     configured = session_database(spark)
+    assert configured.connections == 3
     assert configured.properties == {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     assert SqlTable(configured, table.name).read().isEmpty()
 

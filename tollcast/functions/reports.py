@@ -36,7 +36,7 @@ def completeness_rules() -> Rules:
 def result_table_rules(code_required: bool = False) -> Rules:
     """The result table's constraints, as conditions that hold when the rule is broken.
 
-    Only the older form of the table insists on a code.
+    Some tables, such as those of the older form, also insist on a code.
     """
     return {
         "entity_null": F.isnull("entity"),

@@ -15,17 +15,25 @@ from tollcast.sources.folders import Folder
 
 SETTINGS_PREFIX = "spark.tollcast.jdbc."
 
+_DEFAULT_CONNECTIONS = 8
 _ROWS_PER_TRIP = "10000"
 
+# As in java.sql.ResultSetMetaData.
+_COLUMN_NO_NULLS = 0
+
 
 class Database:
-    """The database at a JDBC `url`. Its connection properties default to the session's `spark.tollcast.jdbc.*`."""
+    """The database at a JDBC `url`. Its connection properties default to the session's `spark.tollcast.jdbc.*`.
+
+    As in Spark's JDBC source, the property `numPartitions` limits how many `connections` are open at a time.
+    """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
         self.spark = spark
         self.url = url
         self.properties = dict(settings_under(spark, SETTINGS_PREFIX) if properties is None else properties)
         self.properties.pop("url", None)
+        self.connections = int(self.properties.pop("numPartitions", _DEFAULT_CONNECTIONS))
 
     @property
     def product(self) -> str:
@@ -80,6 +88,18 @@ class Transaction:
         result.next()
         return result.getLong(1)
 
+    def texts(self, query: str, *values: str) -> list[tuple[str, ...]]:
+        """The few rows that a query returns, with every value as text."""
+        result, rows = self._prepare(query, values).executeQuery(), []
+        width = result.getMetaData().getColumnCount()
+        while result.next():
+            rows.append(tuple(result.getString(column + 1) for column in range(width)))
+        return rows
+
+    def refuses_null(self, table: str, column: str) -> bool:
+        described = self._prepare(f'SELECT "{column}" FROM {table} WHERE 1 = 0', ()).executeQuery().getMetaData()
+        return described.isNullable(1) == _COLUMN_NO_NULLS
+
     def has_table(self, name: str) -> bool:
         catalog = self._connection.getMetaData()
         schema, _, table = (name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower()).rpartition(".")
@@ -114,4 +134,5 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     home.create()
     path = unquote(location.path)
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return Database(spark, f"jdbc:derby:{path}/database;create=true", {})
+    # More connections only make Derby's inserts wait for each other.
+    return Database(spark, f"jdbc:derby:{path}/database;create=true", {"numPartitions": "2"})
