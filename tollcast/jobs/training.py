@@ -16,7 +16,7 @@ from tollcast.sources.store import ModelShelf, SnapshotTable
 def write_random_split(observations: DataFrame, folder: str, seed: int = SEED) -> DataFrame:
     """Write each usable observation, once, to the table `train` or `test`, and return the rows of both."""
     usable = observations.dropna(subset=["year", "reported_deaths"])
-    split = usable.select("obs_id", "entity", "year", "reported_deaths").distinct()
+    split = materialize(usable.select("obs_id", "entity", "year", "reported_deaths").distinct())
     is_train = trains_at_random("obs_id", seed=seed)
     train = _saved(split.where(is_train), f"{folder}/train").withColumn("is_train", F.lit(True))
     return train.union(_saved(split.where(~is_train), f"{folder}/test").withColumn("is_train", F.lit(False)))

@@ -13,7 +13,7 @@ from tollcast.functions import regression
 from tollcast.functions.accuracy import absolute_error, root_mean_square
 from tollcast.functions.regression import DEFAULT_PENALTY, Penalty
 
-MAX_SOLVER_STEPS = 10
+MAX_SOLVER_STEPS = 10_000
 
 _NON_NEGATIVE = "SELECT * EXCEPT (features, prediction), greatest(prediction, 0) AS predicted_deaths FROM __THIS__"
 
@@ -21,7 +21,8 @@ _NON_NEGATIVE = "SELECT * EXCEPT (features, prediction), greatest(prediction, 0)
 def trend_estimator(penalty: Penalty = DEFAULT_PENALTY, max_steps: int = MAX_SOLVER_STEPS) -> Pipeline:
     """An estimator whose model adds non-negative `predicted_deaths` to any rows with a `year`.
 
-    The solver usually needs two steps. With extreme outliers it can stop at `max_steps` short of the optimum.
+    The solver works on the sums from one pass, so its steps cost nothing. It usually needs two, and a few dozen
+    with extreme outliers; a low `max_steps` can leave it short of the optimum.
     """
     line = LinearRegression(
         labelCol="reported_deaths", regParam=penalty.strength, elasticNetParam=penalty.l1_share, maxIter=max_steps

@@ -78,6 +78,8 @@ def _fit_poisson(years: pd.Series, deaths: pd.Series) -> pd.DataFrame:
         rate, previous = np.where((low <= newton) & (newton <= high), newton, (low + high) / 2), rate
         if np.abs(rate - previous).max() < 1e-13:
             break
+    if np.abs(rate - previous).max() > 1e-9:
+        raise RuntimeError(f"A Poisson trend has not settled after {_MAX_NEWTON_STEPS} steps.")
 
     mid_deaths = total(count) * np.exp(total(log_shares(rate)) / lengths)
     return pd.DataFrame({"mean_year": total(year) / lengths, "mid_deaths": mid_deaths, "yearly_factor": np.exp(rate)})
