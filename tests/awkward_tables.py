@@ -59,6 +59,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (9, None, None, None, None),
             (10, [], None, -10, 0),
         ],
+        "drifting_observations": _observations(draw),
     }
 
 

@@ -36,8 +36,10 @@ def test_each_stage_feeds_the_next(spark, run, read, tmp_path):
     assert_same_rows(read("board").select("entity", "total_deaths"), [(name, 200) for name in "ABCDEF"])
 
     run("report --results @results --output @opening")
-    assert_same_rows(read("opening/cards"), [(1000, 100.0, "A", 200, 5, "1,000", "100.0%", 0)])
-    run("report --results @results --output @recent --entities --year-from 2005")
+    assert_same_rows(read("opening/current/cards"), [(0, 1000, 100.0, "A", 200, 5, "1,000", "100.0%")])
+    sizes = {part: read(f"opening/current/{part}").count() for part in ("options", "bounds", "rows", "lines")}
+    assert sizes == {"options": 6, "bounds": 1, "rows": 100, "lines": 200}
+    run("summarise --results @results --output @recent --entities --year-from 2005")
     assert_same_rows(read("recent/panels").where("label = 'all'").select("value"), [(300.0,), (6.0,)])
 
     run("export --results @results --output @export --entities B F --year-to 1990")

@@ -6,12 +6,13 @@ import pytest
 
 from tests.support import assert_same_rows, at, tuples
 from tollcast.jobs import dashboard
+from tollcast.jobs.pages import Publication
 from tollcast.operators import cards, charts, rankings, results
 from tollcast.operators.selections import Selection, match_selections
 from tollcast.operators.tallies import roll_up, tally
 from tollcast.schemas import SELECTIONS, STORED_PREDICTIONS
 from tollcast.sources.csv_export import CsvExports
-from tollcast.sources.store import SnapshotTable
+from tollcast.sources.store import PublishedTable
 
 NAN, MINUS_INFINITY = float("nan"), float("-inf")
 
@@ -114,7 +115,7 @@ def test_the_data_table_opens_on_the_first_five_entities_in_order(stored):
 
 @pytest.mark.parametrize(("other_year", "decade_panels"), [(1991, 0), (1990, 2)])
 def test_decades_are_shown_by_the_span_of_the_unfiltered_table(spark, stored, tmp_path, other_year, decade_panels):
-    panels = SnapshotTable(spark, str(tmp_path), dashboard.PANELS)
+    panels = PublishedTable(spark, str(tmp_path), dashboard.PANELS)
     without_metrics = stored(row("A", 2000), row("B", other_year, -1)).drop("model_rmse", "model_r2")
     dashboard.publish_panels(without_metrics, panels, Selection(["A"]))
     assert panels.read().where("panel LIKE 'decade%'").count() == decade_panels
@@ -123,16 +124,33 @@ def test_decades_are_shown_by_the_span_of_the_unfiltered_table(spark, stored, tm
 def test_an_export_is_plain_ordered_csv_and_replaces_the_last(spark, frame, stored, tmp_path, as_if_huge):
     names = [f'{letter} "x", y ' for letter in "DCBA"]
     predictions = stored(*(row(name, year, code=None) for name in names for year in (2000, 98)))
-    exports = CsvExports(spark, str(tmp_path))
-    dashboard.export_selections(predictions, frame([(1, None, None, None, None)], SELECTIONS), exports)
+    earlier = frame([(1, None, None, None, None), (3, None, None, None, None)], SELECTIONS)
+    dashboard.export_selections(predictions, earlier, CsvExports(spark, str(tmp_path / "out")))
+    (tmp_path / "out/_notes.txt").write_text("someone else's")
+    exports = CsvExports(spark, str(tmp_path / "out"))
     later = frame([(2, None, None, None, None), (3, ["Nowhere"], None, None, None)], SELECTIONS)
     dashboard.export_selections(predictions, later, exports)
 
     assert_same_rows(exports.read().groupBy("selection_id").count(), [(2, 8)])
+    assert_same_rows(spark.read.csv(str(tmp_path / "out"), header=True).groupBy("selection_id").count(), [(2, 8)])
+    assert (tmp_path / "out/_notes.txt").exists() and len(list(tmp_path.glob("out_replaced/*/selection_id=*"))) == 2
     lines = []
-    for file in sorted(tmp_path.glob("version=1/*/*.csv")):
+    for file in sorted((tmp_path / "out").rglob("*.csv")):
         header, *records = file.read_text("utf-8").splitlines()
         assert header == "entity,code,year,reported_deaths,predicted_deaths,created_at,model_rmse,model_r2"
         lines += csv.reader(records)
     rest = ["100", "100.0", "2024-03-04 00:00:00.000000", "0.0", "0.0"]
     assert lines == [[name, "", year, *rest] for name in sorted(names) for year in ("98", "2000")]
+
+
+def test_a_publication_takes_an_older_table_and_leaves_nothing_of_the_last(spark, frame, stored, tmp_path):
+    folder = str(tmp_path / "out")
+    Publication(spark, folder).publish(stored(row("Gone")), frame([(7, None, None, None, None)], SELECTIONS))
+    older = stored(row("B", 2000), row("A", 2001), row("A", 1990), row("C", 1980)).drop("model_rmse", "model_r2")
+    publication = Publication(spark, folder)
+    publication.publish(older, Selection(year_from=1990))
+
+    assert tuples(publication.contents()) == [(0, 3, 1980, 2001, 100, at(), 3, 300, 6, 300, 300, 3, 2, 100.0)]
+    listed = tuples(publication.read("rows").select("entity", "year", "model_rmse", "model_r2"))
+    assert listed == [("A", 1990, 0.0, 0.0), ("A", 2001, 0.0, 0.0), ("B", 2000, 0.0, 0.0)]
+    assert_same_rows(publication.read("options"), [("A", 1, True), ("B", 2, True), ("C", 3, True)])

@@ -10,8 +10,9 @@ from tollcast.jobs import maintenance, scoring
 from tollcast.jobs.daily_run import run_chain
 from tollcast.plans.statements import plain_sql
 from tollcast.schemas import LEGACY_PREDICTIONS, OBSERVATIONS, REFUSED_OBSERVATIONS, UPLOADS
+from tollcast.sources.arrivals import MICRO_BATCH_BYTES_SETTING
 from tollcast.sources.results import ParquetResults, has_metrics
-from tollcast.sources.store import AppendTable, SnapshotTable
+from tollcast.sources.store import AppendTable, PublishedTable, SnapshotTable
 from tollcast.sources.tables import read_table
 from tollcast.sources.topic import FolderTopic
 
@@ -48,6 +49,25 @@ def test_the_chain_adds_only_new_files_and_finishes_an_interrupted_run(spark, fr
     assert run(both) == [(2000, 5), (2001, 7)]
 
 
+def test_corrected_and_late_files_give_the_report_of_a_fresh_run(spark, frame, tmp_path, target, set_conf):
+    def upload(upload_id: int, day: int, name: str, level: int) -> tuple:
+        lines = (f"Area {year},ALA,{year},{level + year % 7}" for year in range(1980, 2000) if level)
+        return upload_id, at(upload_id, day), name, "\n".join([HEADER, *lines])
+
+    uploads = [upload(1, 0, "a.csv", 5), upload(2, 1, "a.csv", 50), upload(3, 2, "a.csv", 9), upload(4, 3, "a.csv", 1)]
+    corrected_and_late = [upload(5, 0, "a.csv", 7), upload(6, 1, "b.csv", 500)]
+    reverted_and_emptied = [upload(7, 0, "a.csv", 5), upload(8, 2, "a.csv", 0)]
+    fresh = tuples(run_chain(frame(uploads + corrected_and_late + reverted_and_emptied, UPLOADS), f"{tmp_path}/fresh"))
+
+    set_conf(MICRO_BATCH_BYTES_SETTING, 1)
+    for more in ([], corrected_and_late, reverted_and_emptied, []):
+        uploads += more
+        report = run_chain(frame(uploads, UPLOADS), target)
+    assert_same_rows(report, fresh)
+    # At this budget every day with rows is a micro-batch of its own, and the unchanged run adds none.
+    assert len(ParquetResults(spark, f"{target}/results").loads()) == 4 + 2 + 1
+
+
 def test_the_backfill_stores_or_quarantines_every_row_once(spark, awkward, awkward_dir, quarantine, target):
     for _ in range(2):
         scoring.score_batches(awkward("observations"), ParquetResults(spark, target), quarantine, "backfill")
@@ -74,7 +94,7 @@ def test_an_older_table_keeps_its_schema_and_rows_and_gives_new_ids(spark, frame
 
 
 def test_upserts_ignore_the_order_and_repeats_of_deliveries(spark, awkward, awkward_dir, quarantine, target):
-    table = SnapshotTable(spark, target, maintenance.CURRENT_REPORTS)
+    table = maintenance.open_current_reports(spark, target)
     for part in (2, 0, 1, 0):
         delivery = awkward("observations").where(F.pmod("obs_id", F.lit(3)) == part)
         maintenance.upsert_reports(delivery, table, quarantine, str(part))
@@ -83,6 +103,25 @@ def test_upserts_ignore_the_order_and_repeats_of_deliveries(spark, awkward, awkw
     assert_same_rows(quarantine.read().drop("reason"), incomplete)
 
 
+def test_an_upsert_writes_only_the_keys_that_it_changes(spark, frame, quarantine, target):
+    table = maintenance.open_current_reports(spark, target)
+    first = [(n, 0, f"Area {n}", None, 2000, 5, at(9)) for n in range(50)]
+    newer, older = (50, 1, "Area 1", None, 2000, 6, at(10)), (51, 1, "Area 2", None, 2000, 7, at(8))
+    for load, rows in enumerate([first, [newer, older, first[3]]]):
+        maintenance.upsert_reports(frame(rows, OBSERVATIONS), table, quarantine, str(load))
+    assert tuples(table.changes(1).select("obs_id")) == [(50,)]
+
+
+def test_the_panel_unites_spellings_fills_gaps_and_says_why_it_refuses_rows(spark, frame, quarantine, target):
+    reports = [("Aland", 2000, 0), ("Aland", 2003, 1), (" ALAND ", 2003, 6), ("A", 1899, 1), ("A", 2000, -1)]
+    observations = frame([(n, 0, name, None, year, d, at()) for n, (name, year, d) in enumerate(reports)], OBSERVATIONS)
+    for _ in range(2):
+        maintenance.publish_panel(observations, PublishedTable(spark, target, maintenance.PANEL), quarantine, "load")
+    series = [(2000, 0.0, False, 0), (2001, 2.0, True, None), (2002, 4.0, True, None), (2003, 6.0, False, 2)]
+    assert_same_rows(spark.read.parquet(target).drop("edition"), [("Aland", *year) for year in series])
+    assert_same_rows(quarantine.read().select("obs_id", "reason"), [(3, "year_out_of_range"), (4, "negative_deaths")])
+
+
 def test_migrating_again_changes_nothing(awkward, awkward_dir, target):
     widened = maintenance.start_migration(awkward("legacy_predictions"), target).read()
     assert_same_rows(widened.select("model_rmse", "model_r2").distinct(), [(None, None)])
@@ -117,3 +156,13 @@ def test_weekly_totals_follow_revisions_from_the_stored_state_alone(spark, frame
             *((first, 2001, 5, 1, 5), (second, 2001, 5, 1, 0), (third, 2001, 5, 1, 0)),
         ],
     )
+
+
+@pytest.mark.parametrize("loads", [[[0], [1, 2]], [[0], [1], [0, 1], [2]]])
+def test_late_rows_of_a_closed_week_count_from_the_next_load(spark, frame, target, loads):
+    rows = [(n, 0, f"Area {n}", None, 2000, d, at(days=day)) for n, (d, day) in enumerate([(10, 0), (100, 2), (1, 7)])]
+    for load in (*loads, [0, 1, 2]):
+        weekly = maintenance.WeeklyTotals(spark, target)
+        weekly.load_backlog(frame([rows[n] for n in load], OBSERVATIONS))
+    assert_same_rows(weekly.totals.read().drop("week_start"), [(2000, 10, 1, 10), (2000, 111, 3, 101)])
+    assert weekly.stragglers.read().count() == 1

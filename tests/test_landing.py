@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 from datetime import date
 
@@ -9,9 +10,9 @@ import pytest
 
 from tests.support import HEADER, assert_same_rows, at, tuples
 from tollcast.jobs.producer import FLAGGED_LINES, read_days
-from tollcast.operators.csv_files import content_blocks, csv_reports
+from tollcast.operators.csv_files import content_blocks, csv_reports, landed_reports
 from tollcast.schemas import REPORT_COLUMNS, UPLOADS
-from tollcast.sources.landing import LandingZone, read_uploads
+from tollcast.sources.landing import LandingZone
 from tollcast.sources.store import AppendTable
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -50,10 +51,32 @@ def test_landing_again_replaces_only_files_of_the_same_day_and_name(spark, frame
 def test_files_on_disk_land_unchanged_even_if_they_are_not_utf8(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "décès 100%+.csv").write_bytes(b"caf\xe9\r\n")
-    LandingZone(spark, str(tmp_path / "zone")).land(read_uploads(spark, [str(tmp_path / "in")], MONDAY))
+    LandingZone(spark, str(tmp_path / "zone")).land_files([str(tmp_path / "in")], MONDAY)
     assert landed(tmp_path / "zone") == {"2024-03-04/décès 100%+.csv": b"caf\xe9\r\n"}
 
 
+def test_empty_and_hidden_files_land_and_the_newest_of_a_name_wins(spark, tmp_path):
+    files = {"a/empty.csv": b"", "a/_x.csv": b"x", "a/.y.csv": b"y", "a/z.gz": b"newer", "b/z.gz": b"older"}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    os.utime(tmp_path / "b/z.gz", (1e9, 1e9))
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    receipts = zone.land_files([f"{tmp_path}/a", f"{tmp_path}/b/*.gz"], MONDAY)
+    assert landed(tmp_path / "zone/2024-03-04") == landed(tmp_path / "a")
+    assert_same_rows(receipts.select("size_bytes", "replaced"), [(0, 0), (1, 0), (1, 0), (5, 1)])
+    with pytest.raises(FileNotFoundError, match="Nothing matches"):
+        zone.land_files([f"{tmp_path}/missing.csv"])
+
+
+def test_every_landed_name_is_read_once(spark, frame, tmp_path):
+    names = ["a.csv", "é 100%+[1]{b}*?#.csv", "a%20b.csv", "_a.csv", ".a.csv", "a:b.csv", "a.csv.gz", "a.csv.ZST"]
+    names += ["a.csv._COPYING_", "_a=b.csv", "_metadata.csv"]
+    zone = LandingZone(spark, str(tmp_path / "é 100%"))
+    zone.land(frame([(n, at(), name, f"\ufeff{HEADER}\r\nA,,2000,{n}\r\n") for n, name in enumerate(names)], UPLOADS))
+    assert_same_rows(landed_reports(zone.csv_lines()).select("reported_deaths", "file_name"), enumerate(names))
+
+
 def test_one_day_can_be_read_alone_and_its_flagged_lines_are_quarantined(spark, frame, tmp_path):
     zone = LandingZone(spark, str(tmp_path / "zone"))
     content = f"{HEADER}\nAland,ALA,2000,5\n,ALA,2000,5\n\nAland,ALA,1990-91,5\nAland,,2000,n/a"
@@ -87,12 +110,14 @@ def written_file() -> tuple[str, list[tuple]]:
     return text.getvalue().rstrip("\r\n"), reports
 
 
-@pytest.mark.parametrize("block_bytes", [1, 7, 64, 1_000_000])
-def test_reports_do_not_depend_on_where_a_landed_file_is_cut(spark, frame, tmp_path, written_file, block_bytes):
+@pytest.mark.parametrize("split", [1, 7, 64, 1_000_000])
+def test_reports_do_not_depend_on_where_a_landed_file_is_cut(spark, frame, tmp_path, written_file, set_conf, split):
     content, expected = written_file
-    zone = LandingZone(spark, str(tmp_path), block_bytes)
-    zone.land(frame([(1, at(), "a.csv", content)], UPLOADS))
-    assert_same_rows(csv_reports(zone.csv_blocks(zone.files())).select("record_no", *REPORT_COLUMNS), expected)
+    set_conf("spark.sql.files.maxPartitionBytes", split)
+    set_conf("spark.sql.files.maxPartitionNum", 16)
+    zone = LandingZone(spark, str(tmp_path))
+    zone.land(frame([(1, at(), "a.csv", content), (2, at(), "_a.csv", content)], UPLOADS))
+    assert_same_rows(landed_reports(zone.csv_lines()).select("record_no", *REPORT_COLUMNS), expected * 2)
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 7, 120, 1_000])

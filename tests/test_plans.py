@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tollcast.operators.csv_files import content_blocks, csv_reports
+from tests.support import HEADER, at
+from tollcast.operators.csv_files import content_blocks, csv_reports, winning_uploads
 from tollcast.operators.messages import decode, validate
-from tollcast.operators.selections import Selection
+from tollcast.operators.selections import Selection, match_selections
 from tollcast.plans.catalogue import QUERIES
+from tollcast.schemas import UPLOADS
+from tollcast.sources.landing import LandingZone
 from tollcast.sources.tables import read_table
 
 
@@ -42,6 +45,7 @@ def steps(plan_text: str) -> list[str]:
         ("reporting_gaps", 1),
         ("observation_revision_history", 1),
         ("kpi_cards", 2),
+        ("detect_outbreaks", 2),
         ("entity_moving_average", 2),
         ("forecast_entity_deaths", 2),
     ],
@@ -60,7 +64,8 @@ def test_a_scan_reads_only_the_columns_and_rows_that_are_needed(plan):
 
 
 def test_every_filter_of_a_selection_reaches_the_scan(spark, data_dir, explain):
-    text = explain(Selection(["A", "B"], 1990, 2000, 5).apply(read_table(spark, data_dir, "stored_predictions")))
+    stored = read_table(spark, data_dir, "stored_predictions")
+    text = explain(match_selections(stored, Selection(["A", "B"], 1990, 2000, 5)))
     for condition in ("In(entity, [A,B])", "OrEqual(year,1990)", "OrEqual(year,2000)", "OrEqual(reported_deaths,5)"):
         assert condition in text
 
@@ -84,3 +89,14 @@ def test_filtering_parsed_rows_does_not_parse_them_again(spark, data_dir, explai
 
     reports = csv_reports(content_blocks(read_table(spark, data_dir, "uploads")))
     assert explain(reports.where("year IS NULL OR code = 'X'")).count("split(") == explain(reports).count("split(")
+
+
+def test_winning_uploads_are_picked_without_sorting_or_shuffling_contents(spark, data_dir, explain):
+    assert not {"Sort", "Exchange"} & set(steps(explain(winning_uploads(read_table(spark, data_dir, "uploads")))))
+
+
+def test_files_with_ordinary_names_are_read_once_and_without_python(spark, frame, tmp_path, explain):
+    zone = LandingZone(spark, str(tmp_path))
+    zone.land(frame([(1, at(), "deaths 2024.csv", HEADER)], UPLOADS))
+    text = explain(zone.csv_lines())
+    assert text.count("Location:") == 1 and "Pandas" not in text

@@ -10,13 +10,9 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, run_sql, tuples
-from tollcast.functions.reports import is_complete
-from tollcast.jobs.training import score_with_estimator
-from tollcast.models.estimator import MAX_SOLVER_STEPS, trend_estimator
 from tollcast.plans.catalogue import QUERIES
 from tollcast.plans.statements import queries_with_sql
 from tollcast.schemas import FIELD_OF_COLUMN, MESSAGE_FIELDS
-from tollcast.sources.tables import read_table
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
@@ -52,12 +48,12 @@ def current_series(tables: str) -> dict[str, dict[int, int]]:
     return series
 
 
-def brute_force_line(rows: list[dict]):
+def brute_force_line(rows: list[dict], floor: float = 0.0):
     x, y = np.array(pick(rows, "year reported_deaths"), dtype=float).T
     covariance, slope = np.mean((x - x.mean()) * (y - y.mean())), 0.0
     if x.std() and y.std():
         slope = np.sign(covariance) * max(abs(covariance) / x.std() - 0.08, 0) / (x.std() * (1 + 0.02 / y.std()))
-    return lambda year: max(0.0, y.mean() + slope * (year - x.mean()))
+    return lambda year: max(floor, y.mean() + slope * (year - x.mean()))
 
 
 def assert_scored_by_own_training_rows(rows: list[dict], key: str, tolerance: float = 1e-9) -> None:
@@ -139,28 +135,33 @@ def test_score_with_mllib_model(result, tables):
         mean_square = np.mean((predicted - reported) ** 2)
         expected = (mean_square**0.5, 1 - mean_square / reported.var())
         assert_same_rows(set(pick(result, "model_rmse model_r2")), [expected])
+        assert_scored_by_own_training_rows(result, "obs_id", tolerance=1e-6)
+
+
+def assert_follows_the_drift(result: list[dict], table: str, tables: str) -> None:
+    """Go through the table in stretches of 300 rows, as one would by hand."""
+    complete = run_sql(f"SELECT * FROM {table} WHERE $is_complete ORDER BY batch_id, obs_id", tables).to_pylist()
+    expected, standing = [], None
+    for start in range(0, len(complete), 300):
+        stretch = complete[start : start + 300]
+        year, deaths = np.array(pick(stretch, "year reported_deaths"), float).T
+        own_line = np.vectorize(brute_force_line(stretch, floor=-math.inf))
+        own_error = np.mean((own_line(year) - deaths) ** 2) ** 0.5
+        version, line, baseline = standing or (1, own_line, own_error)
+        error = np.mean((line(year) - deaths) ** 2) ** 0.5
+        drifted = len(stretch) == 300 and bool(error > 1.1 * max(baseline, own_error))
+        expected += [(row["obs_id"], version, drifted, max(float(line(row["year"])), 0.0)) for row in stretch]
+        standing = (version + 1, own_line, own_error) if drifted else (version, line, min(baseline, error))
+    assert_same_rows(pick(result, "obs_id model_version retrained predicted_deaths"), expected, tolerance=1e-6)
 
 
-@pytest.mark.parametrize(("folder", "max_steps"), [("data_dir", MAX_SOLVER_STEPS), ("awkward_dir", 1000)])
-def test_mllib_converges_to_the_exact_line(spark, request, tmp_path, folder, max_steps):
-    observations = read_table(spark, request.getfixturevalue(folder), "observations").where(is_complete())
-    scored = score_with_estimator(observations, str(tmp_path), trend_estimator(max_steps=max_steps))
-    assert_scored_by_own_training_rows(scored.toArrow().to_pylist(), "obs_id", tolerance=1e-6)
+def test_stream_retrain_on_drift(result, tables):
+    assert_follows_the_drift(result, "observations", tables)
 
 
-def test_stream_retrain_on_drift(result, tables):
-    columns = "obs_id entity year reported_deaths"
-    complete = run_sql("SELECT * FROM observations WHERE $is_complete", tables).to_pylist()
-    assert_same_rows(pick(result, columns), pick(complete, columns))
-    version = None
-    for _, batch in sorted(grouped(result, "micro_batch").items()):
-        check = batch[0]
-        assert {row["model_version"] for row in batch} == {version}
-        if check["checked_mae"] is not None:
-            assert check["retrained"] == (check["checked_mae"] > check["allowed_mae"])
-        if check["retrained"]:
-            version = (version or 0) + 1
-    assert version or not result
+def test_stream_level_shifts(result, tables, data_dir):
+    assert_follows_the_drift(result, "drifting_observations", tables)
+    assert tables != data_dir or 3 <= len(grouped(result, "model_version")) <= 10
 
 
 def test_split_train_test_random(spark, result, tables):

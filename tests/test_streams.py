@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut, and through a crash after every micro-batch."""
 
+import os
 import random
+import time
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
@@ -14,10 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, payload, run_sql, tuples
 from tollcast.models import trend
+from tollcast.plans.streams import stream_retrain_on_drift
 from tollcast.schemas import OBSERVATIONS, REFUSED_MESSAGES, REFUSED_OBSERVATIONS, REPORT, TOPIC_MESSAGES
+from tollcast.sources.arrivals import MICRO_BATCH_BYTES_SETTING
 from tollcast.sources.results import ParquetResults
 from tollcast.sources.store import AppendTable, SnapshotTable
-from tollcast.sources.tables import TABLE_SCHEMAS, read_table
+from tollcast.sources.tables import TABLE_SCHEMAS, read_table, stream_table
 from tollcast.sources.topic import FolderTopic
 from tollcast.streaming import consumer, live, monitoring, producer, views
 from tollcast.streaming.drift import DriftingScorer, DriftPolicy
@@ -170,21 +174,68 @@ def test_the_standing_model_is_replaced_for_a_lasting_shift_but_not_for_one_outb
     scorer = DriftingScorer(spark, path("drift"), DriftPolicy(tolerance=1.5))
     deliver(deliveries, OBSERVATIONS, scorer.start)
 
-    checks = scorer.checks.read().select("micro_batch", "retrained", "standing.version")
-    assert_same_rows(checks, [(0, True, 1), (1, False, 1), (2, True, 2), (3, False, 2)])
-    batches = scorer.scored.read().groupBy("micro_batch", "model_version", "is_fallback")
+    assert_same_rows(scorer.checks().select("stretch_no", "retrained"), [(0, False), (1, False), (2, True), (3, False)])
     assert_same_rows(
-        batches.agg(F.count("*"), F.avg("predicted_deaths")),
-        [(0, None, True, 300, 105.0), (1, 1, False, 300, 100.0), (2, 1, False, 300, 100.0), (3, 2, False, 300, 500.0)],
+        scorer.scored.read().groupBy("stretch_no", "model_version").agg(F.count("*"), F.avg("predicted_deaths")),
+        [(0, 1, 300, 100.0), (1, 1, 300, 100.0), (2, 1, 300, 100.0), (3, 2, 300, 500.0)],
         tolerance=0.02,
     )
 
 
-def test_small_micro_batches_are_pooled_until_they_allow_a_check(spark, path, deliver):
-    rows = [(n, 0, f"Area {n}", None, 2000, 5, at()) for n in range(60)]
-    scorer = DriftingScorer(spark, path("drift"), DriftPolicy(min_rows=40))
-    deliver([rows[first:last] for first, last in pairwise((0, 25, 50, 60))], OBSERVATIONS, scorer.start)
-    assert tuples(scorer.checks.read().select("micro_batch", "checked_rows")) == [(1, 50)]
+def test_shifts_within_one_micro_batch_swap_the_model(spark, frame, path):
+    levels = [100, 100, 100, 500, 500, 500, 40, 40]
+    rows = [row for batch, level in enumerate(levels) for row in noisy_reports(batch, level)]
+    frame(rows[::-1], OBSERVATIONS).write.parquet(path("observations.parquet"))
+    batches = stream_retrain_on_drift(spark, path("")).groupBy("batch_id", "model_version", "retrained")
+    expected = zip(range(8), [1, 1, 1, 1, 2, 2, 2, 3], [n in (3, 6) for n in range(8)], map(float, [100, *levels[:-1]]))
+    assert_same_rows(batches.avg("predicted_deaths"), expected, tolerance=0.02)
+
+
+def test_checks_go_by_the_rows_seen_however_micro_batches_cut_them(spark, path, deliver):
+    rows = [(n, 0, f"Area {n}", None, 2000, 5 if n < 30 else 9, at()) for n in range(90)]
+    scorer = DriftingScorer(spark, path("drift"), DriftPolicy(rows_per_check=40))
+    deliver([rows[first:last] for first, last in pairwise((0, 25, 50, 90))], OBSERVATIONS, scorer.start)
+    assert_same_rows(scorer.checks().select("stretch_no", "checked_rmse", "retrained"), [(0, 2.0, True), (1, 3.0, True)])
+    assert sorted(tuples(scorer.scored.read().groupBy("predicted_deaths").count())) == [(5, 40), (6, 40), (9, 10)]
+
+
+def test_a_file_that_arrives_with_an_old_date_is_counted(spark, frame, path, tmp_path):
+    reports = AppendTable(spark, path("reports"), REPORT)
+    for obs_id, age_in_days in enumerate([0, 0, 10]):
+        folder = tmp_path / "observations.parquet" / str(obs_id)
+        frame([(obs_id, 0, "Aland", None, 2000, obs_id, at())], OBSERVATIONS).write.parquet(str(folder))
+        for file in folder.iterdir():
+            os.utime(file, (time.time() - age_in_days * 86_400,) * 2)
+        observations = stream_table(spark, str(tmp_path), "observations")
+        views.drop_resends(observations, reports, Progress(path("progress"))).awaitTermination()
+    assert reports.read().count() == 3
+
+
+def test_a_batch_that_is_delivered_again_is_stored_once(spark, path, deliver):
+    results = ParquetResults(spark, path("results"))
+    quarantine = AppendTable(spark, path("refused"), REFUSED_OBSERVATIONS)
+    first, second = noisy_reports(0, 100)[:10], noisy_reports(1, 100)[:5]
+    deliver(
+        [first, first + second],
+        OBSERVATIONS,
+        lambda rows, progress: consumer.score_observations(rows, results, quarantine, progress),
+    )
+    assert_same_rows(results.read().select("source_id"), [row[:1] for row in first + second])
+
+
+def test_a_byte_budget_cuts_a_backlog_between_loads_and_holds_on_a_replay(spark, frame, path, set_conf, crashes):
+    inbox, results = AppendTable(spark, path("in box"), OBSERVATIONS), ParquetResults(spark, path("results"))
+    quarantine = AppendTable(spark, path("refused"), REFUSED_OBSERVATIONS)
+    for batch in range(3):
+        inbox.append(frame(noisy_reports(batch, 100), OBSERVATIONS).repartition(3), str(batch))
+
+    set_conf(MICRO_BATCH_BYTES_SETTING, 1)
+    with pytest.raises(StreamingQueryException, match="crash for the test"):
+        consumer.score_observations(inbox.feed(), results, quarantine, Progress(path("progress"))).awaitTermination()
+    set_conf(MICRO_BATCH_BYTES_SETTING, 10**9)
+    consumer.score_observations(inbox.feed(), results, quarantine, Progress(path("progress"))).awaitTermination()
+    stored = [tuples(results.read([load]).groupBy("batch_id").count()) for load in results.loads()]
+    assert stored == [[(batch, 300)] for batch in range(3)]
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, frame, path):

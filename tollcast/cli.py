@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollcast import schemas
 from tollcast.jobs import daily_run, dashboard, maintenance, producer, scoring
+from tollcast.jobs.pages import Publication
 from tollcast.operators.results import opening_selection, with_zero_metrics
 from tollcast.operators.selections import Selection
 from tollcast.plans.catalogue import QUERIES
-from tollcast.session import build_session, literal_frame
+from tollcast.session import build_session
 from tollcast.sources.csv_export import CsvExports
-from tollcast.sources.landing import LandingZone, read_uploads
+from tollcast.sources.landing import LandingZone
 from tollcast.sources.results import ParquetResults, ResultTable, open_results, read_predictions
-from tollcast.sources.store import AppendTable, SnapshotTable
+from tollcast.sources.store import AppendTable, PublishedTable, SnapshotTable
 from tollcast.sources.topic import open_topic
 from tollcast.streaming import consumer, live
 from tollcast.streaming.runner import Progress
@@ -52,6 +53,7 @@ _OPTIONS = {
     "--year-from": {"type": int, "help": "the first year to show"},
     "--year-to": {"type": int, "help": "the last year to show"},
     "--min-deaths": {"type": int, "default": 0, "help": "the lowest count to show (default: %(default)s)"},
+    "--selections": {"help": "a Parquet table of saved filter settings, to use instead of the filter options"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
 _RESULTS = ("--results", "--table")
@@ -61,7 +63,7 @@ _FILTER = ("--entities", "--year-from", "--year-to", "--min-deaths")
 
 def land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put files into a day's landing folder, replacing those of the same name."""
-    _show(LandingZone(spark, options.landing).land(read_uploads(spark, options.files, options.day)))
+    _show(LandingZone(spark, options.landing).land_files(options.files, options.day))
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,7 +75,7 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the topic with a fresh trend model per micro-batch, into the result table."""
     quarantine = AppendTable(spark, options.quarantine, schemas.REFUSED_MESSAGES_WITH_HEADERS)
-    messages, progress = open_topic(spark, options.topic).stream(), Progress(options.progress, options.interval)
+    messages, progress = open_topic(spark, options.topic).feed(), Progress(options.progress, options.interval)
     consumer.score_topic(messages, _results(spark, options), quarantine, progress).awaitTermination()
 
 
@@ -98,26 +100,24 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the dashboard's cards, panels and summary for one filter setting."""
+    """Publish the whole dashboard: options, bounds, last update, and each filter setting's cards, rows and charts."""
+    predictions, publication = read_predictions(_results(spark, options)), Publication(spark, options.output)
+    publication.publish(predictions, _selections(predictions, options))
+    _show(publication.read("cards"))
+
+
+def summarise(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish one filter setting's figures as two small tables: every panel, and the totals by code and decade."""
     predictions = read_predictions(_results(spark, options))
-    selection = _selection(predictions, options)
-    cards, panels, summary = (
-        SnapshotTable(spark, f"{options.output}/{name}", schema)
-        for name, schema in (("cards", dashboard.CARDS), ("panels", dashboard.PANELS), ("summary", dashboard.SUMMARY))
-    )
-    dashboard.publish_cards(predictions, cards, selection)
-    dashboard.publish_panels(predictions, panels, selection)
-    dashboard.publish_summary(predictions, summary, selection)
-    _show(cards.read())
+    chosen, folder = _selection(predictions, options), options.output
+    dashboard.publish_panels(predictions, PublishedTable(spark, f"{folder}/panels", dashboard.PANELS), chosen)
+    dashboard.publish_summary(predictions, PublishedTable(spark, f"{folder}/summary", dashboard.SUMMARY), chosen)
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the rows that match one filter setting as CSV."""
+    """Write the rows that match each filter setting as CSV, in place of the last export."""
     predictions = read_predictions(_results(spark, options))
-    chosen = _selection(predictions, options)
-    setting = (0, list(chosen.entities), chosen.year_from, chosen.year_to, chosen.min_deaths)
-    selections = literal_frame(spark, [setting], schemas.SELECTIONS)
-    dashboard.export_selections(predictions, selections, CsvExports(spark, options.output))
+    dashboard.export_selections(predictions, _selections(predictions, options), CsvExports(spark, options.output))
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,7 +134,7 @@ def rescore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def chain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land, publish, consume and score files in one run, and show the yearly trend."""
-    _show(daily_run.run_chain(read_uploads(spark, options.files, options.day), options.output).orderBy("year"))
+    _show(daily_run.run_chain_on_files(spark, options.files, options.day, options.output).orderBy("year"))
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -153,8 +153,9 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     watch: ("topic_view", "--topic", "--output", *_STREAM),
     follow: ("result_view", "--results", "--output", *_STREAM),
     backfill: ("--observations", *_RESULTS, "--quarantine", "--load"),
-    report: (*_RESULTS, "--output", *_FILTER),
-    export: (*_RESULTS, "--output", *_FILTER),
+    report: (*_RESULTS, "--output", *_FILTER, "--selections"),
+    summarise: (*_RESULTS, "--output", *_FILTER),
+    export: (*_RESULTS, "--output", *_FILTER, "--selections"),
     compact: (*_RESULTS, "--output"),
     rescore: (*_RESULTS, "--output"),
     chain: ("files", "--output", "--day"),
@@ -205,5 +206,11 @@ def _selection(predictions: DataFrame, options: argparse.Namespace) -> Selection
     return replace(chosen, year_from=options.year_from, year_to=options.year_to, min_deaths=options.min_deaths)
 
 
+def _selections(predictions: DataFrame, options: argparse.Namespace) -> DataFrame | Selection:
+    if options.selections:
+        return predictions.sparkSession.read.schema(schemas.SELECTIONS).parquet(options.selections)
+    return _selection(predictions, options)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -12,14 +12,9 @@ _CELL_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)'
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"?'
 
 
-def text_lines(text: Column) -> Column:
-    """The non-empty lines of a text, without their LF or CRLF ends."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
-
-
 def file_lines(content: Column) -> Column:
-    """The non-empty lines of a whole file, which may start with a byte order mark."""
-    return text_lines(F.regexp_replace(content, r"\A\uFEFF", ""))
+    """The non-empty lines of a whole file, without its byte order mark and their LF or CRLF ends."""
+    return F.array_remove(F.split(F.regexp_replace(content, r"\A\uFEFF", ""), r"\r?\n"), "")
 
 
 def raw_cells(line: Column) -> Column:

@@ -1,10 +1,13 @@
 """The whole chain in one run: from uploaded files to the yearly trend."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.functions.splits import trains_by_key
-from tollcast.jobs.producer import PUBLISHED_FILES, publish_unsent
+from tollcast.jobs.producer import DELIVERY, PUBLISHED_FILES, current_deliveries, publish_changed_days
 from tollcast.operators.charts import yearly_trend
 from tollcast.operators.selections import EVERYTHING
 from tollcast.operators.tallies import tally
@@ -18,23 +21,37 @@ from tollcast.streaming.runner import Progress
 
 
 def run_chain(uploads: DataFrame, root: str) -> DataFrame:
-    """Land, publish, consume, score and store `uploads` under `root`, and return the trend of all stored rows.
+    """Land, publish, consume, score and store `uploads` under `root`, and return the trend of all landed files.
 
-    Each landing day gets its own model. Every stage remembers what it has done, so running again adds only
-    files that are new or whose content has changed.
+    Each landing day gets its own model. Every stage remembers what it has done, so running again works only on
+    the days whose files are new or have changed. Such a day is scored afresh, and only its newest rows count.
     """
-    spark = uploads.sparkSession
-    zone = LandingZone(spark, f"{root}/landing")
-    topic = FolderTopic(spark, f"{root}/topic")
+    return _score_landed(_zone(uploads.sparkSession, root).land(uploads), root)
+
+
+def run_chain_on_files(spark: SparkSession, paths: Sequence[str], day: date | None, root: str) -> DataFrame:
+    """`run_chain` for files on a disk or store, which land on the given day or today."""
+    return _score_landed(_zone(spark, root).land_files(paths, day), root)
+
+
+def _zone(spark: SparkSession, root: str) -> LandingZone:
+    return LandingZone(spark, f"{root}/landing")
+
+
+def _score_landed(receipts: DataFrame, root: str) -> DataFrame:
+    spark = receipts.sparkSession
+    ledger = AppendTable(spark, f"{root}/published", PUBLISHED_FILES)
+    topic = FolderTopic(spark, f"{root}/topic", unit_header=DELIVERY)
     results = ParquetResults(spark, f"{root}/results")
 
-    publish_unsent(zone, zone.land(uploads), topic, AppendTable(spark, f"{root}/published", PUBLISHED_FILES))
+    publish_changed_days(_zone(spark, root), receipts, topic, ledger)
     score_topic(
-        topic.stream(),
+        topic.feed(),
         results,
         AppendTable(spark, f"{root}/quarantine", REFUSED_MESSAGES_WITH_HEADERS),
         Progress(f"{root}/progress"),
         is_train=trains_by_key(),
-        model_per=F.col("headers")["ingest_date"],
+        batch_id=F.col("headers")[DELIVERY].cast("bigint"),
     ).awaitTermination()
-    return yearly_trend(tally(EVERYTHING.apply(results.read())))
+    current = F.col("batch_id").isin([row[DELIVERY] for row in current_deliveries(ledger).collect()])
+    return yearly_trend(tally(EVERYTHING.apply(results.read().where(current))))

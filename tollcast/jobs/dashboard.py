@@ -5,26 +5,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollcast.operators import cards, charts, rankings
+from tollcast.operators import charts, rankings
 from tollcast.operators.results import opening_selection, spans_decades, with_zero_metrics
 from tollcast.operators.selections import EVERYTHING, Selection, match_selections
 from tollcast.operators.tallies import roll_up, tally
 from tollcast.session import materialize
 from tollcast.sources.csv_export import CsvExports
-from tollcast.sources.store import SnapshotTable
+from tollcast.sources.store import PublishedTable
 
 PANELS = "panel string, label string, value double"
-CARDS = (
-    "total_cases bigint, accuracy double, top_entity string, top_entity_cases bigint, entity_count bigint, "
-    "total_text string, accuracy_text string"
-)
 SUMMARY = (
     "grain string, code string, decade bigint, reported_deaths bigint, predicted_deaths double, row_count bigint, "
     "entity_count bigint"
 )
 
 
-def publish_panels(predictions: DataFrame, target: SnapshotTable, selection: Selection | None = None) -> None:
+def publish_panels(predictions: DataFrame, target: PublishedTable, selection: Selection | None = None) -> None:
     """Replace a `PANELS` table with the figures for `selection`, by default those of the opening view.
 
     The selected rows are scanned once, into a summary that all panels share.
@@ -56,17 +52,12 @@ def publish_panels(predictions: DataFrame, target: SnapshotTable, selection: Sel
     target.replace(reduce(DataFrame.union, panels))
 
 
-def publish_cards(predictions: DataFrame, target: SnapshotTable, selection: Selection = EVERYTHING) -> None:
-    """Replace a `CARDS` table with the one row of headline cards for `selection`."""
-    target.replace(cards.with_display_text(cards.headline_cards(_tallies(predictions, selection))))
-
-
-def publish_summary(predictions: DataFrame, target: SnapshotTable, selection: Selection = EVERYTHING) -> None:
+def publish_summary(predictions: DataFrame, target: PublishedTable, selection: Selection = EVERYTHING) -> None:
     """Replace a `SUMMARY` table, from which the map and the decade chart can be drawn at every level."""
     target.replace(charts.code_decade_cube(_tallies(predictions, selection)))
 
 
-def export_selections(predictions: DataFrame, selections: DataFrame, exports: CsvExports) -> None:
+def export_selections(predictions: DataFrame, selections: DataFrame | Selection, exports: CsvExports) -> None:
     """Replace the CSV downloads with the rows that each selection matches now."""
     exports.replace(match_selections(with_zero_metrics(predictions), selections))
 

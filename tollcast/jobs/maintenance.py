@@ -1,4 +1,4 @@
-"""Keeping tables current: upserts, compaction, migration, rescoring and weekly totals."""
+"""Keeping tables current: upserts, the clean panel, compaction, migration, rescoring and weekly totals."""
 
 from datetime import date
 
@@ -12,27 +12,46 @@ from tollcast.jobs.quarantine import set_aside
 from tollcast.models.trend import entity_lines
 from tollcast.operators.lookup import Lookup
 from tollcast.operators.ordering import latest
-from tollcast.operators.reports import SENDING_ORDER, current_predictions, current_reports
+from tollcast.operators.reports import SENDING_ORDER, current_predictions, newer_reports
+from tollcast.operators.series import unbroken_series
 from tollcast.schemas import REPORT, REPORT_KEY, STORED_PREDICTIONS
 from tollcast.session import materialize, run_folder
 from tollcast.sources.folders import Folder
-from tollcast.sources.store import AppendTable, SnapshotTable
+from tollcast.sources.store import AppendTable, KeyedTable, PublishedTable, SnapshotTable
 
 CURRENT_REPORTS = "entity string, year int, obs_id bigint, code string, reported_deaths int, sent_at timestamp_ntz"
+PANEL = "entity string, year int, deaths double, is_filled boolean, obs_id bigint"
+PANEL_YEARS = (1900, 2099)
 COMPACTED = f"{STORED_PREDICTIONS}, removed bigint"
 RESCORED = f"{STORED_PREDICTIONS}, rescored boolean"
 
 _BEFORE_MIGRATION = f"{REPORT}, predicted_deaths double, created_at timestamp_ntz"
 MIGRATED = f"{_BEFORE_MIGRATION}, model_rmse double, model_r2 double, outcome string"
 
-_CURRENT_COUNTS = "entity string, year int, reported_deaths int, sent_at timestamp_ntz, obs_id bigint"
+_COUNTS = "entity string, year int, reported_deaths int, sent_at timestamp_ntz, obs_id bigint"
 _WEEKLY_TOTALS = "week_start date, year int, total_deaths bigint, entity_count bigint, total_change bigint"
 
 
-def upsert_reports(delivery: DataFrame, table: SnapshotTable, quarantine: AppendTable, load: str) -> None:
-    """Merge observations into a `CURRENT_REPORTS` table. The later send time wins, not the later delivery."""
+def open_current_reports(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, CURRENT_REPORTS, REPORT_KEY)
+
+
+def upsert_reports(delivery: DataFrame, table: KeyedTable, quarantine: AppendTable, load: str) -> None:
+    """Merge observations into the current reports, writing only the keys that change.
+
+    The later send time wins, not the later delivery.
+    """
     complete = set_aside(delivery, completeness_rules(), quarantine, load).withColumn("code", known_code())
-    table.replace(current_reports(table.read().unionByName(complete.select(table.columns))))
+    table.upsert(newer_reports(complete.select(table.columns), table.read()), table.newest_version() + 1)
+
+
+def publish_panel(observations: DataFrame, target: PublishedTable, quarantine: AppendTable, load: str) -> None:
+    """Replace a `PANEL` table with one unbroken yearly series per area. Unusable rows go to `quarantine`."""
+    implausible = {
+        "year_out_of_range": ~F.col("year").between(*PANEL_YEARS),
+        "negative_deaths": F.col("reported_deaths") < 0,
+    }
+    target.replace(unbroken_series(set_aside(observations, {**completeness_rules(), **implausible}, quarantine, load)))
 
 
 def compact(predictions: DataFrame, target: SnapshotTable) -> None:
@@ -82,42 +101,51 @@ class WeeklyTotals:
     """Each year's total as it stood after every week of deliveries, in which revisions replace earlier counts."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reports = SnapshotTable(spark, f"{folder}/reports", _CURRENT_COUNTS)
+        self.reports = KeyedTable(spark, f"{folder}/reports", f"{_COUNTS}, replaced_deaths int", REPORT_KEY)
+        self.stragglers = AppendTable(spark, f"{folder}/stragglers", _COUNTS)
         self.totals = AppendTable(spark, f"{folder}/totals", _WEEKLY_TOTALS)
 
     def load_week(self, observations: DataFrame, monday: date) -> None:
-        """Apply one week's observations to the stored state. Weeks come in order, and a loaded one is skipped.
+        """Store the reports that one week's observations change, and add the differences to the last totals.
 
-        Stragglers of a closed week can be passed along with any later one; they never replace newer reports.
+        The figures of a closed week stand. What is new in its observations waits in `stragglers`, and counts
+        from the next week that is loaded. Stragglers never replace newer reports.
         """
-        if self.totals.holds(monday.isoformat()):
-            return
-        version = monday.toordinal()
-        known = self.reports.read(before=version).unionByName(observations.select(self.reports.columns))
-        self.reports.replace(current_reports(known), version)
-
-        previous = self.totals.read(self.totals.loads()[-1:]).select("year", F.col("total_deaths").alias("previous"))
-        total = F.sum("reported_deaths")
-        figures = (
-            self.reports.read()
-            .unionByName(previous, allowMissingColumns=True)
-            .groupBy("year")
-            .agg(
-                total.alias("total_deaths"),
-                F.count("reported_deaths").alias("entity_count"),
-                (total - F.coalesce(F.sum("previous"), F.lit(0))).alias("total_change"),
-            )
-        )
-        self.totals.append(figures.withColumn("week_start", F.lit(monday)), monday.isoformat())
+        self._close_last_week()
+        last, counts = self.reports.newest_version(), observations.select(self.stragglers.columns)
+        waiting_loads = [load for load in self.stragglers.loads() if load.startswith(f"{last}-")]
+        waiting = self.stragglers.read(waiting_loads)
+        changes = newer_reports(counts.union(waiting), self.reports.read())
+        if monday.toordinal() > last:
+            self.reports.upsert(changes, monday.toordinal())
+            self._close_last_week()
+        elif not (unseen := changes.select(waiting.columns).subtract(waiting)).isEmpty():
+            self.stragglers.append(unseen, f"{last}-{len(waiting_loads)}")
 
     def load_backlog(self, observations: DataFrame) -> None:
         """Load observations of many weeks. They are split by week in one scan, so each load reads only its own."""
         spark = observations.sparkSession
         dated = observations.where(is_complete() & F.isnotnull("sent_at")).select(
-            *self.reports.columns, week_start(F.col("sent_at")).alias("week")
+            *self.stragglers.columns, week_start(F.col("sent_at")).alias("week")
         )
         weeks = Folder(spark, run_folder(spark, "weeks"))
         latest(dated, ["week", *REPORT_KEY], SENDING_ORDER).write.partitionBy("week").parquet(weeks.path)
         for monday in weeks.names("week="):
-            rows = spark.read.schema(self.reports.schema).parquet(weeks / f"week={monday}")
+            rows = spark.read.schema(self.stragglers.schema).parquet(weeks / f"week={monday}")
             self.load_week(rows, date.fromisoformat(monday))
+
+    def _close_last_week(self) -> None:
+        """Write the totals of the week whose reports were stored last, unless that is done."""
+        version = self.reports.newest_version()
+        if version < 0 or self.totals.holds((monday := date.fromordinal(version)).isoformat()):
+            return
+        difference = F.col("reported_deaths").cast("bigint") - F.coalesce("replaced_deaths", F.lit(0))
+        is_new = F.isnull("replaced_deaths").cast("bigint")
+        figures = (
+            self.totals.read(self.totals.loads()[-1:])
+            .select("year", "total_deaths", "entity_count", F.lit(0).alias("total_change"))
+            .union(self.reports.changes(version).select("year", difference, is_new, difference))
+            .groupBy("year")
+            .agg(*(F.sum(name).alias(name) for name in ("total_deaths", "entity_count", "total_change")))
+        )
+        self.totals.append(figures.withColumn("week_start", F.lit(monday)), monday.isoformat())

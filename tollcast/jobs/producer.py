@@ -3,45 +3,59 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollcast.functions.clock import utc_now
 from tollcast.functions.reports import completeness_rules, first_broken, known_code
-from tollcast.operators.csv_files import FILE_KEY, csv_reports, is_csv
+from tollcast.operators.csv_files import FILE_KEY, is_csv, landed_reports
 from tollcast.operators.messages import encode
+from tollcast.operators.ordering import latest
+from tollcast.session import materialize
 from tollcast.sources.landing import LandingZone
 from tollcast.sources.store import AppendTable
 from tollcast.sources.topic import FolderTopic, Topic
 
 FLAGGED_LINES = "ingest_date date, file_name string, record_no bigint, line string, problem string"
-PUBLISHED_FILES = "ingest_date date, file_name string, size_bytes bigint, content_md5 string"
+PUBLISHED_FILES = "ingest_date date, file_name string, size_bytes bigint, content_md5 string, run_no bigint"
+
+DELIVERY = "delivery"
 
 
 def read_days(zone: LandingZone, quarantine: AppendTable, load: str, days: Iterable[date] | None = None) -> DataFrame:
     """The typed rows of the given days, or of all. Those with a `problem` are also copied to `quarantine`."""
-    reports = csv_reports(zone.csv_blocks(zone.files(days))).withColumn("problem", first_broken(completeness_rules()))
+    flagged = landed_reports(zone.csv_lines(days)).withColumn("problem", first_broken(completeness_rules()))
+    reports = materialize(flagged.withColumn("line", F.when(F.isnotnull("problem"), F.col("line"))))
     quarantine.append(reports.where(F.isnotnull("problem")), load)
     return reports.drop("line")
 
 
 def publish_days(zone: LandingZone, topic: Topic, load: str, days: Iterable[date] | None = None) -> None:
     """Publish every CSV row of the given days, or of all, stamped with the send time and traced to its file."""
-    topic.publish(_messages(zone, zone.files(days)), load)
+    topic.publish(encode(landed_reports(zone.csv_lines(days)), utc_now(), FILE_KEY), load)
 
 
-def publish_unsent(zone: LandingZone, receipts: DataFrame, topic: FolderTopic, ledger: AppendTable) -> None:
-    """Publish those landed files whose present content has not been published yet.
+def publish_changed_days(zone: LandingZone, receipts: DataFrame, topic: FolderTopic, ledger: AppendTable) -> None:
+    """Publish anew, and in full, each day on which a CSV file has landed that is new or has changed.
 
-    The files are entered in `ledger` first and then sent under the entry's label. A run that stops in
-    between is finished by the next one.
+    The changed files are entered in `ledger` first, and their days are then sent under the entry's label, with
+    a `DELIVERY` header. A run that stops in between is finished by the next one.
     """
-    unsent = receipts.where(is_csv()).join(ledger.read(), [*FILE_KEY, "content_md5"], "left_anti")
-    if not unsent.isEmpty():
-        ledger.append(unsent, f"{len(ledger.loads()):08d}")
+    published = latest(ledger.read(), FILE_KEY, ["run_no"])
+    changed = materialize(receipts.where(is_csv()).join(published, [*FILE_KEY, "content_md5"], "left_anti"))
+    if not changed.isEmpty():
+        run_no = len(ledger.loads())
+        ledger.append(changed.withColumn("run_no", F.lit(run_no)), f"{run_no:08d}")
     for load in ledger.loads():
         if not topic.holds(load):
-            topic.publish(_messages(zone, ledger.read([load])), load)
+            days = [row.ingest_date for row in ledger.read([load]).select("ingest_date").distinct().collect()]
+            reports = landed_reports(zone.csv_lines(days)).withColumn(DELIVERY, _delivery(F.lit(int(load))))
+            topic.publish(encode(reports, utc_now(), [*FILE_KEY, DELIVERY]), load)
+
+
+def current_deliveries(ledger: AppendTable) -> DataFrame:
+    """The `DELIVERY` that each day was last published as. It supersedes the day's earlier ones."""
+    return ledger.read().groupBy("ingest_date").agg(_delivery(F.max("run_no")).alias(DELIVERY)).select(DELIVERY)
 
 
 def replay_observations(observations: DataFrame, topic: Topic, load: str) -> None:
@@ -50,5 +64,6 @@ def replay_observations(observations: DataFrame, topic: Topic, load: str) -> Non
     topic.publish(encode(reports, F.col("sent_at"), ["obs_id"]), load)
 
 
-def _messages(zone: LandingZone, files: DataFrame) -> DataFrame:
-    return encode(csv_reports(zone.csv_blocks(files, numbered=False)), utc_now(), FILE_KEY)
+def _delivery(run_no: Column) -> Column:
+    """One day as published by one run: the run's number followed by the day as YYYYMMDD."""
+    return run_no.cast("bigint") * 10**8 + F.date_format("ingest_date", "yyyyMMdd").cast("bigint")

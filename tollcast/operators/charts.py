@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollcast.functions.reports import decade, known_code
+from tollcast.operators.ordering import numbered_within
 from tollcast.operators.tallies import roll_up
 
 DEATH_MEASURES = ("reported_deaths", "predicted_deaths")
@@ -57,6 +58,14 @@ def long_form(wide: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> D
     return numeric.unpivot(list(ids), list(measures), "variable", "value")
 
 
+def line_points(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Two points per prediction row, reported and predicted, with their `point_no` along their entity's line."""
+    rows = predictions.select(*by, "id", "entity", "year", *DEATH_MEASURES)
+    placed = numbered_within(rows, [*by, "entity"], ["year", "id"], "point_no")
+    points = long_form(placed, [*by, "id", "entity", "year", "point_no"], DEATH_MEASURES)
+    return points.select(*by, "id", "variable", "entity", "year", "point_no", "value")
+
+
 def bar_charts(tallies: DataFrame, show_decades: Column) -> DataFrame:
     """The bars of the 'year' chart and, if `show_decades` holds, of the 'decade' chart, in long form."""
     years = roll_up(tallies, F.col("year").cast("bigint").alias("period")).withColumn("chart", F.lit("year"))

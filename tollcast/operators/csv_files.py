@@ -1,19 +1,20 @@
 """From CSV files to typed reports.
 
-Files are handled as *line blocks*: rows with the columns that identify the file, its `header` line, an
+Uploads are handled as *line blocks*: rows with the columns that identify the file, its `header` line, an
 array of its record `lines`, and `records_before`, the number of records in the file's earlier blocks.
-A large file has many blocks, so no task has to parse all of it.
+A large file has many blocks, so no task has to parse all of it. Landed files come line by line instead.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollcast.functions import csv_text
 from tollcast.functions.planning import evaluated_once
-from tollcast.operators.ordering import latest
+from tollcast.operators.lookup import Lookup
 from tollcast.schemas import FIELD_OF_COLUMN
+from tollcast.session import materialize
 
 FILE_KEY = ("ingest_date", "file_name")
 LINES_PER_BLOCK = 10_000
@@ -27,10 +28,20 @@ def is_csv() -> Column:
 
 
 def winning_uploads(uploads: DataFrame) -> DataFrame:
-    """The last upload of each day and name, with the number of uploads that it `replaced`."""
+    """The last upload of each day and name, with the number of uploads that it `replaced`.
+
+    The few names that were uploaded more than once are settled on the narrow columns, so no content is sorted.
+    """
     dated = uploads.withColumn("ingest_date", F.col("uploaded_at").cast("date"))
-    replaced = (F.count("*") - 1).alias("replaced")
-    return latest(dated, FILE_KEY, ["uploaded_at", "upload_id"], replaced).drop("uploaded_at")
+    last_id = F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("last_id")
+    contested = dated.groupBy(*FILE_KEY).agg(last_id, (F.count("*") - 1).alias("replaced")).where("replaced > 0")
+    return (
+        Lookup(materialize(contested), FILE_KEY)
+        .join(dated)
+        .where(F.isnull("last_id") | (F.col("upload_id") == F.col("last_id")))
+        .fillna({"replaced": 0})
+        .drop("uploaded_at", "last_id")
+    )
 
 
 def repeated_contents(uploads: DataFrame) -> DataFrame:
@@ -79,22 +90,36 @@ def csv_reports(blocks: DataFrame) -> DataFrame:
     32-bit integers. Nothing is trimmed, and no line is dropped.
     """
     file_columns = [name for name in blocks.columns if name not in _BLOCK_COLUMNS]
-    places = [
-        (F.array_position("names", field) - 1).cast("int").alias(column) for column, field in FIELD_OF_COLUMN.items()
-    ]
     records = (
-        blocks.withColumn("names", csv_text.column_names(F.col("header")))
-        .select(*file_columns, "records_before", "lines", F.struct(*places).alias("places"))
+        _with_places(blocks)
         .select(*file_columns, "records_before", "places", F.posexplode("lines").alias("index", "line"))
-        .withColumn("cells", csv_text.raw_cells(F.col("line")))
-        .withColumns({name: csv_text.unquoted(F.get("cells", F.col("places")[name])) for name in FIELD_OF_COLUMN})
+        .withColumn("record_no", F.col("records_before") + F.col("index") + 1)
     )
-    report = F.struct(
-        *(F.nullif(name, F.lit("")).alias(name) for name in ("entity", "code")),
-        *(csv_text.whole_number(F.col(name)).alias(name) for name in ("year", "reported_deaths")),
+    return _typed(records, file_columns)
+
+
+def landed_reports(lines: DataFrame) -> DataFrame:
+    """`csv_reports` for the result of `LandingZone.csv_lines`, which is read once.
+
+    The lines of a file's split lie together in one task. Counting them per split is thus enough to number them
+    within the file, and they need no sort.
+    """
+    split = [*FILE_KEY, "split_start"]
+    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    in_file = Window.partitionBy(*FILE_KEY).orderBy("split_start")
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.min(F.struct("line_id", "line")).alias("first"), F.count("*").alias("line_count"))
+        .withColumns(
+            {
+                "header": F.first("first.line").over(in_file),
+                "shift": F.sum("line_count").over(in_file) - F.col("line_count") - F.col("first.line_id"),
+            }
+        )
     )
-    record_no = (F.col("records_before") + F.col("index") + 1).alias("record_no")
-    return records.withColumn("report", evaluated_once(report)).select(*file_columns, record_no, "report.*", "line")
+    layouts = materialize(_with_places(splits).select(*split, "line_count", "shift", "places"))
+    placed = Lookup(layouts, split, counted_in="line_count").join(lines)
+    return _typed(placed.withColumn("record_no", F.col("line_id") + F.col("shift")).where("record_no > 0"), FILE_KEY)
 
 
 def inferred_columns(blocks: DataFrame, file_key: Sequence[str] = FILE_KEY) -> DataFrame:
@@ -130,3 +155,21 @@ def inferred_columns(blocks: DataFrame, file_key: Sequence[str] = FILE_KEY) -> D
         records,
         (records - filled).alias("empty_count"),
     )
+
+
+def _with_places(headed: DataFrame) -> DataFrame:
+    """Add the `places` of the report's columns in the `header`; -1 for one that is missing."""
+    places = [
+        (F.array_position("names", field) - 1).cast("int").alias(column) for column, field in FIELD_OF_COLUMN.items()
+    ]
+    return headed.withColumn("names", csv_text.column_names(F.col("header"))).withColumn("places", F.struct(*places))
+
+
+def _typed(records: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    cells = {name: csv_text.unquoted(F.get("cells", F.col("places")[name])) for name in FIELD_OF_COLUMN}
+    records = records.withColumn("cells", csv_text.raw_cells(F.col("line"))).withColumns(cells)
+    report = F.struct(
+        *(F.nullif(name, F.lit("")).alias(name) for name in ("entity", "code")),
+        *(csv_text.whole_number(F.col(name)).alias(name) for name in ("year", "reported_deaths")),
+    )
+    return records.withColumn("report", evaluated_once(report)).select(*file_columns, "record_no", "report.*", "line")

@@ -55,6 +55,14 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return placed.withColumn(name, F.col(name) + shift).drop(SLICE)
 
 
+def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group of non-null `keys` from 1. Unlike in a window, a large group spans many tasks."""
+    overall = numbered(rows, [*keys, *order], name)
+    groups = materialize(overall.groupBy(*keys).agg(F.min(name).alias("first_no"), F.count("*").alias("group_rows")))
+    placed = Lookup(groups, keys, counted_in="group_rows").join(overall)
+    return placed.withColumn(name, F.col(name) - F.col("first_no") + 1).select(*rows.columns, name)
+
+
 def exact_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:
     """Per `key`, the exact `median` of a non-null `value` that occurs `weight` times.
 

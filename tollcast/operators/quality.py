@@ -70,15 +70,15 @@ def name_variants(reports: DataFrame) -> DataFrame:
     same_name = Window.partitionBy("name")
     usual = F.min(F.struct(-F.col("row_count"), "entity")).over(same_name)["entity"]
     return (
-        spellings.withColumn("name", _folded_name(F.col("entity")))
+        spellings.withColumn("name", folded_name(F.col("entity")))
         .withColumns({"usual_entity": usual, "variant_count": F.count("*").over(same_name)})
         .where(F.col("variant_count") > 1)
         .drop("name")
     )
 
 
-def _folded_name(entity: Column) -> Column:
-    """Spark has no Unicode normalisation, so that step runs in pandas, once per distinct spelling."""
+def folded_name(entity: Column) -> Column:
+    """What all spellings of a name share. Unicode composition runs in pandas, so pass distinct spellings."""
 
     @F.pandas_udf("string")
     def composed_lower_case(names: pd.Series) -> pd.Series:

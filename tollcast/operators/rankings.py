@@ -30,9 +30,9 @@ def worst_hit(standings: DataFrame, by: Sequence[str] = (), places: int = PLACES
     return top(standings, places, [F.desc("total_deaths"), "entity"], by).withColumn("share_pct", _share(by))
 
 
-def best_predicted(standings: DataFrame, places: int = PLACES) -> DataFrame:
+def best_predicted(standings: DataFrame, by: Sequence[str] = (), places: int = PLACES) -> DataFrame:
     """The entities with the highest accuracy."""
-    return top(standings.where(F.isnotnull("accuracy")), places, [_most_accurate(), "entity"])
+    return top(standings.where(F.isnotnull("accuracy")), places, [_most_accurate(), "entity"], by)
 
 
 def both_rankings(standings: DataFrame, by: Sequence[str], places: int = PLACES) -> DataFrame:

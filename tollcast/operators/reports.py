@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollcast.functions.reports import is_complete
-from tollcast.operators.lookup import hot_keys
+from tollcast.operators.lookup import Lookup, hot_keys
 from tollcast.operators.ordering import SLICE, latest, range_slices
 from tollcast.schemas import REPORT_KEY
 from tollcast.session import materialize
@@ -25,6 +25,18 @@ def current_counts(observations: DataFrame) -> DataFrame:
     return current_reports(observations.select(*REPORT_KEY, "reported_deaths", *SENDING_ORDER)).drop(*SENDING_ORDER)
 
 
+def newer_reports(observations: DataFrame, current: DataFrame) -> DataFrame:
+    """The observations that replace a `current` report or bring a new key, with the `replaced_deaths`, if any.
+
+    While the observations have few keys, the current reports are scanned but not shuffled.
+    """
+    offered, key = materialize(current_reports(observations)), list(REPORT_KEY)
+    held = Lookup(offered.select(key), key).join(current, "inner")
+    sent = F.struct(*SENDING_ORDER)
+    rivals = held.select(*key, sent.alias("held"), F.col("reported_deaths").alias("replaced_deaths"))
+    return offered.join(rivals, key, "left").where(F.isnull("held") | (sent > F.col("held"))).drop("held")
+
+
 def current_predictions(predictions: DataFrame) -> DataFrame:
     """The row written last for each entity and year, with the number of rows `removed` in its favour."""
     return latest(predictions, REPORT_KEY, WRITING_ORDER, (F.count("*") - 1).alias("removed"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.operators.lookup import Lookup
@@ -37,12 +37,21 @@ class Selection:
 EVERYTHING = Selection()
 
 
-def match_selections(predictions: DataFrame, selections: DataFrame) -> DataFrame:
+def selection_ids(spark: SparkSession, selections: DataFrame | Selection) -> DataFrame:
+    """The `selection_id` of each of the `selections`. A single one has the id 0."""
+    ids = spark.range(1, numPartitions=1) if isinstance(selections, Selection) else selections.select("selection_id")
+    return ids.toDF("selection_id")
+
+
+def match_selections(predictions: DataFrame, selections: DataFrame | Selection) -> DataFrame:
     """Each row once for every selection that it matches, with that `selection_id`.
 
     Rows are not tested against all selections. A selection is filed under each entity that it names or, if
-    it names none, under each year bin that it covers; a row looks up its own entity and its own bin.
+    it names none, under each year bin that it covers; a row looks up its own entity and its own bin. A single
+    `Selection` is applied as a filter instead, so that it reaches the scan.
     """
+    if isinstance(selections, Selection):
+        return selections.apply(predictions).select(F.lit(0).cast("bigint").alias("selection_id"), "*")
     year, year_from, year_to = F.col("year"), F.col("year_from"), F.col("year_to")
     bins = F.sequence(
         _year_bin(F.coalesce(year_from, F.lit(_FIRST_BINNED_YEAR))),

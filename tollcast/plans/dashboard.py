@@ -6,12 +6,13 @@ Repeated reports count as often as they are stored. Like the dashboard, the figu
 from pyspark.sql import DataFrame, SparkSession
 
 from tollcast.jobs import dashboard
+from tollcast.jobs.pages import Publication
 from tollcast.operators import cards, charts, estimates, rankings, results
 from tollcast.operators.selections import EVERYTHING, match_selections
 from tollcast.operators.tallies import tally
 from tollcast.session import run_folder
 from tollcast.sources.csv_export import CsvExports
-from tollcast.sources.store import SnapshotTable
+from tollcast.sources.store import PublishedTable, SnapshotTable
 from tollcast.sources.tables import read_table, table_path
 
 _PER_SELECTION = ("selection_id",)
@@ -38,7 +39,7 @@ def bounds_and_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every figure of the dashboard as it opens; one row per panel and label."""
-    panels = SnapshotTable(spark, run_folder(spark, "panels"), dashboard.PANELS)
+    panels = PublishedTable(spark, run_folder(spark, "panels"), dashboard.PANELS)
     dashboard.publish_panels(_stored(spark, data_dir), panels)
     return panels.read()
 
@@ -101,7 +102,7 @@ def trend_bars_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one summary table that serves the map and the decade chart at every level."""
-    summary = SnapshotTable(spark, run_folder(spark, "code-decade"), dashboard.SUMMARY)
+    summary = PublishedTable(spark, run_folder(spark, "code-decade"), dashboard.SUMMARY)
     dashboard.publish_summary(_stored(spark, data_dir), summary)
     return summary.read()
 
@@ -133,6 +134,19 @@ def selection_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.code_totals(_selected_tallies(spark, data_dir), _PER_SELECTION)
 
 
+def selection_line_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line chart of every saved selection: reported and predicted deaths by entity, in drawing order."""
+    matched = match_selections(_stored(spark, data_dir), read_table(spark, data_dir, "selections"))
+    return charts.line_points(matched, _PER_SELECTION)
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish options, bounds, and every saved selection's cards, rows and charts; control figures per page."""
+    publication = Publication(spark, run_folder(spark, "dashboard"))
+    publication.publish(_stored(spark, data_dir), read_table(spark, data_dir, "selections"))
+    return publication.contents()
+
+
 def export_selections_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows of every saved selection as a CSV download; the files as read back."""
     exports = CsvExports(spark, run_folder(spark, "exports"))

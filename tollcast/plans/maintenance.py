@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollcast.jobs import maintenance
 from tollcast.schemas import METRIC_COLUMNS, REFUSED_OBSERVATIONS, REPORT_KEY
 from tollcast.session import run_folder
-from tollcast.sources.store import AppendTable, SnapshotTable
+from tollcast.sources.store import AppendTable, PublishedTable, SnapshotTable
 from tollcast.sources.tables import read_table
 from tollcast.streaming.replay import deliveries
 
@@ -15,13 +15,22 @@ _STORED_VALUES = ("code", "reported_deaths", "predicted_deaths", *METRIC_COLUMNS
 def upsert_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the observations, in two deliveries, into a table with one current report per entity and year."""
     folder = run_folder(spark, "current-reports")
-    table = SnapshotTable(spark, f"{folder}/reports", maintenance.CURRENT_REPORTS)
+    table = maintenance.open_current_reports(spark, f"{folder}/reports")
     quarantine = AppendTable(spark, f"{folder}/quarantine", REFUSED_OBSERVATIONS)
     for number, delivery in enumerate(deliveries(read_table(spark, data_dir, "observations"), 2)):
         maintenance.upsert_reports(delivery, table, quarantine, load=f"delivery-{number}")
     return table.read()
 
 
+def build_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unbroken yearly series per area: spellings united, revisions applied, and unreported years estimated."""
+    folder = run_folder(spark, "clean-panel")
+    panel = PublishedTable(spark, f"{folder}/panel", maintenance.PANEL)
+    quarantine = AppendTable(spark, f"{folder}/quarantine", REFUSED_OBSERVATIONS)
+    maintenance.publish_panel(read_table(spark, data_dir, "observations"), panel, quarantine, load="all")
+    return panel.read()
+
+
 def compact_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the result table without repeats, so that totals count each report once."""
     table = SnapshotTable(spark, run_folder(spark, "compacted"), maintenance.COMPACTED)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollcast.operators import estimates, quality, reports
+from tollcast.operators import estimates, quality, reports, series
 from tollcast.sources.tables import read_table
 
 
@@ -38,6 +38,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_years(read_table(spark, data_dir, "observations"))
 
 
+def detect_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of years in which an entity's deaths far exceed its own moving average, with peak and excess."""
+    return series.outbreaks(reports.current_counts(read_table(spark, data_dir, "observations")))
+
+
 def model_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fallback rows, unusable metrics and the real prediction error, by the day on which rows were stored."""
     return quality.daily_model_quality(read_table(spark, data_dir, "stored_predictions"))

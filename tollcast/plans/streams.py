@@ -13,11 +13,9 @@ from tollcast.sources.tables import read_table, stream_table
 from tollcast.sources.topic import FolderTopic
 from tollcast.streaming import consumer, live, producer
 from tollcast.streaming.drift import DriftingScorer
-from tollcast.streaming.replay import recovery_drill, replay
+from tollcast.streaming.replay import recovery_drill
 from tollcast.streaming.runner import Progress
 
-_DRIFT_CHECKS = 5
-
 
 def stream_publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each CSV upload once as it arrives; what the topic holds for every file."""
@@ -65,12 +63,13 @@ def stream_score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the observations past a standing model that is retrained on drift; each row with its check."""
-    folder = run_folder(spark, "drift")
-    scorer = DriftingScorer(spark, folder)
-    replay(read_table(spark, data_dir, "observations"), _DRIFT_CHECKS, folder, scorer.start)
-    checks = scorer.checks.read().select("micro_batch", "checked_mae", "allowed_mae", "retrained")
-    return Lookup(checks, ["micro_batch"]).join(scorer.scored.read()).fillna({"retrained": False})
+    """Score the observations with a standing model that is retrained on drift; each row with its check."""
+    return _scored_with_checks(_observations(spark, data_dir))
+
+
+def stream_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same standing model on the feed whose level shifts; each row with its check."""
+    return _scored_with_checks(stream_table(spark, data_dir, "drifting_observations"))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +107,13 @@ def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once_drained(live.PRODUCER_RUNS, _topic(spark, data_dir))
 
 
+def _scored_with_checks(observations: DataFrame) -> DataFrame:
+    folder, progress = _workplace(observations.sparkSession, "drift")
+    scorer = DriftingScorer(observations.sparkSession, folder)
+    scorer.start(observations, progress).awaitTermination()
+    return Lookup(scorer.checks(), ["stretch_no"]).join(scorer.scored.read()).fillna({"retrained": False})
+
+
 def _once_drained(table: live.LiveTable, stream: DataFrame) -> DataFrame:
     folder, progress = _workplace(stream.sparkSession, "live-table")
     table.start(stream, f"{folder}/table", progress).awaitTermination()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tollcast.schemas import REPORT
-from tollcast.sources.store import SnapshotTable
+from tollcast.sources.store import PublishedTable
 
 EXPORTED_ROWS = (
     f"selection_id bigint, {REPORT}, predicted_deaths double, created_at timestamp_ntz, "
@@ -27,15 +27,15 @@ _DIALECT = {
 _ROWS_PER_FILE = 2_000_000
 
 
-class CsvExports(SnapshotTable):
+class CsvExports(PublishedTable):
     """One folder of CSV files per `selection_id`. In name order, a folder's files are sorted by entity and year."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, EXPORTED_ROWS)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
+    def replace(self, rows: DataFrame) -> None:
         # The `id` is not exported. Sorting by it spreads one much-repeated report over several tasks.
-        return super().replace(rows.orderBy("selection_id", "entity", "year", "id"), version)
+        super().replace(rows.orderBy("selection_id", "entity", "year", "id"))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy("selection_id").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._to_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -44,6 +46,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def matches(self) -> list[str]:
+        """The locations of what the path names, or else of what it matches as a pattern."""
+        if self.exists():
+            return [self.uri]
+        return [entry.getPath().toUri().toASCIIString() for entry in self._fs.globStatus(self._root) or ()]
+
     def move_in(self, source: str, name: str) -> None:
         """Make `source` appear under `name`; in one step on file systems whose rename is atomic."""
         self.create()
@@ -54,6 +62,31 @@ class Folder:
         """Let `write` fill a hidden draft, then reveal it as `name`. Returns False if `name` was there already."""
         if self.contains(name):
             return False
+        self._reveal(name, write)
+        return True
+
+    def replace(self, name: str, write: Callable[[str], None]) -> None:
+        """Like `commit`, but once the draft is complete an earlier entry makes way for it.
+
+        That entry is not removed. It is kept beside the folder, in `<folder>_replaced`, where no reader of the
+        folder comes across it.
+        """
+
+        def write_and_make_way(draft: str) -> None:
+            write(draft)
+            if self.contains(name):
+                archive = Folder(self._spark, f"{self._fs.makeQualified(self._root).toString()}_replaced")
+                archive.move_in(self / name, datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
+
+        self._reveal(name, write_and_make_way)
+
+    def discard_own(self, name: str) -> None:
+        """Remove an entry if this very object wrote it. What other runs or tools wrote is never removed."""
+        if name in self._own_entries:
+            self._own_entries.remove(name)
+            self._fs.delete(self._to_path(self / name), True)
+
+    def _reveal(self, name: str, write: Callable[[str], None]) -> None:
         draft = f"_draft-{uuid.uuid4().hex}"
         self._own_entries.add(draft)
         try:
@@ -62,10 +95,3 @@ class Folder:
             self._own_entries.add(name)
         finally:
             self.discard_own(draft)
-        return True
-
-    def discard_own(self, name: str) -> None:
-        """Remove an entry if this very object wrote it. What other runs or tools wrote is never removed."""
-        if name in self._own_entries:
-            self._own_entries.remove(name)
-            self._fs.delete(self._to_path(self / name), True)

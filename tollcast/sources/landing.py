@@ -1,59 +1,46 @@
 """The landing zone: one folder per day (YYYY-MM-DD) with the uploaded files under their own names.
 
-Tasks open the files through Arrow, because Spark's own file formats cannot do this job: its writers choose
-the file names, and its readers silently skip names that start with `_` or `.`.
+Tasks write the files through Arrow, because Spark's writers choose their own file names. Spark's text source reads
+them back, but for the few names that it would skip or misread.
 """
 
+import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import date
+from contextlib import contextmanager
+from datetime import date, datetime, timezone
 from functools import partial
+from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import NativeFile, fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollcast.functions.clock import utc_now
-from tollcast.functions.csv_text import text_lines
 from tollcast.operators.csv_files import FILE_KEY, is_csv, winning_uploads
+from tollcast.operators.ordering import latest
 from tollcast.session import literal_frame, materialize
 from tollcast.sources.folders import Folder
 
-BLOCK_BYTES = 2 * 1024 * 1024
-_TASK_BYTES = 128 * 1024 * 1024
-_OPEN_COST_BYTES = 64 * 1024
-_READ_AHEAD_BYTES = 8 * 1024
+_CHUNK_BYTES = 4 * 1024 * 1024
+
+# Names that Spark takes for hidden, unfinished or compressed files, or that Hadoop cannot open.
+_NOT_FOR_SPARK = r"(?i)\A[_.]|:|\.(_COPYING_|gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd|passthrough)\z"
 
 _FILE = "ingest_date date, file_name string"
-_LISTING = f"{_FILE}, size_bytes bigint"
+_LISTING = "location string, file_name string, size_bytes bigint, modified bigint"
 _RECEIPTS = f"{_FILE}, upload_id bigint, size_bytes bigint, content_md5 string, replaced bigint"
-_TEXTS = f"{_FILE}, start bigint, header string, text binary, records_before bigint"
-
-
-def read_uploads(spark: SparkSession, paths: Sequence[str], day: date | None = None) -> DataFrame:
-    """The files at `paths` as uploads of the given day, or of this moment. Their bytes are kept as they are.
-
-    Of files with the same name, the one modified last counts as uploaded last. Spark passes over empty files
-    and those whose names start with `_` or `.`.
-    """
-    uploaded_at = utc_now() if day is None else F.lit(day).cast("timestamp_ntz")
-    return spark.read.load(list(paths), "binaryFile").select(
-        F.unix_micros("modificationTime").alias("upload_id"),
-        uploaded_at.alias("uploaded_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string"),
-    )
+_LINES = f"{_FILE}, split_start bigint, line string"
 
 
 class LandingZone:
-    """The day folders under `root`. Files are read in byte ranges of `block_bytes`."""
+    """The day folders under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = Folder(spark, root)
-        self._block_bytes = block_bytes
 
     def land(self, uploads: DataFrame) -> DataFrame:
         """Write the winning upload of each day and name, byte for byte, and return one receipt per file.
@@ -66,109 +53,123 @@ class LandingZone:
         )
         return materialize(files.mapInPandas(partial(_write_files, self._root.uri), _RECEIPTS))
 
+    def land_files(self, paths: Sequence[str], day: date | None = None) -> DataFrame:
+        """`land` the files, folders and patterns in `paths` on the given day, or today (UTC).
+
+        Every file is copied as a stream, whatever its name and size. Of files with the same name, the one modified
+        last wins; its `upload_id` is that time in microseconds.
+        """
+        found = {path: Folder(self._spark, path).matches() for path in paths}
+        if missing := [path for path, locations in found.items() if not locations]:
+            raise FileNotFoundError(f"Nothing matches {', '.join(missing)}.")
+        sources = self._listing({location for locations in found.values() for location in locations})
+        winners = latest(sources, ["file_name"], ["modified", "location"], (F.count("*") - 1).alias("replaced"))
+        files = winners.withColumn("ingest_date", F.lit(day or datetime.now(timezone.utc).date()))
+        spread = files.withColumnRenamed("modified", "upload_id").repartition(self._cores, "file_name")
+        return materialize(spread.mapInPandas(partial(_copy_files, self._root.uri), _RECEIPTS))
+
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
         return [date.fromisoformat(name) for name in self._root.names() if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
 
-    def files(self, days: Iterable[date] | None = None) -> DataFrame:
-        """List the files of the given days, or of all days. Each folder is listed by a task."""
+    def csv_lines(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The non-empty lines of the CSV files of the given days, or of all, without byte order mark or line end.
+
+        Spark cuts a large file into splits. The lines of each come in order, with the byte of its `split_start`.
+        """
         wanted = self.days() if days is None else sorted(set(days) & set(self.days()))
-        folders = literal_frame(self._spark, [(day,) for day in wanted], "ingest_date date")
-        return materialize(folders.mapInPandas(partial(_list_files, self._root.uri), _LISTING))
+        if not wanted:
+            return literal_frame(self._spark, [], _LINES)
+        for_spark = ~F.col("file_name").rlike(_NOT_FOR_SPARK)
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        text = F.col("value")
+        lines = (
+            self._spark.read.text([self._root / str(day) for day in wanted], lineSep="\n")
+            .select(
+                F.split_part(path, F.lit("/"), F.lit(-2)).cast("date").alias("ingest_date"),
+                F.substring_index(path, "/", -1).alias("file_name"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+            )
+            .where(is_csv() & for_spark)
+        )
+        others = materialize(self._listing(f"{self._root.uri}/{day}" for day in wanted).where(is_csv() & ~for_spark))
+        if not others.isEmpty():
+            lines = lines.union(others.repartition(self._cores, "location").mapInPandas(_read_lines, _LINES))
+        return lines.where(F.col("line") != "")
 
-    def csv_blocks(self, files: DataFrame, numbered: bool = True) -> DataFrame:
-        """Read the CSV files among `files`, a listing or receipts, as the line blocks of `operators.csv_files`.
+    @property
+    def _cores(self) -> int:
+        return self._spark.sparkContext.defaultParallelism
 
-        Large files are cut into byte ranges for several tasks, and small files share a task. Numbering the
-        records of a large file takes a counting pass over it, which `numbered=False` saves.
-        """
-        files = files.where(is_csv() & (F.col("size_bytes") > 0))
-        cost, largest = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES), F.max("size_bytes")).first()
-        tasks = max(self._spark.sparkContext.defaultParallelism, (cost or 0) // _TASK_BYTES)
-        starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self._block_bytes))
-        ranges = files.select(*FILE_KEY, "size_bytes", F.explode(starts).alias("start"))
-        if numbered and (largest or 0) > self._block_bytes:
-            ranges = self._with_records_before(ranges, tasks)
-        else:
-            ranges = ranges.withColumn("records_before", F.lit(0 if numbered else None).cast("bigint"))
-        return self._read(ranges, tasks).drop("start")
-
-    def _with_records_before(self, ranges: DataFrame, tasks: int) -> DataFrame:
-        following = (F.col("start") + self._block_bytes).alias("start")
-        inner = ranges.where(following < F.col("size_bytes")).withColumn("records_before", F.lit(0))
-        so_far = F.sum("records").over(Window.partitionBy(*FILE_KEY).orderBy("start"))
-        counts = self._read(inner, tasks).select(*FILE_KEY, following, F.size("lines").alias("records"))
-        offsets = counts.select(*FILE_KEY, "start", so_far.alias("records_before"))
-        return ranges.join(offsets, [*FILE_KEY, "start"], "left").fillna({"records_before": 0})
-
-    def _read(self, ranges: DataFrame, tasks: int) -> DataFrame:
-        read = partial(_read_ranges, self._root.uri, self._block_bytes)
-        texts = ranges.repartition(tasks, *FILE_KEY, "start").mapInPandas(read, _TEXTS)
-        return texts.withColumn("lines", text_lines(F.col("text").cast("string"))).drop("text")
-
-
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
+    def _listing(self, locations: Iterable[str]) -> DataFrame:
+        """The files at, or directly in, the `locations`. Tasks do the listing, hidden names included."""
+        wanted = literal_frame(self._spark, [(location,) for location in locations], "location string")
+        return wanted.mapInPandas(_list_files, _LISTING)
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
 
-def _write_files(uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    store, root = _open_root(uri)
+@contextmanager
+def _landing_file(store: fs.FileSystem, root: str, day: date, name: str) -> Iterator[NativeFile]:
     # A mounted disk shows a file while it is being written, so there it is written aside and then moved.
-    aside = isinstance(store, fs.LocalFileSystem)
+    target, aside = f"{root}/{day}/{name}", isinstance(store, fs.LocalFileSystem)
+    draft = f"{root}/_draft-{uuid.uuid4().hex}" if aside else target
+    with store.open_output_stream(draft, compression=None) as output:
+        yield output
+    if aside:
+        store.move(draft, target)
+
+
+def _write_files(uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    store, root = _open(uri)
     for files in batches:
         for day in files["ingest_date"].unique():
             store.create_dir(f"{root}/{day}")
         for file in files.itertuples():
-            target = f"{root}/{file.ingest_date}/{file.file_name}"
-            draft = f"{root}/_draft-{uuid.uuid4().hex}" if aside else target
-            with store.open_output_stream(draft, compression=None) as output:
+            with _landing_file(store, root, file.ingest_date, file.file_name) as output:
                 output.write(file.content)
-            if aside:
-                store.move(draft, target)
         yield files.drop(columns="content")
 
 
-def _list_files(uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    store, root = _open_root(uri)
-    for folders in batches:
-        for day in folders["ingest_date"]:
-            entries = store.get_file_info(fs.FileSelector(f"{root}/{day}"))
-            files = [(day, entry.base_name, entry.size) for entry in entries if entry.is_file]
-            yield pd.DataFrame(files, columns=[*FILE_KEY, "size_bytes"])
-
-
-def _read_ranges(uri: str, block_bytes: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    store, root = _open_root(uri)
-
-    def read(day: date, name: str, start: int) -> tuple[str, bytes]:
-        with store.open_input_file(f"{root}/{day}/{name}") as file:
-            header, body_start = _first_line(file)
-            begin, end = (max(body_start, _next_line_start(file, edge)) for edge in (start, start + block_bytes))
-            return header, file.read_at(end - begin, begin)
-
-    for ranges in batches:
-        # Hand over about one block of text at a time, however many files that is.
-        for _, some in ranges.groupby(ranges["size_bytes"].clip(upper=block_bytes).cumsum() // block_bytes):
-            headers, texts = zip(*map(read, some["ingest_date"], some["file_name"], some["start"]), strict=True)
-            yield some.drop(columns="size_bytes").assign(header=headers, text=texts)
-
-
-def _next_line_start(file: NativeFile, position: int) -> int:
-    """Where the line after the one that holds `position` starts, or the file's size."""
-    size = file.size()
-    while position < size:
-        line_end = file.read_at(_READ_AHEAD_BYTES, position).find(b"\n")
-        if line_end >= 0:
-            return position + line_end + 1
-        position += _READ_AHEAD_BYTES
-    return size
-
-
-def _first_line(file: NativeFile) -> tuple[str, int]:
-    """The first non-empty line, and where the line after it starts."""
-    line, start = "", 0
-    while not line and start < file.size():
-        end = _next_line_start(file, start)
-        text = file.read_at(end - start, start).decode("utf-8" if start else "utf-8-sig", "replace")
-        line, start = re.sub(r"\r?\n\Z", "", text), end
-    return line, start
+def _copy_files(uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    store, root = _open(uri)
+
+    def copy(location: str, day: date, name: str) -> str:
+        (source_store, path), digest = _open(location), hashlib.md5(usedforsecurity=False)
+        store.create_dir(f"{root}/{day}")
+        with source_store.open_input_stream(path, None) as source, _landing_file(store, root, day, name) as output:
+            while chunk := source.read(_CHUNK_BYTES):
+                output.write(chunk)
+                digest.update(chunk)
+        return digest.hexdigest()
+
+    for files in batches:
+        digests = list(map(copy, files["location"], files["ingest_date"], files["file_name"]))
+        yield files.drop(columns="location").assign(content_md5=digests)
+
+
+def _list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for wanted in batches:
+        for location in wanted["location"]:
+            store, path = _open(location)
+            if (named := store.get_file_info(path)).is_file:
+                found = {location: named}
+            else:
+                entries = store.get_file_info(fs.FileSelector(path))
+                found = {f"{location}/{quote(entry.base_name)}": entry for entry in entries if entry.is_file}
+            files = [(uri, entry.base_name, entry.size, entry.mtime_ns // 1000) for uri, entry in found.items()]
+            yield pd.DataFrame(files, columns=["location", "file_name", "size_bytes", "modified"])
+
+
+def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        for file in files.itertuples():
+            store, path = _open(file.location)
+            origin = dict(zip(FILE_KEY, (date.fromisoformat(path.split("/")[-2]), file.file_name), strict=True))
+            with io.TextIOWrapper(store.open_input_stream(path, None), "utf-8-sig", "replace", "\n") as text:
+                while lines := text.readlines(_CHUNK_BYTES):
+                    bare = [line.removesuffix("\n").removesuffix("\r") for line in lines]
+                    yield pd.DataFrame({**origin, "split_start": 0, "line": bare})

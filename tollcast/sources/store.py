@@ -2,19 +2,21 @@
 
 A table is a folder with one sub-folder per write. The sub-folder is named after what it holds and appears
 only when complete, so a job or micro-batch that runs again finds its write done, and a reader never sees
-half of one. Every write method returns whether it wrote. Versioned tables expect one writer at a time.
+half of one. Writes that may be repeats return whether they wrote.
+Versioned and published tables expect one writer at a time.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.util import MLReadable, MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollcast.operators.ordering import latest
 from tollcast.session import literal_frame
+from tollcast.sources.arrivals import FolderFeed, stream_parquet
 from tollcast.sources.folders import Folder
 
 
@@ -33,7 +35,10 @@ class _FolderTable:
         self.folder.create()
 
     def _commit(self, rows: DataFrame, name: str) -> bool:
-        return self.folder.commit(name, lambda draft: self._write(rows.select(self.columns).to(self.schema), draft))
+        return self.folder.commit(name, lambda draft: self._write(self._conformed(rows), draft))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.columns).to(self.schema)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -61,9 +66,13 @@ class AppendTable(_FolderTable):
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add `rows`, unless a load of this label is stored already."""
-        if not load or set(load) & set("/:*?[]{}\\"):
-            raise ValueError(f"The load label {load!r} cannot name a folder.")
-        return self._commit(rows, f"load={load}")
+        return self._commit(rows, _load_name(load))
+
+    def append_units(self, rows: DataFrame, load: str, unit: Column) -> bool:
+        """`append`, with a sub-folder for each value of `unit`, so that a `feed` can take the load in pieces."""
+        # Rebalancing gives a small unit one file, and still spreads a large one over many tasks.
+        units = self._conformed(rows).withColumn("unit", unit).hint("rebalance", "unit")
+        return self.folder.commit(_load_name(load), units.write.partitionBy("unit").parquet)
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the given loads."""
@@ -72,9 +81,26 @@ class AppendTable(_FolderTable):
         return self._scan([f"load={load}" for load in loads or ()])
 
     def stream(self) -> DataFrame:
-        """The rows as a stream. A load is never cut: all of it falls into one micro-batch."""
+        """The rows as a stream, whose micro-batches may end within a load."""
+        self.create()
+        return stream_parquet(self.spark, self.folder.path, self.schema)
+
+    def feed(self) -> FolderFeed:
+        """The rows as a stream that never cuts a unit, or a load that has no units."""
         self.create()
-        return self.spark.readStream.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
+        return FolderFeed.under(self.spark, self.folder.path, self._load)
+
+
+class PublishedTable(_FolderTable):
+    """A table for other tools to read. Its folder only ever holds the current rows; see `Folder.replace`."""
+
+    _CURRENT = "edition=current"
+
+    def replace(self, rows: DataFrame) -> None:
+        self.folder.replace(self._CURRENT, lambda draft: self._write(self._conformed(rows), draft))
+
+    def read(self) -> DataFrame:
+        return self._scan([self._CURRENT] if self.folder.contains(self._CURRENT) else [])
 
 
 class SnapshotTable(_FolderTable):
@@ -114,9 +140,17 @@ class KeyedTable(_FolderTable):
         self.keys = keys
         self.fold_every = fold_every
 
+    def newest_version(self) -> int:
+        """The version of the last upsert, or -1."""
+        return max(self._numbers("changes="), default=-1)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that a recent upsert wrote."""
+        return self._scan([f"changes={version}"])
+
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace `changes`, which hold each key once, unless this version is stored already."""
-        _require_order(self.folder, version, max(self._numbers("changes="), default=-1))
+        _require_order(self.folder, version, self.newest_version())
         wrote = self._commit(changes, f"changes={version}")
         in_use = self._writes_in_use()
         if len(in_use) >= self.fold_every:
@@ -159,6 +193,12 @@ class ModelShelf:
         return max(map(int, self._folder.names("version=")), default=-1)
 
 
+def _load_name(load: str) -> str:
+    if not load or set(load) & set("/:*?[]{}\\"):
+        raise ValueError(f"The load label {load!r} cannot name a folder.")
+    return f"load={load}"
+
+
 def _require_order(folder: Folder, version: int, newest: int) -> None:
     if version < newest:
         raise ValueError(

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollcast import schemas
-from tollcast.sources.folders import Folder
+from tollcast.sources.arrivals import stream_parquet
 
 TABLE_SCHEMAS = {
     "uploads": schemas.UPLOADS,
     "topic_messages": schemas.TOPIC_MESSAGES,
     "observations": schemas.OBSERVATIONS,
+    "drifting_observations": schemas.OBSERVATIONS,
     "stored_predictions": schemas.STORED_PREDICTIONS,
     "legacy_predictions": schemas.LEGACY_PREDICTIONS,
     "selections": schemas.SELECTIONS,
 }
 
-MICRO_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -29,13 +28,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, starting with the rows that it already holds."""
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
-
-
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a Parquet file or folder in micro-batches sized to the cluster, however long the backlog is."""
-    if Folder(spark, path).is_single_file():
-        # The file source refuses the path of a single file, but accepts a pattern that matches only that file.
-        path = f"{path[:-1]}[{path[-1]}]"
-    batch_bytes = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
-    return reader.parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tollcast.functions.clock import utc, utc_now
 from tollcast.session import settings_under
+from tollcast.sources.arrivals import Arrivals, FolderFeed
 from tollcast.sources.store import AppendTable
 
 SETTINGS_PREFIX = "spark.tollcast.topic."
@@ -30,19 +31,28 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All messages from the earliest on, as a stream."""
 
+    def feed(self) -> Arrivals:
+        """`stream`, keeping together what was published together, if the topic can tell."""
+
 
 class FolderTopic:
     """A topic kept as Parquet files, each of which acts as one partition.
 
-    A load is published exactly once and reaches a stream whole, within a single micro-batch.
+    A load is published exactly once. A `feed` delivers it whole or, if there is a `unit_header`, keeps together
+    those of its messages that agree in that header.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, unit_header: str | None = None):
+        self._unit_header = unit_header
         self._table = AppendTable(spark, path, "appended_at timestamp_ntz, payload binary, headers map<string,string>")
         self._table.create()
 
     def publish(self, messages: DataFrame, load: str) -> None:
-        self._table.append(messages.withColumn("appended_at", utc_now()), load)
+        stamped = messages.withColumn("appended_at", utc_now())
+        if self._unit_header:
+            self._table.append_units(stamped, load, F.col("headers")[self._unit_header])
+        else:
+            self._table.append(stamped, load)
 
     def holds(self, load: str) -> bool:
         return self._table.holds(load)
@@ -53,9 +63,14 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return self._addressed(self._table.stream())
 
+    def feed(self) -> FolderFeed:
+        stored = self._table.feed()
+        return FolderFeed(stored.files, lambda folders: self._addressed(stored.read(folders)))
+
     @staticmethod
     def _addressed(stored: DataFrame) -> DataFrame:
-        file, offset = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+        # A task gives its files the same name in every unit, so the folder is part of a file's identity.
+        file, offset = F.substring_index("_metadata.file_path", "/", -2), F.col("_metadata.row_index")
         return stored.select(
             F.xxhash64(file, offset).alias("message_id"),
             F.shiftrightunsigned(F.hash(file), 1).alias("partition_no"),
@@ -93,6 +108,9 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return from_kafka_records(self._spark.readStream.format("kafka").options(**self.reader_options).load())
 
+    def feed(self) -> DataFrame:
+        return self.stream()
+
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns that Spark's Kafka sink expects."""

@@ -11,7 +11,9 @@ from tollcast.models.trend import predict
 from tollcast.operators.lookup import Lookup
 from tollcast.operators.messages import validate
 from tollcast.schemas import REPORT
-from tollcast.sources.results import ResultTable, has_metrics
+from tollcast.session import materialize
+from tollcast.sources.arrivals import Arrivals
+from tollcast.sources.results import ResultTable
 from tollcast.sources.store import AppendTable, SnapshotTable
 from tollcast.streaming.runner import MicroBatch, Progress, cached, for_each_batch
 
@@ -34,43 +36,51 @@ def validate_topic(
 
 
 def score_topic(
-    messages: DataFrame,
+    messages: Arrivals,
     results: ResultTable,
     quarantine: AppendTable,
     progress: Progress,
     is_train: Column | None = None,
-    model_per: Column | None = None,
+    batch_id: Column | None = None,
 ) -> StreamingQuery:
     """The consumer: train a fresh trend model on each micro-batch of messages, and store the batch scored.
 
-    By default a random 80% of the messages train. `model_per` gives each of its values a model of its own
-    within the micro-batch. Invalid messages go to `quarantine` and do not affect the others.
+    By default a random 80% of the messages train. A `batch_id` divides the micro-batch into batches that each
+    get a model of their own. Invalid messages go to `quarantine` and do not affect the others.
     """
     results.create()
     is_train = trains_at_random("source_id") if is_train is None else is_train
-    groups = {} if model_per is None else {"model_group": model_per}
+    code_required, by = results.requires_code, [] if batch_id is None else ["batch_id"]
 
     def score(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(rows):
-            reports = _accept(rows, quarantine, batch)
+        if results.holds(batch.load):
+            return
+        with cached(_checked(rows, code_required)) as checked:
+            reports = _accept(checked, quarantine, batch)
             if not reports.isEmpty():
-                origin = {"source_id": F.col("message_id"), "batch_id": F.lit(batch.number)}
-                score_into(results, reports.withColumns(origin | groups), is_train, list(groups), batch.load)
+                origin = {"source_id": F.col("message_id"), "batch_id": batch_id if by else F.lit(batch.number)}
+                score_into(results, reports.withColumns(origin), is_train, by, batch.load)
 
-    return for_each_batch(_checked(messages, code_required=not has_metrics(results)), progress, score)
+    return for_each_batch(messages, progress, score)
 
 
 def score_observations(
-    observations: DataFrame, results: ResultTable, quarantine: AppendTable, progress: Progress
+    observations: Arrivals, results: ResultTable, quarantine: AppendTable, progress: Progress
 ) -> StreamingQuery:
     """Score a stream of recorded batches with one model per `batch_id`; copies of an observation count once.
 
-    A recorded batch must arrive within one micro-batch, as the loads of an `AppendTable` do.
+    A recorded batch must arrive within one micro-batch, as it does through `AppendTable.feed`. The stream lists
+    the batches that it has scored, and passes over any that is delivered again.
     """
 
     def score(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(rows.distinct()) as distinct:
+        scored = AppendTable(rows.sparkSession, f"{progress.folder}/scored_batches", "batch_id bigint")
+        if scored.holds(batch.load):
+            return
+        new_batches = materialize(rows.select("batch_id").distinct().join(scored.read(), "batch_id", "left_anti"))
+        with cached(Lookup(new_batches, ["batch_id"]).join(rows, "inner").distinct()) as distinct:
             score_batches(distinct, results, quarantine, batch.load)
+        scored.append(new_batches, batch.load)
 
     return for_each_batch(observations, progress, score)
 
@@ -95,5 +105,7 @@ def _checked(messages: DataFrame, code_required: bool = False) -> DataFrame:
 
 
 def _accept(checked: DataFrame, quarantine: AppendTable, batch: MicroBatch) -> DataFrame:
-    quarantine.append(checked.where(F.isnotnull("reason")), batch.load)
+    refused = checked.where(F.isnotnull("reason"))
+    if not refused.isEmpty():
+        quarantine.append(refused, batch.load)
     return checked.where(F.isnull("reason"))

@@ -1,111 +1,133 @@
 """Scoring with a standing model that is replaced when its error on new reports drifts upward.
 
-The error that is watched is the mean absolute error (MAE). The RMSE would raise the alarm for a single outbreak.
+The stream is checked by the rows that it has seen, not by the micro-batches that it happens to come in. Each stretch
+of rows is reduced to its moments, which give the exact RMSE of any line on it. Only those few numbers per stretch
+are gone through in order; the rows themselves are summed up and scored in parallel.
 """
 
-from dataclasses import asdict, dataclass, replace
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
-from tollcast.functions.accuracy import absolute_error
-from tollcast.functions.regression import LINE, prediction
+from tollcast.functions import regression
+from tollcast.functions.regression import LINE
 from tollcast.functions.reports import is_complete
-from tollcast.models import trend
-from tollcast.session import literal_frame
+from tollcast.operators.lookup import Lookup
+from tollcast.operators.ordering import numbered
 from tollcast.sources.store import AppendTable
 from tollcast.streaming.runner import MicroBatch, Progress, for_each_batch
 
 _SCORED = (
-    "obs_id bigint, micro_batch bigint, model_version int, entity string, year int, reported_deaths int, "
-    "predicted_deaths double, is_fallback boolean"
+    "obs_id bigint, batch_id bigint, stretch_no bigint, model_version int, entity string, year int, "
+    "reported_deaths int, predicted_deaths double"
 )
-_CHECKS = (
-    "micro_batch bigint, checked_rows bigint, checked_mae double, allowed_mae double, retrained boolean, "
-    "standing struct<version int, baseline_mae double, mean_year double, mean_deaths double, slope double>"
+_MOMENTS = (
+    "struct<rows bigint, mean_year double, mean_deaths double, year_spread double, deaths_spread double, "
+    "covariance double>"
+)
+# A model's baseline is the lowest RMSE that it has shown, at first on its training rows.
+_MODEL = f"struct<version int, baseline_rmse double, line {LINE}>"
+_STRETCHES = (
+    f"stretch_no bigint, moments {_MOMENTS}, scored_by {_MODEL}, checked_rmse double, allowed_rmse double, "
+    f"retrained boolean, standing {_MODEL}"
 )
 
 
 @dataclass(frozen=True)
 class DriftPolicy:
-    """Check the error whenever `min_rows` new rows are scored, and allow `tolerance` times the baseline."""
-
-    tolerance: float = 1.2
-    min_rows: int = 100
-
-
-@dataclass(frozen=True)
-class StandingModel:
-    """A trend line in use. Its baseline is the lowest MAE that it has shown, at first on its training rows."""
+    """Check the error after every `rows_per_check` rows.
 
-    version: int
-    baseline_mae: float
-    mean_year: float
-    mean_deaths: float
-    slope: float
+    It may reach `tolerance` times the model's baseline, or times the error of a line fitted to those very rows if
+    that is more. A single outbreak is missed by both lines alike, and so raises no alarm.
+    """
 
-    @property
-    def line(self) -> Column:
-        return _literal_line(self.mean_year, self.mean_deaths, self.slope)
+    tolerance: float = 1.1
+    rows_per_check: int = 300
 
 
 class DriftingScorer:
-    """Scores observations into `scored`, and logs each check, with the model that stands after it, in `checks`.
+    """Scores observations into `scored`, and logs in `stretches` which model scored them and how it fared.
 
-    Rows are always scored before they are learned from, so their error is a true out-of-sample error. When a
-    check exceeds what the policy allows, a new model is trained on the rows just checked and scores from the
-    next micro-batch on. Until the first model stands, rows get the fallback prediction.
+    The first model is trained on the first stretch before that is scored. All later rows are scored before they
+    are learned from, so their error is a true out-of-sample error. When it exceeds what the policy allows, a new
+    model is trained on the stretch just checked and scores from the next row on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: DriftPolicy | None = None):
         self.scored = AppendTable(spark, f"{folder}/scored", _SCORED)
-        self.checks = AppendTable(spark, f"{folder}/checks", _CHECKS)
+        self.stretches = AppendTable(spark, f"{folder}/stretches", _STRETCHES)
         self._policy = policy or DriftPolicy()
 
     def start(self, observations: DataFrame, progress: Progress) -> StreamingQuery:
         """Score the complete rows of a stream of observations, resuming with the model that stood last."""
         return for_each_batch(observations.where(is_complete()), progress, self._score)
 
+    def checks(self) -> DataFrame:
+        """The outcome of every completed stretch."""
+        checked = self.stretches.read().where(F.isnotnull("checked_rmse"))
+        return checked.select("stretch_no", "checked_rmse", "allowed_rmse", "retrained")
+
     def _score(self, rows: DataFrame, batch: MicroBatch) -> None:
-        first_unchecked, model = self._state_before(batch)
-        version, line = (F.lit(model.version), model.line) if model else (F.lit(None), F.lit(None))
-        marks = {"micro_batch": F.lit(batch.number), "model_version": version.cast("int"), "line": line.cast(LINE)}
-        self.scored.append(trend.predict(rows.withColumns(marks)), batch.load)
-
-        unchecked = [replace(batch, number=number).load for number in range(first_unchecked, batch.number + 1)]
-        self._check(self.scored.read(unchecked), model, batch)
-
-    def _check(self, recent: DataFrame, model: StandingModel | None, batch: MicroBatch) -> None:
-        model_error = F.when(~F.col("is_fallback"), absolute_error())
-        row_count, mae = recent.agg(F.count("*"), F.avg(model_error)).first()
-        if row_count < max(self._policy.min_rows, 1):
+        size = self._policy.rows_per_check
+        earlier = [load for load in self.stretches.loads() if load.startswith(batch.stream_id) and load < batch.load]
+        logged = self.stretches.read(earlier[-1:])
+        last = logged.orderBy(F.desc("stretch_no")).first()
+        seen, model = (last.stretch_no * size + last.moments.rows, last.standing.asDict(True)) if last else (0, None)
+
+        placed = numbered(rows, ["batch_id", "obs_id"], "row_no")
+        if placed.isEmpty():
             return
-
-        allowed = self._policy.tolerance * model.baseline_mae if model else None
-        retrain = model is None or mae > allowed
-        if retrain:
-            standing = _trained_on(recent, version=model.version + 1 if model else 1)
-        else:
-            standing = replace(model, baseline_mae=min(model.baseline_mae, mae))
-        check = (batch.number, row_count, mae, allowed, retrain, asdict(standing))
-        self.checks.append(literal_frame(recent.sparkSession, [check], self.checks.schema), batch.load)
-
-    def _state_before(self, batch: MicroBatch) -> tuple[int, StandingModel | None]:
-        """The first micro-batch that no check has covered, and the model. A replay ignores its own earlier check."""
-        earlier = [load for load in self.checks.loads() if load.startswith(batch.stream_id) and load < batch.load]
-        if not earlier:
-            return 0, None
-        check = self.checks.read(earlier[-1:]).first()
-        return check.micro_batch + 1, StandingModel(**check.standing.asDict())
-
-
-def _trained_on(reports: DataFrame, version: int) -> StandingModel:
-    """No rows are held out: a line is too simple to overfit, and every later check tests it on new rows."""
-    line = trend.fit(reports, by=()).first().line
-    miss = prediction(_literal_line(*line), F.col("year")) - F.col("reported_deaths")
-    return StandingModel(version, reports.agg(F.avg(F.abs(miss))).first()[0], *line)
-
-
-def _literal_line(mean_year: float, mean_deaths: float, slope: float) -> Column:
-    return F.struct(F.lit(mean_year), F.lit(mean_deaths), F.lit(slope)).cast(LINE)
+        placed = placed.withColumn("stretch_no", F.expr(f"(row_no + {seen} - 1) div {size}"))
+        summaries = (
+            placed.groupBy("stretch_no")
+            .agg(regression.moments().alias("moments"))
+            .union(logged.where(F.isnull("checked_rmse")).select("stretch_no", "moments"))
+            .groupBy("stretch_no")
+            .agg(regression.merged_moments(F.col("moments")).alias("moments"))
+            .withColumn("own_line", regression.trend_line(F.col("moments")))
+        )
+        follow = partial(_follow, model, self._policy, to_arrow_schema(self.stretches.schema))
+        in_order = summaries.repartition(1).sortWithinPartitions("stretch_no")
+        self.stretches.append(in_order.mapInArrow(follow, self.stretches.schema), batch.load)
+
+        models = self.stretches.read([batch.load]).select("stretch_no", "scored_by.version", "scored_by.line")
+        predicted = regression.prediction(F.col("line"), F.col("year"))
+        scores = {"model_version": F.col("version"), "predicted_deaths": predicted}
+        self.scored.append(Lookup(models, ["stretch_no"]).join(placed).withColumns(scores), batch.load)
+
+
+def _follow(
+    model: dict | None, policy: DriftPolicy, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Carry the standing `model` through consecutive stretches. The last may be incomplete, and then waits."""
+    for batch in batches:
+        stretches = batch.to_pylist()
+        for stretch in stretches:
+            moments, own_line = stretch["moments"], stretch["own_line"]
+            fresh = {"baseline_rmse": _rmse(own_line, moments), "line": own_line}
+            stretch["scored_by"] = model = model or fresh | {"version": 1}
+            if moments["rows"] == policy.rows_per_check:
+                error = _rmse(model["line"], moments)
+                allowed = policy.tolerance * max(model["baseline_rmse"], fresh["baseline_rmse"])
+                stretch |= {"checked_rmse": error, "allowed_rmse": allowed, "retrained": error > allowed}
+                if error > allowed:
+                    model = fresh | {"version": model["version"] + 1}
+                else:
+                    model = model | {"baseline_rmse": min(model["baseline_rmse"], error)}
+            stretch["standing"] = model
+        yield pa.RecordBatch.from_pylist(stretches, schema)
+
+
+def _rmse(line: dict, moments: dict) -> float:
+    """The RMSE of a line, before it is raised to 0, on the rows behind `moments`."""
+    slope = line["slope"]
+    offset = line["mean_deaths"] + slope * (moments["mean_year"] - line["mean_year"]) - moments["mean_deaths"]
+    scatter = moments["deaths_spread"] ** 2 - 2 * slope * moments["covariance"] + (slope * moments["year_spread"]) ** 2
+    return math.sqrt(offset**2 + max(scatter, 0.0))

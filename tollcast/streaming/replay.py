@@ -1,12 +1,10 @@
-"""Feeding recorded observations to a stream as they once arrived: for backtests and recovery drills."""
+"""Feeding recorded observations to a stream as they once arrived, for recovery drills."""
 
-from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tollcast.schemas import OBSERVATIONS, REFUSED_OBSERVATIONS
 from tollcast.sources.results import ParquetResults
@@ -14,6 +12,8 @@ from tollcast.sources.store import AppendTable
 from tollcast.streaming.consumer import score_observations
 from tollcast.streaming.runner import Progress
 
+_ROWS_PER_UNIT = 200_000_000
+
 
 class PlannedCrash(Exception):
     """Raised on purpose by the recovery drill."""
@@ -33,20 +33,6 @@ def deliveries(observations: DataFrame, count: int) -> list[DataFrame]:
     return [observations.where(batch_id.between(low, high - 1)) for low, high in pairwise(cuts)]
 
 
-def replay(
-    observations: DataFrame, micro_batches: int, folder: str, start: Callable[[DataFrame, Progress], StreamingQuery]
-) -> None:
-    """Run the stream that `start` starts over recorded observations, one delivery per micro-batch."""
-    inbox = AppendTable(observations.sparkSession, f"{folder}/inbox", OBSERVATIONS)
-    query = start(inbox.stream(), Progress(f"{folder}/progress", interval="0 seconds"))
-    try:
-        for number, delivery in enumerate(deliveries(observations, micro_batches)):
-            inbox.append(delivery, str(number))
-            query.processAllAvailable()
-    finally:
-        query.stop()
-
-
 def recovery_drill(observations: DataFrame, folder: str) -> ParquetResults:
     """Score observations through a crash at the worst moment, and return the result table.
 
@@ -59,17 +45,18 @@ def recovery_drill(observations: DataFrame, folder: str) -> ParquetResults:
     results = ParquetResults(spark, f"{folder}/results")
 
     def run(table: ParquetResults) -> list[str]:
-        score_observations(inbox.stream(), table, quarantine, Progress(f"{folder}/progress")).awaitTermination()
+        score_observations(inbox.feed(), table, quarantine, Progress(f"{folder}/progress")).awaitTermination()
         return table.loads()
 
     early, late = deliveries(observations, 2)
-    inbox.append(early, "early")
+    unit = F.pmod(F.xxhash64("batch_id"), F.lit(observations.count() // _ROWS_PER_UNIT + 1))
+    inbox.append_units(early, "early", unit)
     try:
         run(_CrashingResults(spark, results.folder.path))
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):
             raise
-    inbox.append(late, "late")
+    inbox.append_units(late, "late", unit)
     after_restart = run(results)
     if run(results) != after_restart:
         raise RuntimeError("A restart without new input wrote to the result table.")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tollcast.session import default_settings, is_single_process
+from tollcast.sources.arrivals import Arrivals, FolderFeed, micro_batch_bytes
 from tollcast.sources.folders import Folder
 
 # Applied where the session has no choice of its own.
@@ -29,6 +30,8 @@ _STATE_SETTINGS = {
 # A stream keeps its first number of partitions for life, while a cluster may start small and grow.
 _MIN_STATE_PARTITIONS_ON_CLUSTER = 200
 
+_NUMBERS_PER_TRIGGER = 10**9
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -54,15 +57,26 @@ class MicroBatch:
 
 
 def for_each_batch(
-    stream: DataFrame, progress: Progress, write: Callable[[DataFrame, MicroBatch], object], mode: str = "append"
+    arrivals: Arrivals, progress: Progress, write: Callable[[DataFrame, MicroBatch], object], mode: str = "append"
 ) -> StreamingQuery:
-    """Start `stream` and hand every micro-batch to `write`."""
+    """Start a stream and hand every micro-batch to `write`."""
+    stream = arrivals.files if isinstance(arrivals, FolderFeed) else arrivals
     folder = Folder(stream.sparkSession, progress.folder)
-    stream_id = _stream_id(folder)
+    stream_id = _kept_for_life(folder, "stream", uuid.uuid4().hex[:12])
+
+    def write_rows(rows: DataFrame, number: int) -> None:
+        write(rows, MicroBatch(number, stream_id))
+
+    def write_folders(files: DataFrame, trigger_no: int) -> None:
+        # A replayed trigger must be cut as before, even if the cluster has changed its size.
+        batch_bytes = int(_kept_for_life(folder, "batch_bytes", micro_batch_bytes(stream.sparkSession)))
+        for part, rows in enumerate(arrivals.batches(files, batch_bytes)):
+            write_rows(rows, trigger_no * _NUMBERS_PER_TRIGGER + part)
+
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: write(rows, MicroBatch(number, stream_id)))
+        .foreachBatch(write_rows if stream is arrivals else write_folders)
         .option("checkpointLocation", folder / "checkpoint")
         .trigger(**trigger)
         .start()
@@ -98,7 +112,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _stream_id(folder: Folder) -> str:
-    if not folder.names("stream="):
-        folder.create(f"stream={uuid.uuid4().hex[:12]}")
-    return folder.names("stream=")[0]
+def _kept_for_life(folder: Folder, name: str, first_value: object) -> str:
+    """The value of `name` that the stream recorded when it first needed one."""
+    if not folder.names(f"{name}="):
+        folder.create(f"{name}={first_value}")
+    return folder.names(f"{name}=")[0]
