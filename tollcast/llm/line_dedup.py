@@ -41,7 +41,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20
     Adds `n_lines`, `n_removed`, and `removed_lines`: for each its `line_no` from 0, and the `match_doc_id` and
     `match_line_no` of one earlier line that it matches.
 
-    Words are counted over all lines into at most `counters` hashed counters, which is all that is broadcast. More
+    Words are counted over all lines into `counters` hashed counters, of which tasks get one byte each. More
     counters tell rare words apart better and so save comparisons; the same lines are removed either way.
     """
     if not 0 < threshold <= 1:
@@ -50,7 +50,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20
     texts = docs.select(*corpus.doc_key(), "text")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         lines = _lines(texts)
-        signed = scratch.store(_signatures(lines, _rarity_levels(lines, counters, scratch), jaccard))
+        signed = scratch.store(_signatures(lines, _rarity_levels(lines, counters), jaccard))
         signatures = (F.first(name).alias(name) for name in _SIGNATURE)
         distinct = signed.groupBy("digest").agg(F.min("place").alias("place"), *signatures)
         distinct = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
@@ -81,30 +81,24 @@ def _words(line: Column) -> Column:
     return F.when(is_plain, F.split(line, " ")).otherwise(F.regexp_extract_all(line, F.lit(r"\S+"), 0))
 
 
-def _rarity_levels(lines: DataFrame, counters: int, scratch: Scratch) -> Column:
-    """An array with a level per counter: twice the binary logarithm of how often the counter's words occur."""
+def _rarity_levels(lines: DataFrame, counters: int) -> bytes:
+    """One level per counter: twice the binary logarithm of how often the counter's words occur."""
     words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    counts = scratch.store(words.groupBy(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter")).count())
-    # A small vocabulary is folded into fewer counters, to spare every task a mostly empty array.
-    used = counts.count()
-    while counters % 2 == 0 and counters > 8 * used:
-        counters //= 2
-    level = F.floor(2 * F.log2(F.sum("count") + 1)).cast("byte")
-    levels = (
-        counts.union(lines.sparkSession.range(counters).withColumn("count", F.lit(0)))
-        .groupBy((F.col("counter") % counters).alias("counter"))
-        .agg(level.alias("level"))
-        .agg(F.sort_array(F.collect_list(F.shiftleft("counter", 8) + F.col("level"))).alias("levels"))
-        .select(F.transform("levels", lambda packed: packed.bitwiseAND(127).cast("byte")).alias("levels"))
-    )
-    return scratch.store(levels).scalar()
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter")).count()
+    level, byte_no = F.floor(2 * F.log2(F.col("count") + 1)), (F.col("counter") % 8).cast("int")
+    eights = counts.groupBy(F.shiftright("counter", 3)).agg(F.bit_or(F.call_function("shiftleft", level, 8 * byte_no)))
+    levels = bytearray(counters + 8)
+    for number, packed in eights.collect():
+        levels[8 * number : 8 * number + 8] = packed.to_bytes(8, "little")
+    return bytes(levels[:counters])
 
 
-def _signatures(lines: DataFrame, levels: Column, jaccard: Fraction) -> DataFrame:
+def _signatures(lines: DataFrame, levels: bytes, jaccard: Fraction) -> DataFrame:
     """Each line's `digest` and `_SIGNATURE`. A token is a word's rarity level followed by 56 bits of its hash."""
 
     def token(hashed: Column) -> Column:
-        level = F.get("levels", F.pmod(hashed, F.size("levels")).cast("int")).cast("long")
+        counter = F.pmod(hashed, F.lit(len(levels))).cast("int")
+        level = F.ascii(F.substring(F.lit(levels), counter + 1, 1).cast("string")).cast("long")
         return F.shiftleft(F.coalesce(level, F.lit(0)), _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     def bitmap(half: int) -> Column:
@@ -119,18 +113,9 @@ def _signatures(lines: DataFrame, levels: Column, jaccard: Fraction) -> DataFram
     hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     size, digest = F.size("tokens"), F.unhex(F.md5("line"))
     may_differ = F.call_function("div", size.cast("long") * (1 - jaccard).numerator, F.lit(jaccard.denominator))
-    return (
-        lines.withColumn("levels", levels)
-        .select("place", digest.alias("digest"), F.sort_array(F.transform(hashes, token)).alias("tokens"))
-        .select(
-            "place",
-            "digest",
-            size.alias("size"),
-            F.slice("tokens", 1, may_differ.cast("int") + 1).alias("prefix"),
-            bitmap(0),
-            bitmap(1),
-        )
-    )
+    prefix = F.slice("tokens", 1, may_differ.cast("int") + 1)
+    sets = lines.select("place", digest.alias("digest"), F.sort_array(F.transform(hashes, token)).alias("tokens"))
+    return sets.select("place", "digest", size.alias("size"), prefix.alias("prefix"), bitmap(0), bitmap(1))
 
 
 def _postings(sets: DataFrame, line: str) -> DataFrame:
