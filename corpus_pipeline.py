@@ -9,7 +9,6 @@ to one. An empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollcast.functions.planning import evaluated_once
 from tollcast.llm import bpe, corpus, decontamination, line_dedup, simhash, toxicity
 from tollcast.llm.queries import TOKENIZER
 from tollcast.llm.scratch import Scratch, stored
@@ -43,9 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each `doc_id` with its `token_ids` and `n_tokens`, and whether decoding them gives its text back."""
     vocabulary = bpe.read_vocabulary(tokenizer_file(TOKENIZER))
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    encoded = encoded.withColumn("token_ids", evaluated_once(F.col("token_ids")))
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -25,7 +25,7 @@ from tollcast.llm.pretokens import PieceSplitter, piece_patterns
 
 _NO_MERGE = sys.maxsize
 _CHUNK = 1 << 16
-_REMEMBERED_PIECES = 1 << 19
+_REMEMBERED_PIECES = 300_000
 _REMEMBERED_LENGTH = 32
 
 
@@ -89,15 +89,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            ids, ends = bytearray(), [0]
-            for text in texts:
-                data = memoryview(text.as_buffer())
-                for start in range(0, len(data), _CHUNK):
-                    ids += encoder.feed(data[start : start + _CHUNK], last=start + _CHUNK >= len(data))
-                ends.append(len(ids) // 4)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, np.int32))
+        return map(Encoder(vocabulary).encode_all, batches)
 
     return docs.withColumn("token_ids", F.arrow_udf(bpe_encode, "array<int>")(corpus.text_bytes()))
 
@@ -107,20 +99,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null gives an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    spellings = vocabulary.spellings
+    decoder = Decoder(vocabulary.spellings)
 
-    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(spellings)
+    def bpe_decode(lists: pa.Array) -> pa.Array:
+        return decoder.decode_all(lists)
 
-        def text_of(ids: np.ndarray) -> str:
-            starts = range(0, len(ids), _CHUNK)
-            return "".join(decoder.feed(ids[start : start + _CHUNK], start + _CHUNK >= len(ids)) for start in starts)
+    return rows.withColumn("decoded", F.arrow_udf(bpe_decode, "string")("token_ids"))
 
-        for lists in batches:
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-            yield pa.array(map(text_of, np.split(lists.flatten().fill_null(-1).to_numpy(), ends[:-1])), pa.string())
 
-    return rows.withColumn("decoded", F.arrow_udf(bpe_decode, "string")("token_ids"))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, within one Python worker per task instead of two."""
+
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(vocabulary.spellings)
+        for ids in map(Encoder(vocabulary).encode_all, batches):
+            yield pa.StructArray.from_arrays([ids, decoder.decode_all(ids)], ["token_ids", "decoded"])
+
+    both = F.arrow_udf(bpe_round_trip, "token_ids array<int>, decoded string")
+    return corpus.with_fields(docs, both(corpus.text_bytes()))
 
 
 class Encoder:
@@ -155,6 +151,16 @@ class Encoder:
                 out.append(array("i", [self._added_ids[added]]).tobytes())
         return b"".join(out)
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Stream each of the non-null `texts` through the encoder."""
+        ids, ends = bytearray(), [0]
+        for text in texts:
+            data = memoryview(text.as_buffer())
+            for start in range(0, len(data), _CHUNK):
+                ids += self.feed(data[start : start + _CHUNK], last=start + _CHUNK >= len(data))
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, np.int32))
+
 
 class Decoder:
     """Turns a stream of ids into text. Its state is the up to three bytes of an unfinished character."""
@@ -168,6 +174,16 @@ class Decoder:
         data, _ = corpus.flat_bytes(self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))]))
         return self._characters.decode(data.tobytes(), last)
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """Stream each of the `lists` of ids through the decoder."""
+        texts, ends = bytearray(), [0]
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        for ids in np.split(lists.flatten().fill_null(-1).to_numpy(), np.cumsum(lengths)[:-1]):
+            for start in range(0, len(ids), _CHUNK):
+                texts += self.feed(ids[start : start + _CHUNK], last=start + _CHUNK >= len(ids)).encode()
+            ends.append(len(texts))
+        return pa.StringArray.from_buffers(len(lists), pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(texts))
+
 
 class _Merger:
     """The transducer within one piece: it merges a window of bytes, and emits the tokens before the lookahead."""

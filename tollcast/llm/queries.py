@@ -5,14 +5,12 @@ ids, are reported by their digests, so that two runs can be compared without sto
 """
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollcast.functions.planning import evaluated_once
 from tollcast.llm import bpe, corpus, decontamination, quality_classifier, quality_rules, sharding, simhash, toxicity
 from tollcast.llm.line_dedup import dedup_lines
 from tollcast.llm.scratch import stored
@@ -99,9 +97,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded to token ids and decoded again."""
     vocabulary = bpe.read_vocabulary(tokenizer_file(TOKENIZER))
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    ids = encoded.select("doc_id", evaluated_once(F.col("token_ids")).alias("token_ids"))
-    return bpe.decode(ids, vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _ids_digest(F.col("token_ids")).alias("ids_sha256"),
@@ -167,9 +163,7 @@ def _predictions(scored: DataFrame, held_out: Column, score: str, threshold: flo
 def _ids_digest(token_ids: Column) -> Column:
     """The SHA-256 of the ids as little-endian 32-bit integers."""
 
-    def ids_digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (np.asarray(ids.values, "<u4") for ids in lists)
-            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+    def ids_digest(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists], pa.string())
 
     return F.arrow_udf(ids_digest, "string")(token_ids)
