@@ -17,7 +17,8 @@ from tollcast.operators.lookup import Lookup
 from tollcast.session import materialize
 
 # ASCII characters other than letters and digits part words; everything beyond ASCII belongs to a word.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks up characters that are listed one by one in a table, which is several times faster than testing ranges.
+_SEPARATORS = "".join(f"\\x{point:02x}" for point in range(128) if not chr(point).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -95,11 +96,8 @@ def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", evaluated_once(_words(corpus.text())).alias("words")).where(F.size("words") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
     words = F.slice("words", F.col("start"), window)
-    return (
-        items.withColumn("start", starts)
-        .groupBy(F.array_join(words, " ").alias("ngram"), F.size(words).alias("length"), F.xxhash64(words).alias("hash"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
-    )
+    ngram = [F.array_join(words, " ").alias("ngram"), F.size(words).alias("length"), F.xxhash64(words).alias("hash")]
+    return items.withColumn("start", starts).groupBy(*ngram).agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _place_in_set(hashed: Column, hash_bits: int) -> tuple[Column, Column]:
