@@ -45,11 +45,11 @@ def edited_lines(seed, count):
     return [draw.choice([" ", " ", "  ", "\t"]).join(words) for words in lines]
 
 
-@pytest.mark.parametrize(("threshold", "counters"), [(0.8, 1 << 20), (0.5, 3), (0.95, 64), (1.0, 64)])
-def test_lines_around_the_threshold(documents, threshold, counters):
+@pytest.mark.parametrize(("threshold", "counter_bits"), [(0.8, 18), (0.5, 1), (0.95, 6), (1.0, 6)])
+def test_lines_around_the_threshold(documents, threshold, counter_bits):
     lines = edited_lines(threshold, 600)
     docs = documents(["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)])
-    assert assert_matches_brute_force(docs, threshold, counters=counters) > 50
+    assert assert_matches_brute_force(docs, threshold, counter_bits=counter_bits) > 50
 
 
 def test_lines_of_crowded_words_are_matched_in_the_waves(documents, monkeypatch, as_if_huge):

@@ -12,8 +12,11 @@ A line needs only one earlier match to go, so the pairs of a large group of simi
 * partners are admitted in waves that grow eightfold, and a line stops probing at its first verified match.
 """
 
+import json
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +28,16 @@ from tollcast.llm.scratch import Scratch, stored
 _PLACE = [*corpus.DOC_KEY, "line_no"]
 _SIGNATURE = ["size", "prefix", "bitmap_0", "bitmap_1"]
 
-_LEVEL_SHIFT = 56
+_OTHER_SPACES = "\t\v\f\r"
+
+_HASH_BITS = 25
+_TOP_LEVEL = 63
 # The rarity level of a word that occurs about four million times.
 _CROWDED_LEVEL = 44
 _WAVE_GROWTH = 8
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18) -> DataFrame:
     """Remove from `text` each line whose words have a Jaccard similarity of `threshold` or more with an earlier line.
 
     Lines end at `\\n`, and words are runs without ASCII white space. Earlier means in an earlier document or higher
@@ -41,7 +47,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20
     Adds `n_lines`, `n_removed`, and `removed_lines`: for each its `line_no` from 0, and the `match_doc_id` and
     `match_line_no` of one earlier line that it matches.
 
-    Words are counted over all lines into `counters` hashed counters, of which tasks get one byte each. More
+    Words are counted over all lines into `2 ** counter_bits` hashed counters, whose levels go to every task. More
     counters tell rare words apart better and so save comparisons; the same lines are removed either way.
     """
     if not 0 < threshold <= 1:
@@ -50,14 +56,14 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20
     texts = docs.select(*corpus.doc_key(), "text")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         lines = _lines(texts)
-        signed = scratch.store(_signatures(lines, _rarity_levels(lines, counters), jaccard))
+        signed = scratch.store(_signatures(lines, _rarity_levels(lines, counter_bits), jaccard))
         signatures = (F.first(name).alias(name) for name in _SIGNATURE)
-        distinct = signed.groupBy("digest").agg(F.min("place").alias("place"), *signatures)
+        distinct = signed.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("uses"), *signatures)
         distinct = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
 
-        firsts = distinct.select("digest", F.col("place").alias("match"))
+        firsts = distinct.where(F.col("uses") > 1).select("digest", F.col("place").alias("match"))
         copies = signed.join(firsts, "digest").where(F.col("place") != F.col("match")).select("place", "match")
-        suspects = scratch.store(_with_words(_with_candidates(distinct, jaccard), texts))
+        suspects = scratch.store(_with_lines(scratch.store(_with_candidates(distinct, jaccard)), texts))
         matches = reduce(DataFrame.union, _earlier_matches(suspects, jaccard, scratch), copies)
         findings = stored(_by_document(matches), "repeated-lines")
     return _without_lines(docs, findings)
@@ -70,52 +76,68 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return corpus.own_columns(left, text=F.col("text"))
 
 
+def _spaced_lines(text: Column) -> Column:
+    """The lines of a text with spaces for all white space, so that words can be split without a regular expression."""
+    has_other_spaces = reduce(or_, map(text.contains, _OTHER_SPACES))
+    return F.split(F.when(has_other_spaces, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), "\n")
+
+
 def _lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select(*corpus.DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(F.struct(*_PLACE).alias("place"), "line").where(F.col("line").rlike(r"\S"))
+    lines = texts.select(*corpus.DOC_KEY, F.posexplode(_spaced_lines(F.col("text"))).alias("line_no", "line"))
+    return lines.select(F.struct(*_PLACE).alias("place"), "line").where(F.trim("line") != "")
 
 
-def _words(line: Column) -> Column:
-    # Most lines have only single spaces between words, and splitting at one character needs no regular expression.
-    is_plain = ~line.rlike(r"[\t-\r]") & ~line.contains("  ") & ~line.startswith(" ") & ~line.endswith(" ")
-    return F.when(is_plain, F.split(line, " ")).otherwise(F.regexp_extract_all(line, F.lit(r"\S+"), 0))
+def _word_set(line: Column) -> Column:
+    return F.array_except(F.split(line, " "), F.lit([""]))
 
 
-def _rarity_levels(lines: DataFrame, counters: int) -> bytes:
+def _rarity_levels(lines: DataFrame, counter_bits: int) -> list[int]:
     """One level per counter: twice the binary logarithm of how often the counter's words occur."""
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter")).count()
-    level, byte_no = F.floor(2 * F.log2(F.col("count") + 1)), (F.col("counter") % 8).cast("int")
-    eights = counts.groupBy(F.shiftright("counter", 3)).agg(F.bit_or(F.call_function("shiftleft", level, 8 * byte_no)))
-    levels = bytearray(counters + 8)
-    for number, packed in eights.collect():
-        levels[8 * number : 8 * number + 8] = packed.to_bytes(8, "little")
-    return bytes(levels[:counters])
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    counts = words.groupBy(F.hash("word").bitwiseAND(2**counter_bits - 1).alias("counter")).count()
+    level = F.least(F.floor(2 * F.log2(F.col("count") + 1)), F.lit(_TOP_LEVEL))
+    in_its_byte = F.call_function("shiftleft", level, F.col("counter") % 8 * 8)
+    levels = [0] * max(2**counter_bits, 8)
+    for number, eight in counts.groupBy(F.shiftright("counter", 3)).agg(F.bit_or(in_its_byte)).collect():
+        levels[8 * number : 8 * number + 8] = eight.to_bytes(8, "little")
+    return levels[: 2**counter_bits]
 
 
-def _signatures(lines: DataFrame, levels: bytes, jaccard: Fraction) -> DataFrame:
-    """Each line's `digest` and `_SIGNATURE`. A token is a word's rarity level followed by 56 bits of its hash."""
+def _signatures(lines: DataFrame, levels: list[int], jaccard: Fraction) -> DataFrame:
+    """Each line's `digest` and `_SIGNATURE`.
 
-    def token(hashed: Column) -> Column:
-        counter = F.pmod(hashed, F.lit(len(levels))).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), counter + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(F.coalesce(level, F.lit(0)), _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+    A token is a word's rarity level followed by 25 bits of its hash. Words that share a token still count one by
+    one, so such a collision can only add candidates. Each token flips one of the 128 bits of the two bitmaps.
+    """
+    # As JSON, the levels reach Spark in one call, and it folds them into one constant.
+    table = F.from_json(F.lit(json.dumps(levels, separators=(",", ":"))), "array<int>")
 
-    def bitmap(half: int) -> Column:
-        """Half of 128 bits, of which each token flips one."""
+    def token(hashed: Column) -> Column:
+        level = F.coalesce(F.get(table, hashed.bitwiseAND(len(levels) - 1)), F.lit(0))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 32 - _HASH_BITS))
 
+    def bitmap(flips: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
-            in_half = F.shiftright(token, 6).bitwiseAND(1).bitwiseXOR(half)
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, token.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(F.call_function("shiftleft", flips(token).cast("long"), token))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip).alias(f"bitmap_{half}")
+        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    size, digest = F.size("tokens"), F.unhex(F.md5("line"))
+    tokens = F.sort_array(F.transform(F.transform(_word_set(F.col("line")), lambda word: F.hash(word)), token))
+    size = F.size("tokens")
     may_differ = F.call_function("div", size.cast("long") * (1 - jaccard).numerator, F.lit(jaccard.denominator))
-    prefix = F.slice("tokens", 1, may_differ.cast("int") + 1)
-    sets = lines.select("place", digest.alias("digest"), F.sort_array(F.transform(hashes, token)).alias("tokens"))
-    return sets.select("place", "digest", size.alias("size"), prefix.alias("prefix"), bitmap(0), bitmap(1))
+    return (
+        lines.select("place", F.unhex(F.md5("line")).alias("digest"), tokens.alias("tokens"))
+        .withColumns(
+            {
+                "size": size,
+                "prefix": F.slice("tokens", 1, may_differ.cast("int") + 1),
+                "both": bitmap(lambda _: F.lit(1)),
+                "bitmap_1": bitmap(lambda token: F.shiftright(token, 6).bitwiseAND(1)),
+            }
+        )
+        .withColumn("bitmap_0", F.col("both").bitwiseXOR(F.col("bitmap_1")))
+        .select("place", "digest", *_SIGNATURE)
+    )
 
 
 def _postings(sets: DataFrame, line: str) -> DataFrame:
@@ -140,22 +162,22 @@ def _with_candidates(distinct: DataFrame, jaccard: Fraction) -> DataFrame:
 
     A semi-join would read all the postings of a crowded word in one task. Their lines are left to the waves.
     """
-    is_crowded = F.array_max("prefix") >= _CROWDED_LEVEL << _LEVEL_SHIFT
-    postings = _postings(distinct, "line_id").where(F.col("token") < _CROWDED_LEVEL << _LEVEL_SHIFT)
+    is_crowded = F.array_max("prefix") >= _CROWDED_LEVEL << _HASH_BITS
+    postings = _postings(distinct, "line_id").where(F.col("token") < _CROWDED_LEVEL << _HASH_BITS)
     other = _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
     passed = postings.alias("a").join(postings.alias("b"), other, "left_semi").select("line_id")
     suspects = passed.union(distinct.where(is_crowded).select("line_id"))
     return distinct.join(suspects, "line_id", "left_semi").select("place", *_SIGNATURE)
 
 
-def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     by_document = [F.col("place")[name].alias(name) for name in corpus.DOC_KEY]
     wanted = suspects.groupBy(*by_document).agg(F.collect_list(F.struct("*")).alias("wanted")).hint("rebalance")
     return (
         texts.join(wanted, corpus.DOC_KEY)
-        .select("wanted", evaluated_once(F.split("text", "\n")).alias("lines"))
+        .select("wanted", evaluated_once(_spaced_lines(F.col("text"))).alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select("place", *_SIGNATURE, F.array_distinct(_words(F.get("lines", F.col("place.line_no")))).alias("words"))
+        .select("place", *_SIGNATURE, F.get("lines", F.col("place.line_no")).alias("line"))
         .dropDuplicates(["place"])
     )
 
@@ -183,8 +205,10 @@ def _earlier_matches(suspects: DataFrame, jaccard: Fraction, scratch: Scratch) -
         verified = (
             pairs.select("a.place", F.col("b.place").alias("match"))
             .distinct()
-            .join(suspects.select("place", "words").toDF("match", "match_words"), "match")
-            .join(suspects.select("place", "words"), "place")
+            .join(suspects.select("place", "line").toDF("match", "match_line"), "match")
+            .join(suspects.select("place", "line"), "place")
+            .withColumn("words", evaluated_once(_word_set(F.col("line"))))
+            .withColumn("match_words", evaluated_once(_word_set(F.col("match_line"))))
             .where(similar)
         )
         waves.append(scratch.store(verified.groupBy("place").agg(F.min("match").alias("match"))))
