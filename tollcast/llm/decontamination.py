@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tollcast.functions.planning import evaluated_once
 from tollcast.llm import corpus
+from tollcast.llm.hash_filter import HASH_BITS, possibly_among
 from tollcast.llm.scratch import stored
 from tollcast.operators.lookup import Lookup
 from tollcast.session import materialize
@@ -22,7 +23,9 @@ _SEPARATORS = "".join(f"\\x{point:02x}" for point in range(128) if not chr(point
 _WORD = f"[^{_SEPARATORS}]+"
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, hash_bits: int = 28) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, hash_bits: int = HASH_BITS
+) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of `window` consecutive words of a benchmark item.
 
     `benchmark` has `item_id` and `text`. Words are compared with A-Z lower-cased. An item of fewer words is one
@@ -33,14 +36,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     * `item_ids`, the distinct items that were found, sorted; an item without an id marks words but is not listed;
     * `contaminated`, whether any word is marked.
 
-    The broadcast set keeps `hash_bits` bits of each hash, in at most `2 ** hash_bits / 64` rows, whatever the size
-    of the benchmark. Fewer bits send more windows to verification and do not change the result.
+    The broadcast set keeps `hash_bits` bits of each hash. Fewer send more windows to verification, and do not change
+    the result.
     """
-    if window < 1 or not 6 <= hash_bits <= 32:
-        raise ValueError("A window needs at least one word, and the hash set between 6 and 32 bits.")
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
     ngrams = materialize(_ngrams(benchmark, window))
     lengths = sorted(row.length for row in ngrams.select("length").distinct().collect()) or [window]
-    suspects = _probe(docs, _hash_set(ngrams, hash_bits), lengths, hash_bits)
+    suspects = _probe(docs, ngrams.select("hash"), lengths, hash_bits)
     hits = Lookup(ngrams.select("ngram", "item_ids"), ["ngram"]).join(suspects, "inner")
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     findings = hits.groupBy(*corpus.DOC_KEY).agg(
@@ -100,31 +103,18 @@ def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
     return items.withColumn("start", starts).groupBy(*ngram).agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _place_in_set(hashed: Column, hash_bits: int) -> tuple[Column, Column]:
-    """The row of the hash set that answers for a hash, and its bit in that row."""
-    row = F.shiftrightunsigned(hashed, 6).bitwiseAND((1 << hash_bits - 6) - 1)
-    return row, F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-
-
-def _hash_set(ngrams: DataFrame, hash_bits: int) -> DataFrame:
-    row, bit = _place_in_set(F.col("hash"), hash_bits)
-    return ngrams.groupBy(row.alias("set_row")).agg(F.bit_or(bit).alias("members"))
-
-
-def _probe(docs: DataFrame, hash_set: DataFrame, lengths: list[int], hash_bits: int) -> DataFrame:
-    """The document windows, of each of the `lengths`, whose hash is in the set."""
+def _probe(docs: DataFrame, hashes: DataFrame, lengths: list[int], hash_bits: int) -> DataFrame:
+    """The document windows, of each of the `lengths`, that pass the set of `hashes`."""
     words = F.slice("words", F.col("start") + 1, F.col("length"))
-    row, bit = _place_in_set(F.col("hash"), hash_bits)
-    return (
+    windows = (
         docs.select(*corpus.doc_key(), corpus.text().alias("text"))
         .select(*corpus.DOC_KEY, evaluated_once(_words(F.col("text"))).alias("words"))
         .withColumn("length", F.explode(F.lit(lengths)))
         .where(F.size("words") >= F.col("length"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
-        .withColumn("hash", F.xxhash64(words))
-        .join(F.broadcast(hash_set), (row == F.col("set_row")) & (bit.bitwiseAND(F.col("members")) != 0), "left_semi")
-        .select(*corpus.DOC_KEY, "start", "length", F.array_join(words, " ").alias("ngram"))
     )
+    passed = possibly_among(windows.withColumn("hash", F.xxhash64(words)), F.col("hash"), hashes, hash_bits)
+    return passed.select(*corpus.DOC_KEY, "start", "length", F.array_join(words, " ").alias("ngram"))
 
 
 def _sorted_union(arrays: Column) -> Column:

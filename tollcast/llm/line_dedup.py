@@ -9,7 +9,7 @@ A line needs only one earlier match to go, so the pairs of a large group of simi
 
 * equal lines enter the join once;
 * a semi-join finds the few lines that have any candidate, and only their words are fetched;
-* partners are admitted in waves that grow eightfold, and a line stops probing at its first verified match.
+* partners are admitted in waves that grow sixteenfold, and a line stops probing at its first verified match.
 """
 
 import json
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tollcast.functions.planning import evaluated_once
 from tollcast.llm import corpus
-from tollcast.llm.scratch import Scratch, stored
+from tollcast.llm.hash_filter import possibly_among
+from tollcast.llm.scratch import Scratch, on_executor_disks, stored
 
 _PLACE = [*corpus.DOC_KEY, "line_no"]
 _SIGNATURE = ["size", "prefix", "bitmap_0", "bitmap_1"]
@@ -34,7 +35,7 @@ _HASH_BITS = 25
 _TOP_LEVEL = 63
 # The rarity level of a word that occurs about four million times.
 _CROWDED_LEVEL = 44
-_WAVE_GROWTH = 8
+_WAVE_GROWTH = 16
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18) -> DataFrame:
@@ -55,14 +56,11 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18)
     jaccard = Fraction(str(threshold))
     texts = docs.select(*corpus.doc_key(), "text")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        lines = _lines(texts)
-        signed = scratch.store(_signatures(lines, _rarity_levels(lines, counter_bits), jaccard))
-        signatures = (F.first(name).alias(name) for name in _SIGNATURE)
-        distinct = signed.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("uses"), *signatures)
-        distinct = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
-
-        firsts = distinct.where(F.col("uses") > 1).select("digest", F.col("place").alias("match"))
-        copies = signed.join(firsts, "digest").where(F.col("place") != F.col("match")).select("place", "match")
+        with on_executor_disks(_hashed_lines(texts)) as lines:
+            signed = _signatures(lines, _rarity_levels(lines, counter_bits), jaccard)
+            kept = [F.min("place").alias("place"), *(F.first(name).alias(name) for name in _SIGNATURE)]
+            distinct = scratch.store(signed.groupBy("digest").agg(*kept, F.count("*").alias("uses")))
+            copies = scratch.store(_later_copies(lines, distinct))
         suspects = scratch.store(_with_lines(scratch.store(_with_candidates(distinct, jaccard)), texts))
         matches = reduce(DataFrame.union, _earlier_matches(suspects, jaccard, scratch), copies)
         findings = stored(_by_document(matches), "repeated-lines")
@@ -82,19 +80,27 @@ def _spaced_lines(text: Column) -> Column:
     return F.split(F.when(has_other_spaces, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), "\n")
 
 
-def _lines(texts: DataFrame) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line with a word: its `place`, its `digest`, and the `hashes` of its distinct words."""
     lines = texts.select(*corpus.DOC_KEY, F.posexplode(_spaced_lines(F.col("text"))).alias("line_no", "line"))
-    return lines.select(F.struct(*_PLACE).alias("place"), "line").where(F.trim("line") != "")
+    words = F.array_remove(F.array_distinct(F.split("line", " ")), "")
+    return lines.where(F.trim("line") != "").select(
+        F.struct(*_PLACE).alias("place"),
+        F.unhex(F.md5("line")).alias("digest"),
+        F.transform(words, lambda word: F.hash(word)).alias("hashes"),
+    )
 
 
-def _word_set(line: Column) -> Column:
-    return F.array_except(F.split(line, " "), F.lit([""]))
+def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    firsts = distinct.where(F.col("uses") > 1).select("digest", F.col("place").alias("match"))
+    repeated = possibly_among(lines, F.xxhash64("digest"), firsts.select(F.xxhash64("digest")))
+    return repeated.join(firsts, "digest").where(F.col("place") != F.col("match")).select("place", "match")
 
 
 def _rarity_levels(lines: DataFrame, counter_bits: int) -> list[int]:
-    """One level per counter: twice the binary logarithm of how often the counter's words occur."""
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    counts = words.groupBy(F.hash("word").bitwiseAND(2**counter_bits - 1).alias("counter")).count()
+    """One level per counter: twice the binary logarithm of the number of lines with one of the counter's words."""
+    hashes = lines.select(F.explode("hashes").alias("hash"))
+    counts = hashes.groupBy(F.col("hash").bitwiseAND(2**counter_bits - 1).alias("counter")).count()
     level = F.least(F.floor(2 * F.log2(F.col("count") + 1)), F.lit(_TOP_LEVEL))
     in_its_byte = F.call_function("shiftleft", level, F.col("counter") % 8 * 8)
     levels = [0] * max(2**counter_bits, 8)
@@ -104,7 +110,7 @@ def _rarity_levels(lines: DataFrame, counter_bits: int) -> list[int]:
 
 
 def _signatures(lines: DataFrame, levels: list[int], jaccard: Fraction) -> DataFrame:
-    """Each line's `digest` and `_SIGNATURE`.
+    """Replace each line's `hashes` by its `_SIGNATURE`.
 
     A token is a word's rarity level followed by 25 bits of its hash. Words that share a token still count one by
     one, so such a collision can only add candidates. Each token flips one of the 128 bits of the two bitmaps.
@@ -122,11 +128,10 @@ def _signatures(lines: DataFrame, levels: list[int], jaccard: Fraction) -> DataF
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
-    tokens = F.sort_array(F.transform(F.transform(_word_set(F.col("line")), lambda word: F.hash(word)), token))
     size = F.size("tokens")
     may_differ = F.call_function("div", size.cast("long") * (1 - jaccard).numerator, F.lit(jaccard.denominator))
     return (
-        lines.select("place", F.unhex(F.md5("line")).alias("digest"), tokens.alias("tokens"))
+        lines.withColumn("tokens", F.sort_array(F.transform("hashes", token)))
         .withColumns(
             {
                 "size": size,
@@ -162,6 +167,7 @@ def _with_candidates(distinct: DataFrame, jaccard: Fraction) -> DataFrame:
 
     A semi-join would read all the postings of a crowded word in one task. Their lines are left to the waves.
     """
+    distinct = distinct.withColumn("line_id", F.xxhash64("digest"))
     is_crowded = F.array_max("prefix") >= _CROWDED_LEVEL << _HASH_BITS
     postings = _postings(distinct, "line_id").where(F.col("token") < _CROWDED_LEVEL << _HASH_BITS)
     other = _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
@@ -174,7 +180,8 @@ def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     by_document = [F.col("place")[name].alias(name) for name in corpus.DOC_KEY]
     wanted = suspects.groupBy(*by_document).agg(F.collect_list(F.struct("*")).alias("wanted")).hint("rebalance")
     return (
-        texts.join(wanted, corpus.DOC_KEY)
+        possibly_among(texts, F.xxhash64(*corpus.DOC_KEY), suspects.select(F.xxhash64(*by_document)))
+        .join(wanted, corpus.DOC_KEY)
         .select("wanted", evaluated_once(_spaced_lines(F.col("text"))).alias("lines"))
         .select("lines", F.inline("wanted"))
         .select("place", *_SIGNATURE, F.get("lines", F.col("place.line_no")).alias("line"))
@@ -195,8 +202,9 @@ def _earlier_matches(suspects: DataFrame, jaccard: Fraction, scratch: Scratch) -
         shares.insert(0, shares[0] / _WAVE_GROWTH)
 
     lot = F.pmod(F.xxhash64("place"), F.lit(1 << 52)) / (1 << 52)
-    shared = F.size(F.array_intersect("words", "match_words")).cast("long")
-    similar = shared * jaccard.denominator >= (F.size("words") + F.size("match_words") - shared) * jaccard.numerator
+    shared = F.size(F.array_remove(F.array_intersect(F.split("line", " "), F.split("match_line", " ")), ""))
+    sizes = F.col("size").cast("long") + F.col("match_size")
+    similar = shared.cast("long") * (jaccard.denominator + jaccard.numerator) >= sizes * jaccard.numerator
     waves, unmatched = [], suspects
     for low, high in zip([0.0, *shares], shares):
         partners = _postings(suspects.where((lot >= low) & (lot < high)), "place").alias("b")
@@ -205,10 +213,8 @@ def _earlier_matches(suspects: DataFrame, jaccard: Fraction, scratch: Scratch) -
         verified = (
             pairs.select("a.place", F.col("b.place").alias("match"))
             .distinct()
-            .join(suspects.select("place", "line").toDF("match", "match_line"), "match")
-            .join(suspects.select("place", "line"), "place")
-            .withColumn("words", evaluated_once(_word_set(F.col("line"))))
-            .withColumn("match_words", evaluated_once(_word_set(F.col("match_line"))))
+            .join(suspects.select("place", "size", "line").toDF("match", "match_size", "match_line"), "match")
+            .join(suspects.select("place", "size", "line"), "place")
             .where(similar)
         )
         waves.append(scratch.store(verified.groupBy("place").agg(F.min("match").alias("match"))))
@@ -234,10 +240,10 @@ def _without_lines(docs: DataFrame, findings: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines")["line_no"])
     cleaned = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
     return (
-        marked.withColumn(lines, evaluated_once(F.split("text", "\n")))
+        marked.withColumn(lines, evaluated_once(F.when(n_removed > 0, F.split("text", "\n"))))
         .withColumns(
             {
-                "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+                "n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long"),
                 "n_removed": n_removed,
                 "text": F.when(n_removed > 0, cleaned).otherwise(F.col("text")),
             }

@@ -1,7 +1,10 @@
 """Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tollcast.session import default_settings, run_folder
@@ -10,6 +13,9 @@ from tollcast.sources.folders import Folder
 # Once a table is written, nothing reads the shuffles that led to it. Spark would keep them until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The tables hold texts and hashes, for which a dictionary is built only to be thrown away.
+_ENCODING = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
+
 
 class Scratch:
     """A new folder for the tables of one operator run. Used in a `with` block, it removes them at the end."""
@@ -30,10 +36,20 @@ class Scratch:
         """Compute `rows` once. Unlike a checkpoint, the table is compressed and tells the planner its true size."""
         name = f"table-{next(self._numbers)}"
         with default_settings(self._spark, _FREE_SHUFFLES):
-            self._folder.commit(name, lambda draft: rows.write.parquet(draft, compression="zstd"))
+            self._folder.commit(name, rows.write.options(**_ENCODING).parquet)
         return self._spark.read.schema(rows.schema).parquet(self._folder / name)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """A table that stays in the shared folder, because a DataFrame that is handed to the caller reads it."""
     return Scratch(rows.sparkSession, purpose).store(rows)
+
+
+@contextmanager
+def on_executor_disks(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for a few passes, where Parquet would take long to encode them. A lost part is computed again."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist(blocking=True)
