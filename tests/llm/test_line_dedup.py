@@ -10,7 +10,7 @@ from tollcast.llm.line_dedup import dedup_lines, drop_repeated_lines
 
 def assert_matches_brute_force(docs, threshold=0.8, **options):
     keyed = docs.select("*", *corpus.doc_key(), docs["text"].alias("before"))
-    columns = (*corpus.DOC_KEY, "doc_id", "before", "text", "n_lines", "n_removed", "removed_lines")
+    columns = (*corpus.DOC_KEY, "doc_id", "before", "text", "n_removed", "removed_lines")
     rows = rows_of(dedup_lines(keyed, threshold, **options), *columns)
     assert len(rows) == docs.count()
     above, below = Fraction(str(threshold)).as_integer_ratio()
@@ -19,7 +19,7 @@ def assert_matches_brute_force(docs, threshold=0.8, **options):
         if row[:2] == last[:2]:
             assert row == last
             continue
-        _, _, doc_id, before, after, n_lines, n_removed, removed = last = row
+        _, _, doc_id, before, after, n_removed, removed = last = row
         lines, kept = [] if before is None else before.split("\n"), []
         told = {line["line_no"]: (line["match_doc_id"], line["match_line_no"]) for line in removed}
         for line_no, line in enumerate(lines):
@@ -28,8 +28,8 @@ def assert_matches_brute_force(docs, threshold=0.8, **options):
             assert told.get(line_no) in (matches or {None})
             kept += [] if matches else [line]
             earlier += [((doc_id, line_no), words)] if words else []
-        assert (after, n_lines, n_removed) == (before and "\n".join(kept), len(lines), len(lines) - len(kept))
-    return sum(row[6] for row in rows)
+        assert (after, n_removed) == (before and "\n".join(kept), len(lines) - len(kept))
+    return sum(row[5] for row in rows)
 
 
 def edited_lines(seed, count):

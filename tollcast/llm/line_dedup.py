@@ -27,7 +27,7 @@ from tollcast.llm.hash_filter import possibly_among
 from tollcast.llm.scratch import Scratch, on_executor_disks, stored
 
 _PLACE = [*corpus.DOC_KEY, "line_no"]
-_SIGNATURE = ["size", "prefix", "bitmap_0", "bitmap_1"]
+_SIGNATURE = ["size", "prefix", "bitmap", "half_bitmap"]
 
 _OTHER_SPACES = "\t\v\f\r"
 
@@ -36,6 +36,8 @@ _TOP_LEVEL = 63
 # The rarity level of a word that occurs about four million times.
 _CROWDED_LEVEL = 44
 _WAVE_GROWTH = 16
+# Beyond so many words, a bitmap of 64 bits begins to let unrelated lines pass.
+_LONG_LINE = 80
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18) -> DataFrame:
@@ -43,10 +45,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18)
 
     Lines end at `\\n`, and words are runs without ASCII white space. Earlier means in an earlier document or higher
     up in the same one, whether or not that line is removed itself. Lines without words stay. A null text stays
-    null and has no lines, and a text that loses all its lines becomes empty.
+    null, and a text that loses all its lines becomes empty.
 
-    Adds `n_lines`, `n_removed`, and `removed_lines`: for each its `line_no` from 0, and the `match_doc_id` and
-    `match_line_no` of one earlier line that it matches.
+    Adds `n_removed` and `removed_lines`: for each its `line_no` from 0, and the `match_doc_id` and `match_line_no`
+    of one earlier line that it matches.
 
     Words are counted over all lines into `2 ** counter_bits` hashed counters, whose levels go to every task. More
     counters tell rare words apart better and so save comparisons; the same lines are removed either way.
@@ -59,10 +61,13 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18)
         with on_executor_disks(_hashed_lines(texts)) as lines:
             signed = _signatures(lines, _rarity_levels(lines, counter_bits), jaccard)
             kept = [F.min("place").alias("place"), *(F.first(name).alias(name) for name in _SIGNATURE)]
-            distinct = scratch.store(signed.groupBy("digest").agg(*kept, F.count("*").alias("uses")))
+            distinct = signed.groupBy("digest").agg(*kept, F.count("*").alias("uses"))
+            distinct = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
             copies = scratch.store(_later_copies(lines, distinct))
-        suspects = scratch.store(_with_lines(scratch.store(_with_candidates(distinct, jaccard)), texts))
-        matches = reduce(DataFrame.union, _earlier_matches(suspects, jaccard, scratch), copies)
+        postings = scratch.store(_with_candidates(distinct, jaccard))
+        suspects = scratch.store(_suspect_lines(postings, distinct, texts, scratch))
+        placed = scratch.store(postings.join(suspects.select("line_id", "place"), "line_id"))
+        matches = reduce(DataFrame.union, _earlier_matches(placed, suspects, jaccard, scratch), copies)
         findings = stored(_by_document(matches), "repeated-lines")
     return _without_lines(docs, findings)
 
@@ -76,7 +81,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _spaced_lines(text: Column) -> Column:
     """The lines of a text with spaces for all white space, so that words can be split without a regular expression."""
-    has_other_spaces = reduce(or_, map(text.contains, _OTHER_SPACES))
+    has_other_spaces = reduce(or_, (F.contains(text.cast("binary"), F.lit(space.encode())) for space in _OTHER_SPACES))
     return F.split(F.when(has_other_spaces, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), "\n")
 
 
@@ -86,7 +91,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     words = F.array_remove(F.array_distinct(F.split("line", " ")), "")
     return lines.where(F.trim("line") != "").select(
         F.struct(*_PLACE).alias("place"),
-        F.unhex(F.md5("line")).alias("digest"),
+        F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
         F.transform(words, lambda word: F.hash(word)).alias("hashes"),
     )
 
@@ -113,7 +118,8 @@ def _signatures(lines: DataFrame, levels: list[int], jaccard: Fraction) -> DataF
     """Replace each line's `hashes` by its `_SIGNATURE`.
 
     A token is a word's rarity level followed by 25 bits of its hash. Words that share a token still count one by
-    one, so such a collision can only add candidates. Each token flips one of the 128 bits of the two bitmaps.
+    one, so such a collision can only add candidates. Each token flips one of the 64 bits of the `bitmap`. A long line
+    also has the bitmap of one half of all tokens, which makes 128 bits in all.
     """
     # As JSON, the levels reach Spark in one call, and it folds them into one constant.
     table = F.from_json(F.lit(json.dumps(levels, separators=(",", ":"))), "array<int>")
@@ -136,66 +142,66 @@ def _signatures(lines: DataFrame, levels: list[int], jaccard: Fraction) -> DataF
             {
                 "size": size,
                 "prefix": F.slice("tokens", 1, may_differ.cast("int") + 1),
-                "both": bitmap(lambda _: F.lit(1)),
-                "bitmap_1": bitmap(lambda token: F.shiftright(token, 6).bitwiseAND(1)),
+                "bitmap": bitmap(lambda _: F.lit(1)),
+                "half_bitmap": F.when(size > _LONG_LINE, bitmap(lambda token: F.shiftright(token, 6).bitwiseAND(1))),
             }
         )
-        .withColumn("bitmap_0", F.col("both").bitwiseXOR(F.col("bitmap_1")))
         .select("place", "digest", *_SIGNATURE)
     )
 
 
-def _postings(sets: DataFrame, line: str) -> DataFrame:
-    """One row per prefix `token`, with `rest`, the number of tokens from that one to the end of the set."""
-    posted = sets.select(line, "size", "bitmap_0", "bitmap_1", F.posexplode("prefix").alias("position", "token"))
-    return posted.withColumn("rest", F.col("size") - F.col("position")).drop("position")
-
-
 def _may_match(jaccard: Fraction) -> Column:
     """The filters on postings `a` and `b`. Two matching lines pass them all at the first token that they share."""
     above, below = F.lit(jaccard.numerator).cast("long"), F.lit(jaccard.denominator).cast("long")
     sizes = F.col("a.size") + F.col("b.size")
-    flipped = [F.bit_count(F.col(f"a.bitmap_{half}").bitwiseXOR(F.col(f"b.bitmap_{half}"))) for half in (0, 1)]
-    by_bitmap = (below + above) * (flipped[0] + flipped[1]) <= (below - above) * sizes
+    flipped, in_half = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bitmap", "half_bitmap"))
+
+    def few_enough(differing_tokens: Column) -> Column:
+        return (below + above) * differing_tokens <= (below - above) * sizes
+
+    by_halves = in_half.isNull() | few_enough(F.bit_count(in_half) + F.bit_count(flipped.bitwiseXOR(in_half)))
     by_length = below * F.least("a.size", "b.size") >= above * F.greatest("a.size", "b.size")
     by_position = (below + above) * F.least("a.rest", "b.rest") >= above * sizes
-    return (F.col("a.token") == F.col("b.token")) & by_bitmap & by_length & by_position
+    same_token = F.col("a.token") == F.col("b.token")
+    return same_token & few_enough(F.bit_count(flipped)) & by_length & by_position & by_halves
 
 
 def _with_candidates(distinct: DataFrame, jaccard: Fraction) -> DataFrame:
-    """The lines that pass the filters with some other line, earlier or later.
+    """The postings that pass the filters with one of another line, earlier or later.
 
-    A semi-join would read all the postings of a crowded word in one task. Their lines are left to the waves.
+    A posting is a prefix `token` with `rest`, the number of tokens from that one to the end of its line. A semi-join
+    would read all the postings of a crowded word in one task, so those are left to the waves unseen.
     """
-    distinct = distinct.withColumn("line_id", F.xxhash64("digest"))
-    is_crowded = F.array_max("prefix") >= _CROWDED_LEVEL << _HASH_BITS
-    postings = _postings(distinct, "line_id").where(F.col("token") < _CROWDED_LEVEL << _HASH_BITS)
-    other = _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
-    passed = postings.alias("a").join(postings.alias("b"), other, "left_semi").select("line_id")
-    suspects = passed.union(distinct.where(is_crowded).select("line_id"))
-    return distinct.join(suspects, "line_id", "left_semi").select("place", *_SIGNATURE)
-
-
-def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    by_document = [F.col("place")[name].alias(name) for name in corpus.DOC_KEY]
-    wanted = suspects.groupBy(*by_document).agg(F.collect_list(F.struct("*")).alias("wanted")).hint("rebalance")
+    postings = distinct.select("*", F.posexplode("prefix").alias("position", "token")).select(
+        "token", "line_id", "size", (F.col("size") - F.col("position")).alias("rest"), "bitmap", "half_bitmap"
+    )
+    is_crowded = F.col("token") >= _CROWDED_LEVEL << _HASH_BITS
+    roomy, other = postings.where(~is_crowded), _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
+    return roomy.alias("a").join(roomy.alias("b"), other, "left_semi").union(postings.where(is_crowded))
+
+
+def _suspect_lines(postings: DataFrame, distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `line_id`, `place`, `size` and the `line` itself for the lines of the `postings`."""
+    likely = possibly_among(distinct, F.xxhash64("line_id"), postings.select(F.xxhash64("line_id")))
+    chosen = likely.join(postings.select("line_id").distinct(), "line_id", "left_semi")
+    wanted = chosen.groupBy(*_document_of("place")).agg(F.collect_list(F.struct("line_id", "place", "size")))
+    wanted = scratch.store(wanted.toDF(*corpus.DOC_KEY, "wanted"))
     return (
-        possibly_among(texts, F.xxhash64(*corpus.DOC_KEY), suspects.select(F.xxhash64(*by_document)))
+        possibly_among(texts, F.xxhash64(*corpus.DOC_KEY), wanted.select(F.xxhash64(*corpus.DOC_KEY)))
+        .dropDuplicates(corpus.DOC_KEY)
         .join(wanted, corpus.DOC_KEY)
         .select("wanted", evaluated_once(_spaced_lines(F.col("text"))).alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select("place", *_SIGNATURE, F.get("lines", F.col("place.line_no")).alias("line"))
-        .dropDuplicates(["place"])
+        .select("line_id", "place", "size", F.get("lines", F.col("place.line_no")).alias("line"))
     )
 
 
-def _earlier_matches(suspects: DataFrame, jaccard: Fraction, scratch: Scratch) -> list[DataFrame]:
+def _earlier_matches(postings: DataFrame, suspects: DataFrame, jaccard: Fraction, scratch: Scratch) -> list[DataFrame]:
     """For each wave, the `place` of the lines that met their first earlier match in it, and that `match`.
 
     Each line is a partner in exactly one wave, so a line without a match has been held against all of them. A
     line with many matches meets one in an early, thin wave, after a handful of pairs.
     """
-    postings = _postings(suspects, "place")
     longest_list = postings.groupBy("token").count().agg(F.max("count")).first()[0] or 0
     shares = [1.0]
     while shares[0] * longest_list > _WAVE_GROWTH:
@@ -205,21 +211,24 @@ def _earlier_matches(suspects: DataFrame, jaccard: Fraction, scratch: Scratch) -
     shared = F.size(F.array_remove(F.array_intersect(F.split("line", " "), F.split("match_line", " ")), ""))
     sizes = F.col("size").cast("long") + F.col("match_size")
     similar = shared.cast("long") * (jaccard.denominator + jaccard.numerator) >= sizes * jaccard.numerator
-    waves, unmatched = [], suspects
+    waves, unmatched = [], postings
     for low, high in zip([0.0, *shares], shares):
-        partners = _postings(suspects.where((lot >= low) & (lot < high)), "place").alias("b")
-        earlier = _may_match(jaccard) & (F.col("b.place") < F.col("a.place"))
-        pairs = _postings(unmatched, "place").alias("a").join(partners, earlier)
+        partners = postings.where((lot >= low) & (lot < high)).alias("b")
+        pairs = unmatched.alias("a").join(partners, _may_match(jaccard) & (F.col("b.place") < F.col("a.place")))
         verified = (
-            pairs.select("a.place", F.col("b.place").alias("match"))
+            pairs.select("a.line_id", F.col("b.line_id").alias("match_id"))
             .distinct()
-            .join(suspects.select("place", "size", "line").toDF("match", "match_size", "match_line"), "match")
-            .join(suspects.select("place", "size", "line"), "place")
+            .join(suspects, "line_id")
+            .join(suspects.toDF("match_id", "match", "match_size", "match_line"), "match_id")
             .where(similar)
         )
-        waves.append(scratch.store(verified.groupBy("place").agg(F.min("match").alias("match"))))
-        unmatched = suspects.join(reduce(DataFrame.union, waves), "place", "left_anti")
-    return waves
+        waves.append(scratch.store(verified.groupBy("line_id", "place").agg(F.min("match").alias("match"))))
+        unmatched = postings.join(reduce(DataFrame.union, waves), "line_id", "left_anti")
+    return [wave.drop("line_id") for wave in waves]
+
+
+def _document_of(place: str) -> list[Column]:
+    return [F.col(place)[name].alias(name) for name in corpus.DOC_KEY]
 
 
 def _by_document(matches: DataFrame) -> DataFrame:
@@ -228,8 +237,7 @@ def _by_document(matches: DataFrame) -> DataFrame:
         F.nullif(F.col("match.doc_rank"), F.lit(corpus.LAST_RANK)).alias("match_doc_id"),
         F.col("match.line_no").alias("match_line_no"),
     )
-    by_document = [F.col("place")[name].alias(name) for name in corpus.DOC_KEY]
-    return matches.groupBy(*by_document).agg(F.sort_array(F.collect_set(removed)).alias("removed_lines"))
+    return matches.groupBy(*_document_of("place")).agg(F.sort_array(F.collect_set(removed)).alias("removed_lines"))
 
 
 def _without_lines(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -241,12 +249,6 @@ def _without_lines(docs: DataFrame, findings: DataFrame) -> DataFrame:
     cleaned = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
     return (
         marked.withColumn(lines, evaluated_once(F.when(n_removed > 0, F.split("text", "\n"))))
-        .withColumns(
-            {
-                "n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long"),
-                "n_removed": n_removed,
-                "text": F.when(n_removed > 0, cleaned).otherwise(F.col("text")),
-            }
-        )
+        .withColumns({"n_removed": n_removed, "text": F.when(n_removed > 0, cleaned).otherwise(F.col("text"))})
         .drop(lines)
     )

@@ -108,7 +108,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that have a Jaccard similarity of 0.8 or more with an earlier line."""
     cleaned = dedup_lines(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_removed", "removed_lines", "text")
+    return cleaned.select("doc_id", "n_removed", "removed_lines", "text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
