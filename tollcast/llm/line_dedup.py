@@ -18,13 +18,15 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollcast.functions.planning import evaluated_once
 from tollcast.llm import corpus
 from tollcast.llm.hash_filter import possibly_among
-from tollcast.llm.scratch import Scratch, on_executor_disks, stored
+from tollcast.llm.scratch import Scratch, persisted, stored
+from tollcast.session import default_settings
 
 _PLACE = [*corpus.DOC_KEY, "line_no"]
 _SIGNATURE = ["size", "prefix", "bitmap", "half_bitmap"]
@@ -58,13 +60,13 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18)
     jaccard = Fraction(str(threshold))
     texts = docs.select(*corpus.doc_key(), "text")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        with on_executor_disks(_hashed_lines(texts)) as lines:
+        with persisted(_hashed_lines(texts), StorageLevel.DISK_ONLY) as lines:
             signed = _signatures(lines, _rarity_levels(lines, counter_bits), jaccard)
             kept = [F.min("place").alias("place"), *(F.first(name).alias(name) for name in _SIGNATURE)]
             distinct = signed.groupBy("digest").agg(*kept, F.count("*").alias("uses"))
             distinct = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
             copies = scratch.store(_later_copies(lines, distinct))
-        postings = scratch.store(_with_candidates(distinct, jaccard))
+        postings = _with_candidates(distinct, jaccard, scratch)
         suspects = scratch.store(_suspect_lines(postings, distinct, texts, scratch))
         placed = scratch.store(postings.join(suspects.select("line_id", "place"), "line_id"))
         matches = reduce(DataFrame.union, _earlier_matches(placed, suspects, jaccard, scratch), copies)
@@ -109,8 +111,10 @@ def _rarity_levels(lines: DataFrame, counter_bits: int) -> list[int]:
     level = F.least(F.floor(2 * F.log2(F.col("count") + 1)), F.lit(_TOP_LEVEL))
     in_its_byte = F.call_function("shiftleft", level, F.col("counter") % 8 * 8)
     levels = [0] * max(2**counter_bits, 8)
-    for number, eight in counts.groupBy(F.shiftright("counter", 3)).agg(F.bit_or(in_its_byte)).collect():
-        levels[8 * number : 8 * number + 8] = eight.to_bytes(8, "little")
+    # With room for all counters, a task never leaves the quicker of Spark's two aggregation maps.
+    with default_settings(lines.sparkSession, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}):
+        for number, eight in counts.groupBy(F.shiftright("counter", 3)).agg(F.bit_or(in_its_byte)).collect():
+            levels[8 * number : 8 * number + 8] = eight.to_bytes(8, "little")
     return levels[: 2**counter_bits]
 
 
@@ -166,7 +170,7 @@ def _may_match(jaccard: Fraction) -> Column:
     return same_token & few_enough(F.bit_count(flipped)) & by_length & by_position & by_halves
 
 
-def _with_candidates(distinct: DataFrame, jaccard: Fraction) -> DataFrame:
+def _with_candidates(distinct: DataFrame, jaccard: Fraction, scratch: Scratch) -> DataFrame:
     """The postings that pass the filters with one of another line, earlier or later.
 
     A posting is a prefix `token` with `rest`, the number of tokens from that one to the end of its line. A semi-join
@@ -176,8 +180,12 @@ def _with_candidates(distinct: DataFrame, jaccard: Fraction) -> DataFrame:
         "token", "line_id", "size", (F.col("size") - F.col("position")).alias("rest"), "bitmap", "half_bitmap"
     )
     is_crowded = F.col("token") >= _CROWDED_LEVEL << _HASH_BITS
-    roomy, other = postings.where(~is_crowded), _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
-    return roomy.alias("a").join(roomy.alias("b"), other, "left_semi").union(postings.where(is_crowded))
+    other = _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
+    # Both sides of the join read the result of one shuffle and one sort.
+    in_order = postings.where(~is_crowded).repartition("token").sortWithinPartitions("token")
+    with persisted(in_order, StorageLevel.MEMORY_AND_DISK_DESER) as roomy:
+        passed = roomy.alias("a").join(roomy.alias("b"), other, "left_semi")
+        return scratch.store(passed.union(postings.where(is_crowded)))
 
 
 def _suspect_lines(postings: DataFrame, distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:

@@ -46,10 +46,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def on_executor_disks(rows: DataFrame) -> Iterator[DataFrame]:
+def persisted(rows: DataFrame, level: StorageLevel) -> Iterator[DataFrame]:
     """Keep `rows` for a few passes, where Parquet would take long to encode them. A lost part is computed again."""
-    rows.persist(StorageLevel.DISK_ONLY)
-    try:
-        yield rows
-    finally:
-        rows.unpersist(blocking=True)
+    with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist(level)
+        try:
+            yield rows
+        finally:
+            rows.unpersist(blocking=True)
