@@ -81,7 +81,7 @@ def test_chunks_hold_every_window_of_a_text(size):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
-    weights = {name: values + random.normal(0, 0.1, values.shape) for name, values in network.initial_weights(random).items()}
+    weights = {name: w + random.normal(0, 0.1, w.shape) for name, w in network.initial_weights(random).items()}
     chunks, classes = random.integers(0, 257, (6, network.CHUNK_BYTES)), np.array([0, 1, 1])
 
     def loss(changed):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.llm.support import prose
 from tests.support import assert_same_rows, tuples
 from tollcast import llm
-from tollcast.llm import bpe, decontamination, line_dedup, quality_classifier, quality_rules, sharding, simhash, toxicity
+from tollcast.llm import bpe, decontamination, line_dedup, quality_classifier, quality_rules, simhash, toxicity
 from tollcast.llm.scratch import Scratch
+from tollcast.llm.sharding import assign_shards
 from tollcast.llm.substring_dedup import dedup_substrings
 from tollcast.llm.token_counts import TokenCountCache
 from tollcast.session import literal_frame, run_folder, shared_folder
@@ -38,7 +39,7 @@ def operators(spark, byte_bpe):
         "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)),
         "simhash": simhash.near_duplicate_groups,
         "counts": lambda docs: TokenCountCache(spark, run_folder(spark, "test"), byte_bpe).count_tokens(docs),
-        "shards": lambda docs: sharding.assign_shards(docs, 2),
+        "shards": lambda docs: assign_shards(docs, 2),
     }
 
 
@@ -56,7 +57,8 @@ def test_empty_tables_and_columns_with_clashing_names(documents, operators, name
     crowded = operators[name](docs.withColumns(dict.fromkeys(extras, F.lit("mine"))))
     own = [f"`{column}`" for column in extras if column not in plain.columns]
     assert sorted(crowded.columns) == sorted({*extras, *docs.columns})
-    assert_same_rows(crowded.select(*plain.columns, *own), [(*row, *["mine"] * len(own)) for row in tuples(plain)], 1e-5)
+    expected = [(*row, *["mine"] * len(own)) for row in tuples(plain)]
+    assert_same_rows(crowded.select(*plain.columns, *own), expected, tolerance=1e-5)
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -57,6 +57,13 @@ def test_lines_of_crowded_words_are_matched_in_the_waves(documents, monkeypatch,
     assert assert_matches_brute_force(documents(edited_lines("crowded", 300))) > 50
 
 
+def test_long_lines_on_either_side_of_the_second_bitmap(documents):
+    words = [f"word{number}" for number in range(900)]
+    sizes, shifts = (64, 72, 80, 81, 90, 100, 400, 500), (0, 4, 9, 10, 11, 12, 45, 56)
+    lines = [" ".join(words[shift : shift + size]) for size in sizes for shift in shifts]
+    assert 10 < assert_matches_brute_force(documents(random.Random(0).sample(lines, len(lines)))) < len(lines) - 5
+
+
 def test_odd_rows(odd_docs):
     assert assert_matches_brute_force(odd_docs) > 0
 

@@ -18,8 +18,8 @@ def folder_with(spark, data_dir, tmp_path):
     """Writes documents into a data folder, next to the sample labels and benchmark."""
 
     def write(docs):
-        tables = {"documents": docs, "labels": read_labels(spark, data_dir), "benchmark": read_benchmark(spark, data_dir)}
-        for name, rows in tables.items():
+        samples = {"labels": read_labels(spark, data_dir), "benchmark": read_benchmark(spark, data_dir)}
+        for name, rows in (samples | {"documents": docs}).items():
             rows.write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
 
@@ -52,7 +52,8 @@ def test_each_stage_removes_its_own_case_and_spares_the_clean_one(spark, data_di
 
 def test_odd_rows_with_clashing_columns(spark, odd_docs, folder_with):
     clashing = dict.fromkeys(["toxicity", "n_removed", "fingerprint", "contaminated", "token_ids"], F.lit("mine"))
-    rows = rows_of(corpus_pipeline.run(spark, folder_with(odd_docs.withColumns(clashing))), "doc_id", "n_tokens", "round_trips")
+    tokens = corpus_pipeline.run(spark, folder_with(odd_docs.withColumns(clashing)))
+    rows = rows_of(tokens, "doc_id", "n_tokens", "round_trips")
     assert len(rows) == len(set(rows)) and all(row[2] for row in rows)
     assert [row for row in rows if row[0] in (-3, 0, 1)] == [(-3, 0, True)]
     assert {None, 2, 3, 5, 7, 8, 2**62} <= {row[0] for row in rows}
@@ -75,7 +76,8 @@ def test_reports_give_the_digests_of_their_results(spark, documents, folder_with
         return hashlib.sha256(data).hexdigest()
 
     nothing = sha256(b"")
-    assert report(queries.repeated_passages)[1:] == [(1, len(text) + 2, len(text), 1, sha256("é".encode())), (2, 0, 0, 0, nothing)]
+    only_the_accent = (1, len(text) + 2, len(text), 1, sha256("é".encode()))
+    assert report(queries.repeated_passages)[1:] == [only_the_accent, (2, 0, 0, 0, nothing)]
     whole = (0, len(ids), sha256(np.array(ids, "<u4")), sha256(text.encode()))
     assert report(queries.bpe_round_trip)[::2] == [whole, (2, 0, nothing, nothing)]
     assert report(queries.cached_token_counts)[::2] == [(0, len(text), len(ids), True), (2, 0, 0, False)]

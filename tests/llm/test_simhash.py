@@ -56,8 +56,9 @@ def test_crowded_buckets_lose_no_pair(spark, frame, radius, bucket_size):
     draw = random.Random(radius)
     centre = draw.getrandbits(64)
     cloud = {(centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 3)))) - 2**63 for _ in range(500)}
+    fingerprints = frame([(value,) for value in cloud], "fingerprint long")
     with Scratch(spark, "test") as scratch:
-        found = simhash.close_pairs(frame([(value,) for value in cloud], "fingerprint long"), radius, bucket_size, scratch)
+        found = simhash.close_pairs(fingerprints, radius, bucket_size, scratch)
         assert set(tuples(found)) == {(b, a) for a, b in combinations(sorted(cloud), 2) if distance(a, b) <= radius}
 
 

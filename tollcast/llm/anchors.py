@@ -18,7 +18,7 @@ _WINDOWS_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class Pieces:
-    """For each piece its anchor and key, the number of its text, its offset there, its size, and its start in `data`."""
+    """Each piece's anchor and key, the number of its text, its offset there, its size, and its start in `data`."""
 
     anchors: np.ndarray
     keys: np.ndarray

@@ -45,7 +45,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class:
 
 
 def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Parameters]) -> Parameters:
-    """Call `fit` on a sample's texts and classes in a task, so that only its result, plain data, reaches the session."""
+    """Call `fit` on a sample's texts and classes in a task. Only its result, plain data, reaches the session."""
 
     def fit_sorted(table: pa.Table) -> pa.Table:
         table = table.sort_by([("text", "ascending"), ("class", "ascending")])
