@@ -14,12 +14,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tollcast.llm import corpus
+from tollcast.session import materialize
 from tollcast.sources.store import AppendTable
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 _CACHE_SCHEMA = "content_digest binary, n_tokens long"
 
+_BROADCAST_DIGESTS = 1_000_000
+
 
 class TokenCountCache:
     """The counts of one tokenizer file, in a Parquet table at `path` that any number of tokenizers may share.
@@ -59,12 +62,17 @@ class TokenCountCache:
         return self._table.read(self._table.loads())
 
     def _fill(self, docs: DataFrame) -> None:
-        """Encode the distinct texts that the cache lacks. If it lacks none, no text is shuffled."""
+        """Encode the distinct texts that the cache lacks. They are found by their digests, without moving any text."""
         contents = docs.select(self._digest.alias("content_digest"), self._content.alias("content"))
         known = self.entries().select("content_digest")
-        if contents.select("content_digest").join(known, "content_digest", "left_anti").isEmpty():
+        missing = materialize(contents.select("content_digest").distinct().join(known, "content_digest", "left_anti"))
+        n_missing = missing.count()
+        if n_missing == 0:
             return
-        misses = contents.dropDuplicates(["content_digest"]).join(known, "content_digest", "left_anti")
+        if n_missing <= _BROADCAST_DIGESTS and not known.isEmpty():
+            # A few misses are picked out where they lie, so that the texts of the hits are never shuffled.
+            contents = contents.join(F.broadcast(missing), "content_digest", "left_semi")
+        misses = contents.dropDuplicates(["content_digest"]).join(missing, "content_digest", "left_semi")
         counted = misses.withColumn("n_tokens", _counting_udf(self._library, self._model)("content"))
         self._table.append(counted, uuid.uuid4().hex)
 
