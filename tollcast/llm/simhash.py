@@ -18,11 +18,15 @@ from tollcast.llm import corpus
 from tollcast.llm.components import component_roots
 from tollcast.llm.scratch import Scratch, stored
 
+BUCKET_SIZE = 32
+
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2, bucket_size: int = 32) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle: int = 3, radius: int = 2, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Add each document's `fingerprint` (a signed long) and its group's `component_id`, and say if it `is_first`.
 
     Words are runs without ASCII white space, with A-Z lower-cased. A fingerprint bit is set if it is set in over
@@ -35,34 +39,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2, bu
 
     No more than `bucket_size` distinct fingerprints are compared in one place; it does not affect the result.
     """
-    if shingle < 1 or radius < 0 or bucket_size < 2**radius:
-        raise ValueError("Shingles need a word, the radius must not be negative, and buckets must hold 2 ** radius.")
-    simhash = corpus.block_udf(partial(_fingerprints, shingle=shingle), "long")(corpus.text_bytes())
-    with Scratch(docs.sparkSession, "simhash") as scratch:
-        signed = scratch.store(docs.select(*corpus.doc_key(), simhash.alias("fingerprint")).distinct())
-        links = close_pairs(signed.select("fingerprint"), radius, bucket_size, scratch)
-        roots = component_roots(links, scratch).withColumnRenamed("node", "fingerprint")
-        grouped = scratch.store(
-            signed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-        )
-        firsts = grouped.groupBy("root").agg(F.min(F.struct(*corpus.DOC_KEY)).alias("first")).hint("rebalance")
-        findings = stored(grouped.join(firsts, "root").drop("root"), "near-duplicates")
-
-    def columns(found: Column) -> dict[str, Column]:
-        first_rank = found["first"]["doc_rank"]
-        return {
-            "fingerprint": found["fingerprint"],
-            "component_id": F.when(first_rank != corpus.LAST_RANK, first_rank).otherwise(F.col("doc_id")),
-            "is_first": found["first"] == F.struct(*corpus.doc_key()),
-        }
-
-    return corpus.with_findings(docs, findings, columns)
+    return _with_groups(docs, _find_groups(docs, shingle, radius, bucket_size))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One row of the first document of each group, with its own columns."""
-    firsts = near_duplicate_groups(corpus.set_aside(docs), shingle, radius).where("is_first")
-    return corpus.own_columns(firsts.dropDuplicates(["fingerprint"]))
+    groups = _find_groups(docs, shingle, radius, BUCKET_SIZE)
+    firsts = _with_groups(corpus.set_aside(docs), groups).where("is_first")
+    has_repeated_rows = not groups.where(F.col("count") > 1).isEmpty()
+    return corpus.own_columns(firsts.dropDuplicates(["fingerprint"]) if has_repeated_rows else firsts)
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -111,6 +96,35 @@ def close_pairs(fingerprints: DataFrame, radius: int, bucket_size: int, scratch:
     return reduce(DataFrame.union, pairs)
 
 
+def _find_groups(docs: DataFrame, shingle: int, radius: int, bucket_size: int) -> DataFrame:
+    """Each document with the `count` of its rows, its `fingerprint`, and the `first` document of its group."""
+    if shingle < 1 or radius < 0 or bucket_size < 2**radius:
+        raise ValueError("Shingles need a word, the radius must not be negative, and buckets must hold 2 ** radius.")
+    simhash = corpus.block_udf(partial(_fingerprints, shingle=shingle), "long")(corpus.text_bytes())
+    with Scratch(docs.sparkSession, "simhash") as scratch:
+        signed = docs.select(*corpus.doc_key(), simhash.alias("fingerprint"))
+        signed = scratch.store(signed.groupBy(signed.columns).count())
+        links = close_pairs(signed.select("fingerprint"), radius, bucket_size, scratch)
+        roots = component_roots(links, scratch).withColumnRenamed("node", "fingerprint")
+        grouped = scratch.store(
+            signed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        )
+        firsts = grouped.groupBy("root").agg(F.min(F.struct(*corpus.DOC_KEY)).alias("first")).hint("rebalance")
+        return stored(grouped.join(firsts, "root").drop("root"), "near-duplicates")
+
+
+def _with_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    def columns(found: Column) -> dict[str, Column]:
+        first_rank = found["first"]["doc_rank"]
+        return {
+            "fingerprint": found["fingerprint"],
+            "component_id": F.when(first_rank != corpus.LAST_RANK, first_rank).otherwise(F.col("doc_id")),
+            "is_first": found["first"] == F.struct(*corpus.doc_key()),
+        }
+
+    return corpus.with_findings(docs, groups, columns)
+
+
 def _finer_masks(masks: list[int], radius: int) -> Column:
     """A map from each of the `masks` to the covering family that extends it."""
 
