@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -57,11 +58,13 @@ def test_lines_of_crowded_words_are_matched_in_the_waves(documents, monkeypatch,
     assert assert_matches_brute_force(documents(edited_lines("crowded", 300))) > 50
 
 
-def test_long_lines_on_either_side_of_the_second_bitmap(documents):
-    words = [f"word{number}" for number in range(900)]
-    sizes, shifts = (64, 72, 80, 81, 90, 100, 400, 500), (0, 4, 9, 10, 11, 12, 45, 56)
-    lines = [" ".join(words[shift : shift + size]) for size in sizes for shift in shifts]
-    assert 10 < assert_matches_brute_force(documents(random.Random(0).sample(lines, len(lines)))) < len(lines) - 5
+def test_pairs_across_length_bands_and_the_second_bitmap(documents):
+    lines = []
+    for size, extra in product((4, 28, 52, 60, 64, 72, 80, 104, 124, 412, 508), (0, 1)):
+        # The longer line's own words are its rarest, so the first shared word ends its prefix or falls just outside.
+        words = [f"{size}-{extra}-{number}" for number in range(size * 5 // 4 + extra)]
+        lines += [" ".join(words[:size]), " ".join(words)]
+    assert assert_matches_brute_force(documents(random.Random(0).sample(lines, len(lines)))) == 11
 
 
 def test_odd_rows(odd_docs):

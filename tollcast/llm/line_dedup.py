@@ -90,11 +90,12 @@ def _spaced_lines(text: Column) -> Column:
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Each line with a word: its `place`, its `digest`, and the `hashes` of its distinct words."""
     lines = texts.select(*corpus.DOC_KEY, F.posexplode(_spaced_lines(F.col("text"))).alias("line_no", "line"))
-    words = F.array_remove(F.array_distinct(F.split("line", " ")), "")
+    # After a leading space the first distinct word is the empty one, and there is no other to look for.
+    hashes = F.transform(F.array_distinct(F.split(F.concat(F.lit(" "), "line"), " ")), lambda word: F.hash(word))
     return lines.where(F.trim("line") != "").select(
         F.struct(*_PLACE).alias("place"),
         F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
-        F.transform(words, lambda word: F.hash(word)).alias("hashes"),
+        F.slice(hashes, 2, F.octet_length("line")).alias("hashes"),
     )
 
 
@@ -182,10 +183,22 @@ def _with_candidates(distinct: DataFrame, jaccard: Fraction, scratch: Scratch) -
     is_crowded = F.col("token") >= _CROWDED_LEVEL << _HASH_BITS
     other = _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
     # Both sides of the join read the result of one shuffle and one sort.
-    in_order = postings.where(~is_crowded).repartition("token").sortWithinPartitions("token")
+    in_order = _by_length_band(postings.where(~is_crowded), jaccard).repartition("token").sortWithinPartitions("token")
     with persisted(in_order, StorageLevel.MEMORY_AND_DISK_DESER) as roomy:
         passed = roomy.alias("a").join(roomy.alias("b"), other, "left_semi")
-        return scratch.store(passed.union(postings.where(is_crowded)))
+        return scratch.store(passed.union(_by_length_band(postings.where(is_crowded), jaccard)))
+
+
+def _by_length_band(postings: DataFrame, jaccard: Fraction) -> DataFrame:
+    """Put the binary logarithm of the line's size into each `token`, so that very unequal lines never meet.
+
+    A posting is also filed in the later bands up to that of the longest line which its `rest` could match.
+    """
+    above, below = jaccard.as_integer_ratio()
+    longest = F.call_function("div", F.col("rest").cast("long") * (below + above), F.lit(above)) - F.col("size")
+    bands = F.sequence(F.floor(F.log2("size")), F.floor(F.log2(F.greatest("size", longest))))
+    banded = postings.withColumn("band", F.explode(bands))
+    return banded.withColumn("token", F.shiftleft("band", 32) + F.col("token")).drop("band")
 
 
 def _suspect_lines(postings: DataFrame, distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -221,13 +234,14 @@ def _earlier_matches(postings: DataFrame, suspects: DataFrame, jaccard: Fraction
     similar = shared.cast("long") * (jaccard.denominator + jaccard.numerator) >= sizes * jaccard.numerator
     waves, unmatched = [], postings
     for low, high in zip([0.0, *shares], shares):
-        partners = postings.where((lot >= low) & (lot < high)).alias("b")
+        in_wave = (lot >= low) & (lot < high)
+        partners = postings.where(in_wave).alias("b")
         pairs = unmatched.alias("a").join(partners, _may_match(jaccard) & (F.col("b.place") < F.col("a.place")))
         verified = (
             pairs.select("a.line_id", F.col("b.line_id").alias("match_id"))
             .distinct()
             .join(suspects, "line_id")
-            .join(suspects.toDF("match_id", "match", "match_size", "match_line"), "match_id")
+            .join(suspects.where(in_wave).toDF("match_id", "match", "match_size", "match_line"), "match_id")
             .where(similar)
         )
         waves.append(scratch.store(verified.groupBy("line_id", "place").agg(F.min("match").alias("match"))))
