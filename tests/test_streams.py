@@ -195,7 +195,7 @@ def test_checks_go_by_the_rows_seen_however_micro_batches_cut_them(spark, path,
     rows = [(n, 0, f"Area {n}", None, 2000, 5 if n < 30 else 9, at()) for n in range(90)]
     scorer = DriftingScorer(spark, path("drift"), DriftPolicy(rows_per_check=40))
     deliver([rows[first:last] for first, last in pairwise((0, 25, 50, 90))], OBSERVATIONS, scorer.start)
-    assert_same_rows(scorer.checks().select("stretch_no", "checked_rmse", "retrained"), [(0, 2.0, True), (1, 3.0, True)])
+    assert_same_rows(scorer.checks().drop("allowed_rmse"), [(0, 2.0, True), (1, 3.0, True)])
     assert sorted(tuples(scorer.scored.read().groupBy("predicted_deaths").count())) == [(5, 40), (6, 40), (9, 10)]
 
 
