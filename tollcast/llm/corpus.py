@@ -111,6 +111,14 @@ def block_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callabl
     """An Arrow UDF over a column of non-null texts that calls `function` on one block of them at a time."""
 
     def by_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(block) for block in blocks(texts)])
+        results = pa.concat_arrays([function(block) for block in blocks(texts)])
+        release_memory()
+        return results
 
     return F.arrow_udf(by_blocks, returns)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps a Python worker for later tasks, at whatever size it has."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

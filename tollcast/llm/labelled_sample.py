@@ -49,7 +49,9 @@ def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Param
 
     def fit_sorted(table: pa.Table) -> pa.Table:
         table = table.sort_by([("text", "ascending"), ("class", "ascending")])
-        return pa.table({"fitted": [pickle.dumps(fit(table["text"].combine_chunks(), table["class"].to_numpy()))]})
+        fitted = fit(table["text"].combine_chunks(), table["class"].to_numpy())
+        corpus.release_memory()
+        return pa.table({"fitted": [pickle.dumps(fitted)]})
 
     results = sample.groupBy().applyInArrow(fit_sorted, "fitted binary").collect()
     return pickle.loads(results[0].fitted) if results else fit(pa.array([], pa.string()), np.zeros(0, np.int32))
