@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import prose, rows_of
 from tollcast.llm import corpus, line_dedup
@@ -46,7 +47,7 @@ def edited_lines(seed, count):
     return [draw.choice([" ", " ", "  ", "\t"]).join(words) for words in lines]
 
 
-@pytest.mark.parametrize(("threshold", "counter_bits"), [(0.8, 18), (0.5, 1), (0.95, 6), (1.0, 6)])
+@pytest.mark.parametrize(("threshold", "counter_bits"), [(0.8, 18), (0.5, 1), (0.3, 8), (0.95, 6), (1.0, 6)])
 def test_lines_around_the_threshold(documents, threshold, counter_bits):
     lines = edited_lines(threshold, 600)
     docs = documents(["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)])
@@ -80,3 +81,17 @@ def test_a_large_group_of_near_copies_leaves_its_first_line(documents):
 def test_a_tie_with_the_threshold_matches_and_a_removed_line_still_counts(documents):
     docs = documents(["a b c d", "a b c d e\nkept line", "b c d e", "a b c x"])
     assert dict(rows_of(dedup_lines(docs), "doc_id", "text")) == {0: "a b c d", 1: "kept line", 2: "", 3: "a b c x"}
+
+
+def test_words_with_equal_hashes_count_one_by_one(spark, documents):
+    words = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    clashes = words.groupBy(F.hash("word")).agg(F.sort_array(F.collect_list("word")).alias("words"))
+    one, other = clashes.where(F.size("words") == 2).agg(F.min("words")).first()[0]
+    docs = documents([f"{one} {other} a b", f"{one} {other} a b c", f"{one} x y z", f"{other} x y z"])
+    assert assert_matches_brute_force(docs) == 1
+
+
+@pytest.mark.parametrize("options", [{"threshold": 0}, {"threshold": 1.1}, {"counter_bits": 0}, {"counter_bits": 25}])
+def test_impossible_settings_are_refused(documents, options):
+    with pytest.raises(ValueError):
+        dedup_lines(documents(["a"]), **options)

@@ -13,10 +13,8 @@ A line needs only one earlier match to go, so the pairs of a large group of simi
 """
 
 import json
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
-from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -33,7 +31,6 @@ _SIGNATURE = ["size", "prefix", "bitmap", "half_bitmap"]
 
 _OTHER_SPACES = "\t\v\f\r"
 
-_HASH_BITS = 25
 _TOP_LEVEL = 63
 # The rarity level of a word that occurs about four million times.
 _CROWDED_LEVEL = 44
@@ -42,6 +39,27 @@ _WAVE_GROWTH = 16
 _LONG_LINE = 80
 
 
+class _RarityOrder:
+    """Turns 32-bit word hashes, one to one, into tokens that sort with the rarest words first.
+
+    The leading bits of a hash are the number of its counter. A token has that counter's rank in their place.
+    """
+
+    def __init__(self, levels: list[int]):
+        self._low_bits = 33 - len(levels).bit_length()
+        swaps = [0] * len(levels)
+        for rank, counter in enumerate(sorted(range(len(levels)), key=levels.__getitem__)):
+            swaps[counter] = ((rank ^ counter) << self._low_bits) - 2**31
+        # As JSON, the table reaches Spark in one call, and it folds it into one constant.
+        self._swaps = F.from_json(F.lit(json.dumps(swaps, separators=(",", ":"))), "array<int>")
+        self.first_crowded = (sum(level < _CROWDED_LEVEL for level in levels) << self._low_bits) - 2**31
+
+    def token(self, hashed: Column) -> Column:
+        swap = F.get(self._swaps, F.shiftrightunsigned(hashed, self._low_bits))
+        # No swap is ever null, but Spark must be told so before it sorts tokens as plain integers.
+        return F.coalesce(swap, F.lit(0)).bitwiseXOR(hashed)
+
+
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18) -> DataFrame:
     """Remove from `text` each line whose words have a Jaccard similarity of `threshold` or more with an earlier line.
 
@@ -52,24 +70,27 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18)
     Adds `n_removed` and `removed_lines`: for each its `line_no` from 0, and the `match_doc_id` and `match_line_no`
     of one earlier line that it matches.
 
-    Words are counted over all lines into `2 ** counter_bits` hashed counters, whose levels go to every task. More
+    Words are counted over all lines into `2 ** counter_bits` hashed counters, whose ranks go to every task. More
     counters tell rare words apart better and so save comparisons; the same lines are removed either way.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    if not 1 <= counter_bits <= 24:
+        raise ValueError("The counters need between 1 and 24 bits.")
     jaccard = Fraction(str(threshold))
     texts = docs.select(*corpus.doc_key(), "text")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         with persisted(_hashed_lines(texts), StorageLevel.DISK_ONLY) as lines:
-            signed = _signatures(lines, _rarity_levels(lines, counter_bits), jaccard)
+            order = _RarityOrder(_rarity_levels(lines, counter_bits))
+            signed = _signatures(lines, order, jaccard)
             kept = [F.min("place").alias("place"), *(F.first(name).alias(name) for name in _SIGNATURE)]
             distinct = signed.groupBy("digest").agg(*kept, F.count("*").alias("uses"))
-            distinct = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
+            added = {"line_id": F.monotonically_increasing_id(), "last_token": F.element_at("prefix", -1)}
+            distinct = scratch.store(distinct.withColumns(added))
             copies = scratch.store(_later_copies(lines, distinct))
-        postings = _with_candidates(distinct, jaccard, scratch)
-        suspects = scratch.store(_suspect_lines(postings, distinct, texts, scratch))
-        placed = scratch.store(postings.join(suspects.select("line_id", "place"), "line_id"))
-        matches = reduce(DataFrame.union, _earlier_matches(placed, suspects, jaccard, scratch), copies)
+        candidates = _with_candidates(distinct, order, jaccard, scratch)
+        suspects = scratch.store(_suspect_lines(candidates, distinct, texts, scratch))
+        matches = reduce(DataFrame.union, _earlier_matches(suspects, jaccard, scratch), copies)
         findings = stored(_by_document(matches), "repeated-lines")
     return _without_lines(docs, findings)
 
@@ -83,8 +104,9 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _spaced_lines(text: Column) -> Column:
     """The lines of a text with spaces for all white space, so that words can be split without a regular expression."""
-    has_other_spaces = reduce(or_, (F.contains(text.cast("binary"), F.lit(space.encode())) for space in _OTHER_SPACES))
-    return F.split(F.when(has_other_spaces, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), "\n")
+    # Java runs through one possessive class far faster than it tries a search at every character.
+    is_spaced = text.rlike(rf"\A[^{_OTHER_SPACES}]*+\z")
+    return F.split(F.when(is_spaced, text).otherwise(F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")), "\n")
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -108,7 +130,7 @@ def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 def _rarity_levels(lines: DataFrame, counter_bits: int) -> list[int]:
     """One level per counter: twice the binary logarithm of the number of lines with one of the counter's words."""
     hashes = lines.select(F.explode("hashes").alias("hash"))
-    counts = hashes.groupBy(F.col("hash").bitwiseAND(2**counter_bits - 1).alias("counter")).count()
+    counts = hashes.groupBy(F.shiftrightunsigned("hash", 32 - counter_bits).alias("counter")).count()
     level = F.least(F.floor(2 * F.log2(F.col("count") + 1)), F.lit(_TOP_LEVEL))
     in_its_byte = F.call_function("shiftleft", level, F.col("counter") % 8 * 8)
     levels = [0] * max(2**counter_bits, 8)
@@ -119,36 +141,31 @@ def _rarity_levels(lines: DataFrame, counter_bits: int) -> list[int]:
     return levels[: 2**counter_bits]
 
 
-def _signatures(lines: DataFrame, levels: list[int], jaccard: Fraction) -> DataFrame:
+def _signatures(lines: DataFrame, order: _RarityOrder, jaccard: Fraction) -> DataFrame:
     """Replace each line's `hashes` by its `_SIGNATURE`.
 
-    A token is a word's rarity level followed by 25 bits of its hash. Words that share a token still count one by
-    one, so such a collision can only add candidates. Each token flips one of the 64 bits of the `bitmap`. A long line
-    also has the bitmap of one half of all tokens, which makes 128 bits in all.
+    Words that share a hash, and so a token, still count one by one, so such a collision can only add candidates.
+    Each token flips one of the 64 bits of the `bitmap`. A long line also has the bitmap of one half of all tokens,
+    which makes 128 bits in all.
     """
-    # As JSON, the levels reach Spark in one call, and it folds them into one constant.
-    table = F.from_json(F.lit(json.dumps(levels, separators=(",", ":"))), "array<int>")
-
-    def token(hashed: Column) -> Column:
-        level = F.coalesce(F.get(table, hashed.bitwiseAND(len(levels) - 1)), F.lit(0))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 32 - _HASH_BITS))
+    zero, one = (F.lit(number).cast("long") for number in (0, 1))
 
-    def bitmap(flips: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flips(token).cast("long"), token))
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, token))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def flip_in_half(bits: Column, token: Column) -> Column:
+        return F.call_function("if", token.bitwiseAND(64) == 0, bits, flip(bits, token))
 
     size = F.size("tokens")
     may_differ = F.call_function("div", size.cast("long") * (1 - jaccard).numerator, F.lit(jaccard.denominator))
     return (
-        lines.withColumn("tokens", F.sort_array(F.transform("hashes", token)))
+        lines.withColumn("tokens", F.sort_array(F.transform("hashes", order.token)))
         .withColumns(
             {
                 "size": size,
                 "prefix": F.slice("tokens", 1, may_differ.cast("int") + 1),
-                "bitmap": bitmap(lambda _: F.lit(1)),
-                "half_bitmap": F.when(size > _LONG_LINE, bitmap(lambda token: F.shiftright(token, 6).bitwiseAND(1))),
+                "bitmap": F.aggregate("tokens", zero, flip),
+                "half_bitmap": F.when(size > _LONG_LINE, F.aggregate("tokens", zero, flip_in_half)),
             }
         )
         .select("place", "digest", *_SIGNATURE)
@@ -167,45 +184,54 @@ def _may_match(jaccard: Fraction) -> Column:
     by_halves = in_half.isNull() | few_enough(F.bit_count(in_half) + F.bit_count(flipped.bitwiseXOR(in_half)))
     by_length = below * F.least("a.size", "b.size") >= above * F.greatest("a.size", "b.size")
     by_position = (below + above) * F.least("a.rest", "b.rest") >= above * sizes
-    same_token = F.col("a.token") == F.col("b.token")
-    return same_token & few_enough(F.bit_count(flipped)) & by_length & by_position & by_halves
+    same_key = F.col("a.key") == F.col("b.key")
+    return same_key & few_enough(F.bit_count(flipped)) & by_length & by_position & by_halves
 
 
-def _with_candidates(distinct: DataFrame, jaccard: Fraction, scratch: Scratch) -> DataFrame:
-    """The postings that pass the filters with one of another line, earlier or later.
+def _postings(lines: DataFrame, jaccard: Fraction) -> DataFrame:
+    """Each prefix `token` of each line, with the one `before` it and `rest`, the number of tokens from it to the end.
 
-    A posting is a prefix `token` with `rest`, the number of tokens from that one to the end of its line. A semi-join
-    would read all the postings of a crowded word in one task, so those are left to the waves unseen.
+    Its `key` joins the token to a length band, the binary logarithm of the line's size, so that very unequal lines
+    never meet. A posting is also filed in the later bands up to that of the longest line which its `rest` could match.
     """
-    postings = distinct.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", "line_id", "size", (F.col("size") - F.col("position")).alias("rest"), "bitmap", "half_bitmap"
+    above, below = jaccard.as_integer_ratio()
+    position, step = F.col("position"), F.col("step")
+    band = F.col("own_band") + step
+    longest = F.call_function("div", F.col("rest").cast("long") * (below + above), F.lit(above)) - F.col("size")
+    return (
+        lines.withColumn("own_band", F.floor(F.log2("size")))
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .withColumns({"before": F.get("prefix", position - 1), "rest": F.col("size") - position})
+        .withColumn("step", F.explode(F.lit(list(range((below // above).bit_length() + 1)))))
+        .where((step == 0) | (F.call_function("shiftright", longest, band.cast("int")) > 0))
+        .withColumn("key", F.shiftleft(band, 32) + F.col("token"))
     )
-    is_crowded = F.col("token") >= _CROWDED_LEVEL << _HASH_BITS
-    other = _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
-    # Both sides of the join read the result of one shuffle and one sort.
-    in_order = _by_length_band(postings.where(~is_crowded), jaccard).repartition("token").sortWithinPartitions("token")
-    with persisted(in_order, StorageLevel.MEMORY_AND_DISK_DESER) as roomy:
-        passed = roomy.alias("a").join(roomy.alias("b"), other, "left_semi")
-        return scratch.store(passed.union(_by_length_band(postings.where(is_crowded), jaccard)))
 
 
-def _by_length_band(postings: DataFrame, jaccard: Fraction) -> DataFrame:
-    """Put the binary logarithm of the line's size into each `token`, so that very unequal lines never meet.
+def _with_candidates(distinct: DataFrame, order: _RarityOrder, jaccard: Fraction, scratch: Scratch) -> DataFrame:
+    """Each `line_id` that passes the filters with another line, and the `least_rest` of a posting at which it does.
 
-    A posting is also filed in the later bands up to that of the longest line which its `rest` could match.
+    A semi-join would read all the postings of a crowded word in one task, so those are left to the waves unseen.
     """
-    above, below = jaccard.as_integer_ratio()
-    longest = F.call_function("div", F.col("rest").cast("long") * (below + above), F.lit(above)) - F.col("size")
-    bands = F.sequence(F.floor(F.log2("size")), F.floor(F.log2(F.greatest("size", longest))))
-    banded = postings.withColumn("band", F.explode(bands))
-    return banded.withColumn("token", F.shiftleft("band", 32) + F.col("token")).drop("band")
+    postings = _postings(distinct, jaccard).where(F.col("token") < order.first_crowded)
+    crowded = distinct.where(F.col("last_token") >= order.first_crowded).select(
+        "line_id", (F.col("size") - F.size("prefix") + 1).alias("rest")
+    )
+    other = _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
+    # Both sides of the join read the result of one shuffle and one sort.
+    in_order = postings.select("key", "line_id", "size", "rest", "bitmap", "half_bitmap").repartition("key")
+    with persisted(in_order.sortWithinPartitions("key"), StorageLevel.MEMORY_AND_DISK_DESER) as roomy:
+        passed = roomy.alias("a").join(roomy.alias("b"), other, "left_semi").select("line_id", "rest")
+        return scratch.store(passed.union(crowded).groupBy("line_id").agg(F.min("rest").alias("least_rest")))
 
 
-def _suspect_lines(postings: DataFrame, distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `line_id`, `place`, `size` and the `line` itself for the lines of the `postings`."""
-    likely = possibly_among(distinct, F.xxhash64("line_id"), postings.select(F.xxhash64("line_id")))
-    chosen = likely.join(postings.select("line_id").distinct(), "line_id", "left_semi")
-    wanted = chosen.groupBy(*_document_of("place")).agg(F.collect_list(F.struct("line_id", "place", "size")))
+def _suspect_lines(candidates: DataFrame, distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `candidates` with their `place`, `_SIGNATURE` and `line`. A prefix ends at the last token that passed."""
+    likely = possibly_among(distinct, F.xxhash64("line_id"), candidates.select(F.xxhash64("line_id")))
+    chosen = likely.join(candidates, "line_id").withColumn(
+        "prefix", F.slice("prefix", 1, F.col("size") - F.col("least_rest") + 1)
+    )
+    wanted = chosen.groupBy(*_document_of("place")).agg(F.collect_list(F.struct("line_id", "place", *_SIGNATURE)))
     wanted = scratch.store(wanted.toDF(*corpus.DOC_KEY, "wanted"))
     return (
         possibly_among(texts, F.xxhash64(*corpus.DOC_KEY), wanted.select(F.xxhash64(*corpus.DOC_KEY)))
@@ -213,39 +239,43 @@ def _suspect_lines(postings: DataFrame, distinct: DataFrame, texts: DataFrame, s
         .join(wanted, corpus.DOC_KEY)
         .select("wanted", evaluated_once(_spaced_lines(F.col("text"))).alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select("line_id", "place", "size", F.get("lines", F.col("place.line_no")).alias("line"))
+        .select("line_id", "place", *_SIGNATURE, F.get("lines", F.col("place.line_no")).alias("line"))
     )
 
 
-def _earlier_matches(postings: DataFrame, suspects: DataFrame, jaccard: Fraction, scratch: Scratch) -> list[DataFrame]:
+def _earlier_matches(suspects: DataFrame, jaccard: Fraction, scratch: Scratch) -> list[DataFrame]:
     """For each wave, the `place` of the lines that met their first earlier match in it, and that `match`.
 
     Each line is a partner in exactly one wave, so a line without a match has been held against all of them. A
     line with many matches meets one in an early, thin wave, after a handful of pairs.
     """
-    longest_list = postings.groupBy("token").count().agg(F.max("count")).first()[0] or 0
+    longest_list = _postings(suspects, jaccard).groupBy("key").count().agg(F.max("count")).first()[0] or 0
     shares = [1.0]
     while shares[0] * longest_list > _WAVE_GROWTH:
         shares.insert(0, shares[0] / _WAVE_GROWTH)
 
     lot = F.pmod(F.xxhash64("place"), F.lit(1 << 52)) / (1 << 52)
+    # Lines that also share the token before this one have been paired there.
+    met_before = F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False))
+    is_pair = _may_match(jaccard) & ~met_before & (F.col("b.place") < F.col("a.place"))
     shared = F.size(F.array_remove(F.array_intersect(F.split("line", " "), F.split("match_line", " ")), ""))
     sizes = F.col("size").cast("long") + F.col("match_size")
     similar = shared.cast("long") * (jaccard.denominator + jaccard.numerator) >= sizes * jaccard.numerator
-    waves, unmatched = [], postings
+    spelt = suspects.select("line_id", "place", "size", "line")
+    waves, unmatched = [], suspects
     for low, high in zip([0.0, *shares], shares):
         in_wave = (lot >= low) & (lot < high)
-        partners = postings.where(in_wave).alias("b")
-        pairs = unmatched.alias("a").join(partners, _may_match(jaccard) & (F.col("b.place") < F.col("a.place")))
+        partners = _postings(suspects.where(in_wave), jaccard).alias("b")
+        pairs = _postings(unmatched, jaccard).alias("a").join(partners, is_pair)
         verified = (
             pairs.select("a.line_id", F.col("b.line_id").alias("match_id"))
             .distinct()
-            .join(suspects, "line_id")
-            .join(suspects.where(in_wave).toDF("match_id", "match", "match_size", "match_line"), "match_id")
+            .join(spelt, "line_id")
+            .join(spelt.where(in_wave).toDF("match_id", "match", "match_size", "match_line"), "match_id")
             .where(similar)
         )
         waves.append(scratch.store(verified.groupBy("line_id", "place").agg(F.min("match").alias("match"))))
-        unmatched = postings.join(reduce(DataFrame.union, waves), "line_id", "left_anti")
+        unmatched = suspects.join(reduce(DataFrame.union, waves), "line_id", "left_anti")
     return [wave.drop("line_id") for wave in waves]
 
 
