@@ -31,6 +31,7 @@ _SIGNATURE = ["size", "prefix", "bitmap", "half_bitmap"]
 
 _OTHER_SPACES = "\t\v\f\r"
 
+_HASH_BITS = 25
 _TOP_LEVEL = 63
 # The rarity level of a word that occurs about four million times.
 _CROWDED_LEVEL = 44
@@ -39,27 +40,6 @@ _WAVE_GROWTH = 16
 _LONG_LINE = 80
 
 
-class _RarityOrder:
-    """Turns 32-bit word hashes, one to one, into tokens that sort with the rarest words first.
-
-    The leading bits of a hash are the number of its counter. A token has that counter's rank in their place.
-    """
-
-    def __init__(self, levels: list[int]):
-        self._low_bits = 33 - len(levels).bit_length()
-        swaps = [0] * len(levels)
-        for rank, counter in enumerate(sorted(range(len(levels)), key=levels.__getitem__)):
-            swaps[counter] = ((rank ^ counter) << self._low_bits) - 2**31
-        # As JSON, the table reaches Spark in one call, and it folds it into one constant.
-        self._swaps = F.from_json(F.lit(json.dumps(swaps, separators=(",", ":"))), "array<int>")
-        self.first_crowded = (sum(level < _CROWDED_LEVEL for level in levels) << self._low_bits) - 2**31
-
-    def token(self, hashed: Column) -> Column:
-        swap = F.get(self._swaps, F.shiftrightunsigned(hashed, self._low_bits))
-        # No swap is ever null, but Spark must be told so before it sorts tokens as plain integers.
-        return F.coalesce(swap, F.lit(0)).bitwiseXOR(hashed)
-
-
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18) -> DataFrame:
     """Remove from `text` each line whose words have a Jaccard similarity of `threshold` or more with an earlier line.
 
@@ -70,7 +50,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18)
     Adds `n_removed` and `removed_lines`: for each its `line_no` from 0, and the `match_doc_id` and `match_line_no`
     of one earlier line that it matches.
 
-    Words are counted over all lines into `2 ** counter_bits` hashed counters, whose ranks go to every task. More
+    Words are counted over all lines into `2 ** counter_bits` hashed counters, whose levels go to every task. More
     counters tell rare words apart better and so save comparisons; the same lines are removed either way.
     """
     if not 0 < threshold <= 1:
@@ -81,14 +61,13 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 18)
     texts = docs.select(*corpus.doc_key(), "text")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         with persisted(_hashed_lines(texts), StorageLevel.DISK_ONLY) as lines:
-            order = _RarityOrder(_rarity_levels(lines, counter_bits))
-            signed = _signatures(lines, order, jaccard)
+            signed = _signatures(lines, _rarity_levels(lines, counter_bits), jaccard)
             kept = [F.min("place").alias("place"), *(F.first(name).alias(name) for name in _SIGNATURE)]
             distinct = signed.groupBy("digest").agg(*kept, F.count("*").alias("uses"))
             added = {"line_id": F.monotonically_increasing_id(), "last_token": F.element_at("prefix", -1)}
             distinct = scratch.store(distinct.withColumns(added))
             copies = scratch.store(_later_copies(lines, distinct))
-        candidates = _with_candidates(distinct, order, jaccard, scratch)
+        candidates = _with_candidates(distinct, jaccard, scratch)
         suspects = scratch.store(_suspect_lines(candidates, distinct, texts, scratch))
         matches = reduce(DataFrame.union, _earlier_matches(suspects, jaccard, scratch), copies)
         findings = stored(_by_document(matches), "repeated-lines")
@@ -130,7 +109,7 @@ def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 def _rarity_levels(lines: DataFrame, counter_bits: int) -> list[int]:
     """One level per counter: twice the binary logarithm of the number of lines with one of the counter's words."""
     hashes = lines.select(F.explode("hashes").alias("hash"))
-    counts = hashes.groupBy(F.shiftrightunsigned("hash", 32 - counter_bits).alias("counter")).count()
+    counts = hashes.groupBy(F.col("hash").bitwiseAND(2**counter_bits - 1).alias("counter")).count()
     level = F.least(F.floor(2 * F.log2(F.col("count") + 1)), F.lit(_TOP_LEVEL))
     in_its_byte = F.call_function("shiftleft", level, F.col("counter") % 8 * 8)
     levels = [0] * max(2**counter_bits, 8)
@@ -141,15 +120,22 @@ def _rarity_levels(lines: DataFrame, counter_bits: int) -> list[int]:
     return levels[: 2**counter_bits]
 
 
-def _signatures(lines: DataFrame, order: _RarityOrder, jaccard: Fraction) -> DataFrame:
+def _signatures(lines: DataFrame, levels: list[int], jaccard: Fraction) -> DataFrame:
     """Replace each line's `hashes` by its `_SIGNATURE`.
 
-    Words that share a hash, and so a token, still count one by one, so such a collision can only add candidates.
-    Each token flips one of the 64 bits of the `bitmap`. A long line also has the bitmap of one half of all tokens,
-    which makes 128 bits in all.
+    A token is a word's rarity level followed by 25 bits of its hash. Words that share a token still count one by
+    one, so such a collision can only add candidates. Each token flips one of the 64 bits of the `bitmap`. A long line
+    also has the bitmap of one half of all tokens, which makes 128 bits in all.
     """
+    # As JSON, the levels reach Spark in one call, and it folds them into one constant. Every description of the plan
+    # spells that constant out, so its numbers must stay short.
+    table = F.from_json(F.lit(json.dumps(levels, separators=(",", ":"))), "array<int>")
     zero, one = (F.lit(number).cast("long") for number in (0, 1))
 
+    def token(hashed: Column) -> Column:
+        level = F.coalesce(F.get(table, hashed.bitwiseAND(len(levels) - 1)), F.lit(0))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 32 - _HASH_BITS))
+
     def flip(bits: Column, token: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", one, token))
 
@@ -159,7 +145,7 @@ def _signatures(lines: DataFrame, order: _RarityOrder, jaccard: Fraction) -> Dat
     size = F.size("tokens")
     may_differ = F.call_function("div", size.cast("long") * (1 - jaccard).numerator, F.lit(jaccard.denominator))
     return (
-        lines.withColumn("tokens", F.sort_array(F.transform("hashes", order.token)))
+        lines.withColumn("tokens", F.sort_array(F.transform("hashes", token)))
         .withColumns(
             {
                 "size": size,
@@ -208,13 +194,14 @@ def _postings(lines: DataFrame, jaccard: Fraction) -> DataFrame:
     )
 
 
-def _with_candidates(distinct: DataFrame, order: _RarityOrder, jaccard: Fraction, scratch: Scratch) -> DataFrame:
+def _with_candidates(distinct: DataFrame, jaccard: Fraction, scratch: Scratch) -> DataFrame:
     """Each `line_id` that passes the filters with another line, and the `least_rest` of a posting at which it does.
 
     A semi-join would read all the postings of a crowded word in one task, so those are left to the waves unseen.
     """
-    postings = _postings(distinct, jaccard).where(F.col("token") < order.first_crowded)
-    crowded = distinct.where(F.col("last_token") >= order.first_crowded).select(
+    first_crowded = _CROWDED_LEVEL << _HASH_BITS
+    postings = _postings(distinct, jaccard).where(F.col("token") < first_crowded)
+    crowded = distinct.where(F.col("last_token") >= first_crowded).select(
         "line_id", (F.col("size") - F.size("prefix") + 1).alias("rest")
     )
     other = _may_match(jaccard) & (F.col("a.line_id") != F.col("b.line_id"))
