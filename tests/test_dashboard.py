@@ -2,9 +2,10 @@
 
 import csv
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, tuples
+from tests.support import AS_IF_HUGE, assert_same_rows, at, tuples
 from tollcast.jobs import dashboard
 from tollcast.jobs.pages import Publication
 from tollcast.operators import cards, charts, rankings, results
@@ -154,3 +155,28 @@ def test_a_publication_takes_an_older_table_and_leaves_nothing_of_the_last(spark
     listed = tuples(publication.read("rows").select("entity", "year", "model_rmse", "model_r2"))
     assert listed == [("A", 1990, 0.0, 0.0), ("A", 2001, 0.0, 0.0), ("B", 2000, 0.0, 0.0)]
     assert_same_rows(publication.read("options"), [("A", 1, True), ("B", 2, True), ("C", 3, True)])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_a_publication_keeps_null_keys_and_repeated_rows_in_order(spark, frame, stored, tmp_path, set_conf, settings):
+    for key, value in settings.items():
+        set_conf(key, value)
+    once = stored(row("B", 2001, 1), row("B", None, 2), row(None, 1990, 4), row("A", 1990, 8, code=None))
+    selections = frame([(2, ["B", None], None, None, 0), (1, None, None, None, None), (3, ["C"], 0, 0, 0)], SELECTIONS)
+    publication = Publication(spark, str(tmp_path))
+    publication.publish(once.union(once), selections)
+
+    files = sorted(tmp_path.glob("current/rows/*.parquet"))
+    listed = [found for file in files for found in tuples(pq.read_table(file, columns=["selection_id", "id"]))]
+    assert listed == [(1, 2), (1, 2), (1, 3), (1, 3), (1, 0), (1, 0), (2, 0), (2, 0)]
+    lines = [(1, None, None)] * 2 + [(*line, number) for line in ((1, "A"), (1, "B"), (2, "B")) for number in (1, 2)]
+    expected = {
+        "lines": (["entity", "point_no"], lines * 2),
+        "cards": (["total_cases", "top_entity", "entity_count"], [(1, 26, "A", 2), (2, 2, "B", 1), (3, 0, "N/A", 0)]),
+        "map": (["code", "total_deaths"], [(1, "ALA", 10), (2, "ALA", 2)]),
+        "pie": (["entity", "place"], [(1, "A", 1), (1, None, 2), (1, "B", 3), (2, "B", 1)]),
+        "trend": (["year", "reported_deaths"], [(1, 1990, 24), (1, 2001, 2), (2, 2001, 2)]),
+        "decades": (["decade", "total_deaths", "entity_count"], [(1, 1990, 24, 1), (1, 2000, 2, 1), (2, 2000, 2, 1)]),
+    }
+    for part, (columns, rows) in expected.items():
+        assert_same_rows(publication.read(part).select("selection_id", *columns), rows)

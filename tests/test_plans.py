@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import HEADER, at
+from tollcast.jobs import pages
 from tollcast.operators.csv_files import content_blocks, csv_reports, winning_uploads
 from tollcast.operators.messages import decode, validate
 from tollcast.operators.selections import Selection, match_selections
@@ -76,6 +77,22 @@ def test_selections_are_matched_by_an_equi_join_without_shuffling_the_rows(plan)
     assert found.index("HashAggregate") < found.index("Exchange")
 
 
+def test_a_publication_matches_and_shuffles_the_rows_once(spark, data_dir, explain, monkeypatch):
+    stored, selections = (read_table(spark, data_dir, name) for name in ("stored_predictions", "selections"))
+    checkpoint, materialized = type(stored).checkpoint, []
+
+    def noting_checkpoint(rows: DataFrame) -> DataFrame:
+        materialized.append(explain(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(stored), "checkpoint", noting_checkpoint)
+    parts = pages._parts(stored, selections)
+    plans = [*materialized, *map(explain, parts.values())]
+    assert sum("filed_entity" in text for text in plans) == 1
+    shuffle_keys = re.findall(r"Arguments: (?:hash|range)partitioning(.*)", "".join(plans))
+    assert sum("entity#" in keys and "year#" in keys for keys in shuffle_keys) == 1
+
+
 @pytest.mark.parametrize("query", ["worst_predictions_per_year", "sample_chart_points"])
 def test_tasks_keep_only_their_own_leaders_before_the_shuffle(plan, query):
     found = steps(plan(query))

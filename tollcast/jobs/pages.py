publish_dashboard: make all pages from one sort of the rows

Symptom: publish_dashboard shuffled 435 MB to publish a result table of 0.04 GB.
Evidence: The matching rows were range-sorted twice in the same order, for the data table (126 MB) and the lines (105 MB). A summary by entity, code and year hardly shrank them (112 MB), and the cards and charts shuffled it again (88 MB).
Fix: Match, sort and number the rows once, and take the data table, the lines and all totals from that copy. An entity's rows lie together in it, so tasks sum them before they shuffle. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1454 -> 1106 s, shuffle 6.00 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 0.90 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 472 -> 474 MB; at 6 GB of input CPU 5782 -> 4576 s, shuffle 38.71 -> 15.76 GB, spill 0.11 -> 0.00 GB, read 11.10 -> 5.42 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 571 MB; with hot keys, at 1 GB of input CPU 1429 -> 1374 s, shuffle 6.45 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 0.98 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.operators import cards, charts, rankings, results
+from tollcast.operators.ordering import numbered
 from tollcast.operators.selections import Selection, match_selections, selection_ids
 from tollcast.operators.tallies import roll_up, tally
 from tollcast.schemas import REPORT_KEY
@@ -66,19 +67,24 @@ class Publication:
 
 
 def _parts(predictions: DataFrame, selections: DataFrame | Selection) -> dict[str, DataFrame]:
-    """The cards and the aggregate charts all come from one summary of the matching rows."""
+    """The matching rows are shuffled once, into the order of the data table, and every page is made from that copy.
+
+    In it an entity's rows lie together, so tasks sum them up almost completely before any further shuffle.
+    """
     matched, bounds = match_selections(predictions, selections), materialize(results.filter_bounds(predictions))
-    cells = materialize(roll_up(tally(matched), *_PAGE, "entity", "code", "year"))
-    standings = rankings.entity_standings(cells, _PAGE)
+    listed = numbered(matched.select(*_PAGE, "id", *results.SHOWN_COLUMNS), [*_PAGE, *REPORT_KEY, "id"], "row_no")
+    tallies = tally(listed)
+    totals = materialize(roll_up(tallies, *_PAGE, "entity"))
+    standings = rankings.entity_standings(totals, _PAGE)
     return {
         "options": results.offered_entities(predictions),
         "bounds": bounds,
-        "cards": cards.with_display_text(cards.selection_cards(cells, selection_ids(cells.sparkSession, selections))),
-        "rows": matched.select(*_PAGE, "id", *results.SHOWN_COLUMNS).orderBy(*_PAGE, *REPORT_KEY, "id"),
-        "lines": charts.line_points(matched, _PAGE),
-        "map": charts.code_totals(cells, _PAGE),
+        "cards": cards.with_display_text(cards.selection_cards(totals, selection_ids(totals.sparkSession, selections))),
+        "rows": listed.drop("row_no"),
+        "lines": charts.line_points(listed, _PAGE, numbered_in="row_no"),
+        "map": charts.code_totals(tallies, _PAGE),
         "pie": rankings.worst_hit(standings.drop("accuracy"), _PAGE),
         "accuracy": rankings.best_predicted(standings.drop("total_deaths"), _PAGE),
-        "trend": charts.yearly_trend(cells, _PAGE),
-        "decades": charts.decade_totals(cells, _PAGE).where(bounds.select("show_decades").scalar()),
+        "trend": charts.yearly_trend(tallies, _PAGE),
+        "decades": charts.decade_totals(tallies, _PAGE).where(bounds.select("show_decades").scalar()),
     }

@@ -58,10 +58,14 @@ def long_form(wide: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> D
     return numeric.unpivot(list(ids), list(measures), "variable", "value")
 
 
-def line_points(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Two points per prediction row, reported and predicted, with their `point_no` along their entity's line."""
-    rows = predictions.select(*by, "id", "entity", "year", *DEATH_MEASURES)
-    placed = numbered_within(rows, [*by, "entity"], ["year", "id"], "point_no")
+def line_points(predictions: DataFrame, by: Sequence[str] = (), numbered_in: str | None = None) -> DataFrame:
+    """Two points per prediction row, reported and predicted, with their `point_no` along their entity's line.
+
+    Rows that are already `numbered` by `by`, entity, year and id save a sort by naming that column in `numbered_in`.
+    """
+    numbers = [numbered_in] if numbered_in else []
+    rows = predictions.select(*by, "id", "entity", "year", *DEATH_MEASURES, *numbers)
+    placed = numbered_within(rows, [*by, "entity"], ["year", "id"], "point_no", numbered_in)
     points = long_form(placed, [*by, "id", "entity", "year", "point_no"], DEATH_MEASURES)
     return points.select(*by, "id", "variable", "entity", "year", "point_no", "value")
 

@@ -42,7 +42,10 @@ def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in `order`: sort by range, count each slice, and shift each slice's own numbers."""
+    """Number all rows from 1 in `order`: sort by range, count each slice, and shift each slice's own numbers.
+
+    The result is materialized in that order, so it can be written or read again without another sort.
+    """
     placed = materialize(
         rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
@@ -55,9 +58,14 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return placed.withColumn(name, F.col(name) + shift).drop(SLICE)
 
 
-def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group of non-null `keys` from 1. Unlike in a window, a large group spans many tasks."""
-    overall = numbered(rows, [*keys, *order], name)
+def numbered_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, numbered_in: str | None = None
+) -> DataFrame:
+    """Number the rows of each group of non-null `keys` from 1. Unlike in a window, a large group spans many tasks.
+
+    Rows that are already `numbered` by `keys` and then `order` save the sort by naming that column in `numbered_in`.
+    """
+    overall = rows.withColumn(name, F.col(numbered_in)) if numbered_in else numbered(rows, [*keys, *order], name)
     groups = materialize(overall.groupBy(*keys).agg(F.min(name).alias("first_no"), F.count("*").alias("group_rows")))
     placed = Lookup(groups, keys, counted_in="group_rows").join(overall)
     return placed.withColumn(name, F.col(name) - F.col("first_no") + 1).select(*rows.columns, name)
