@@ -1,13 +1,20 @@
+import json
+import random
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from tests.llm.support import ODD_ROWS, rows_of
+from tests.llm.support import ODD_ROWS, prose, rows_of
 from tollcast.llm import token_counts
 from tollcast.llm.token_counts import TokenCountCache
 from tollcast.llm.tokenizer_files import tokenizer_file
 
+pytestmark = pytest.mark.usefixtures("spark")
+
 
 def library_counter(path):
     if path.suffix == ".model":
@@ -16,6 +23,11 @@ def library_counter(path):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def counted_by_a_task(path, texts):
+    count_tokens = token_counts._counting_udf("tokenizers", path.read_bytes()).func
+    return next(count_tokens(iter([pa.array(texts)]))).to_pylist()
+
+
 def test_tokenizers_that_share_a_cache_each_get_their_own_counts(spark, odd_docs, tmp_path):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"):
         cache = TokenCountCache(spark, str(tmp_path), tokenizer_file(name))
@@ -42,6 +54,50 @@ def test_texts_that_normalise_alike_share_an_entry(spark, documents, byte_bpe, t
     assert cache.entries().count() == 1
 
 
+def test_a_task_merges_a_repeated_word_once(byte_bpe, monkeypatch):
+    tokenizer = Mock(wraps=Tokenizer.from_file(str(byte_bpe)))
+    monkeypatch.setattr(token_counts, "Tokenizer", Mock(from_buffer=lambda _: tokenizer))
+    assert counted_by_a_task(byte_bpe, ["one two two", "one two", ""]) == [3, 2, 0]
+    assert tokenizer.model.tokenize.call_count == 2
+    tokenizer.encode_batch_fast.assert_not_called()
+
+
+def test_a_task_remembers_a_bounded_number_of_short_pieces(byte_bpe, monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_PIECES", 2)
+    counts, encode = token_counts._PieceCounts(Tokenizer.from_file(str(byte_bpe))), library_counter(byte_bpe)
+    pieces = ["ab" * 100, "one", " two", *prose(0, 50).split()] * 2
+    assert [counts[piece] for piece in pieces] == [len(encode(piece)) for piece in pieces]
+    assert list(counts) == ["one", " two"]
+
+
+def test_counting_by_pieces_agrees_with_the_library_on_awkward_texts(byte_bpe):
+    # Deliberately jumbled text, made up for the test.
+    parts = [*" \n\r\t\x00\x1c\x85\xa0\u3000\u0301'a1²é漢🙂𝐀!", "  ", "'s", "'LL", "<|", "<|endoftext|>", " word"]
+    draw, encode = random.Random(0), library_counter(byte_bpe)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3_000)]
+    texts += [row[1] or "" for row in ODD_ROWS]
+    assert counted_by_a_task(byte_bpe, texts) == [len(encode(text)) for text in texts]
+
+
+@pytest.mark.parametrize(
+    ("settings", "added"),
+    [
+        ({"normalizer": {"type": "Lowercase"}}, []),
+        ({"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True}}, []),
+        ({}, [AddedToken("<mask>", lstrip=True, normalized=False)]),
+        ({}, [AddedToken("one <|", normalized=True)]),
+        ({}, [AddedToken("one <|", normalized=False)]),
+    ],
+)
+def test_settings_that_change_the_pieces_are_respected(byte_bpe, tmp_path, settings, added):
+    tokenizer = Tokenizer.from_str(json.dumps(json.loads(byte_bpe.read_bytes()) | settings))
+    tokenizer.add_tokens(added)
+    path, texts = tmp_path / "changed.json", ["Cholera REPORTS", "one   <mask>", "one <|endoftext|>"]
+    tokenizer.save(str(path))
+    encode = library_counter(path)
+    assert counted_by_a_task(path, texts) == [len(encode(text)) for text in texts]
+
+
 def test_other_files_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="neither"):
         TokenCountCache(spark, str(tmp_path), tokenizer_file("byte_bpe_50k.tiktoken"))

@@ -1,7 +1,9 @@
 """Token counts, kept in a cache by digest so that no text is ever encoded twice by the same tokenizer."""
 
 import hashlib
+import json
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from importlib import metadata
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tollcast.llm import corpus
-from tollcast.session import materialize
+from tollcast.llm import bpe, corpus
+from tollcast.llm.pretokens import PieceSplitter, piece_patterns
+from tollcast.session import default_settings, materialize
 from tollcast.sources.store import AppendTable
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -23,6 +26,13 @@ _CACHE_SCHEMA = "content_digest binary, n_tokens long"
 
 _BROADCAST_DIGESTS = 1_000_000
 
+# These bound what a task remembers, whatever the size and the vocabulary of the corpus.
+_REMEMBERED_PIECES = 80_000
+_REMEMBERED_LENGTH = 32
+
+# Texts are counted one at a time, so larger batches of them would only take up memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(corpus.BLOCK_BYTES)}
+
 
 class TokenCountCache:
     """The counts of one tokenizer file, in a Parquet table at `path` that any number of tokenizers may share.
@@ -74,25 +84,70 @@ class TokenCountCache:
             contents = contents.join(F.broadcast(missing), "content_digest", "left_semi")
         misses = contents.dropDuplicates(["content_digest"]).join(missing, "content_digest", "left_semi")
         counted = misses.withColumn("n_tokens", _counting_udf(self._library, self._model)("content"))
-        self._table.append(counted, uuid.uuid4().hex)
+        with default_settings(docs.sparkSession, _SMALL_BATCHES):
+            self._table.append(counted, uuid.uuid4().hex)
 
 
 def _counting_udf(library: str, model: bytes) -> Callable[[str], Column]:
+    patterns = _split_patterns(library, model)
+
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _counter(library, model)
+        count = _counter(library, model, patterns)
         for texts in batches:
             yield pa.array([count(text.as_py()) for text in texts], pa.int64())
 
     return F.arrow_udf(count_tokens, "long")
 
 
-def _counter(library: str, model: bytes) -> Callable[[str], int]:
+def _split_patterns(library: str, model: bytes) -> tuple[re.Pattern, re.Pattern] | None:
+    """The patterns with which a `PieceSplitter` cuts texts exactly as this tokenizer does, if there are such."""
+    if library != "tokenizers":
+        return None
+    settings = json.loads(Tokenizer.from_buffer(model).to_str())
+    # The library looks for raw and for normalised added tokens in turn, but the splitter for all at once.
+    added_kinds = {token["normalized"] for token in settings["added_tokens"]}
+    return piece_patterns() if bpe.is_plain_byte_level(settings) and len(added_kinds) <= 1 else None
+
+
+def _counter(library: str, model: bytes, patterns: tuple[re.Pattern, re.Pattern] | None) -> Callable[[str], int]:
     if library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=model)
         return lambda text: len(processor.encode(text))
     # A task owns one core, and the library would otherwise start a thread for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(model)
+    if patterns:
+        return _piecewise_counter(tokenizer, patterns)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return lambda text: len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+
+
+def _piecewise_counter(tokenizer: Tokenizer, patterns: tuple[re.Pattern, re.Pattern]) -> Callable[[str], int]:
+    """No token spans two pieces, so a text's count is the sum of theirs, and no encoding of the text is built."""
+    splitter = PieceSplitter(patterns, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+    counts = _PieceCounts(tokenizer)
+
+    def count(text: str) -> int:
+        runs = splitter.feed(text, last=True)
+        return sum(sum(map(counts.__getitem__, pieces)) + bool(added) for pieces, _, added in runs)
+
+    return count
+
+
+class _PieceCounts(dict[str, int]):
+    """The number of tokens that the tokenizer's own model makes of a piece.
+
+    The first short pieces met are remembered. A task gets its texts in the order of their digests, which is
+    unrelated to their content, so the frequent pieces are among the first.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenize = tokenizer.model.tokenize
+        self._letters = bpe.byte_letters()
+
+    def __missing__(self, piece: str) -> int:
+        count = len(self._tokenize(piece.encode().decode("latin-1").translate(self._letters)))
+        if len(self) < _REMEMBERED_PIECES and len(piece) <= _REMEMBERED_LENGTH:
+            self[piece] = count
+        return count
